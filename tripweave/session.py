@@ -8,6 +8,7 @@ executor and the driver can reach, so work survives the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,14 +32,23 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` for this session."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` for this session.
+
+    When the setting is absent and Spark runs in local mode (one machine, so a
+    local folder is shared by definition), a fresh temporary folder is set as
+    the checkpoint folder. On a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder (HDFS, "
-            "object store or a mount every executor sees) before running jobs "
-            "that materialize intermediate data"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a shared folder (HDFS, "
+                "object store or a mount every executor sees) before running jobs "
+                "that materialize intermediate data"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

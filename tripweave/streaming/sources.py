@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tripweave.schema import LANDED_SCHEMA, RAW_SCHEMA, STORED_COLUMNS, STORED_SCHEMA
 from tripweave.sources import fs
 
-LANDING_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "enforceSchema": "false"}
+LANDING_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "enforceSchema": "false",
+    # Landing folders nest files by date (incoming/yyyy/MM/dd/name.csv).
+    "recursiveFileLookup": "true",
+}
 
 
 def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None) -> DataFrame:
