@@ -102,14 +102,16 @@ def _activity(trips: DataFrame, key: str, other: str) -> DataFrame:
         F.min("first_trip").alias("first_trip"),
         F.max("last_trip").alias("last_trip"),
     )
+    # The key is renamed on one side: both sides derive from the same scan, and
+    # shared lineage would make a column reference ambiguous.
     others = (
         trips.where(F.col(other).isNotNull())
         .select(key, other)
         .distinct()
-        .groupBy(key)
+        .groupBy(F.col(key).alias("_key"))
         .agg(F.count(F.lit(1)).alias("_others"))
     )
-    joined = summary.join(others, summary[key].eqNullSafe(others[key]), "left").drop(others[key])
+    joined = summary.join(others, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
     return joined.withColumn("_others", F.coalesce(F.col("_others"), F.lit(0)).cast("bigint"))
 
 
