@@ -185,11 +185,13 @@ def filter_daily_counts(trips: DataFrame, filters: DataFrame) -> DataFrame:
 
     box_filters = filters.where(F.col("f_kind").isin("box", "region_box"))
     cells = _box_cells(box_filters)
-    levels = sorted(r["level"] for r in cells.select("level").distinct().collect())
-    if not levels:
+    # One small job over the requests sizes the box side: which grid levels are
+    # in use (the trips are keyed only at those) and how many cells there are.
+    per_level = {r["level"]: r["n"] for r in cells.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not per_level:
         return by_region
-    n_cells = cells.count()
-    right = F.broadcast(cells) if n_cells <= BROADCAST_MAX_CELLS else cells
+    levels = sorted(per_level)
+    right = F.broadcast(cells) if sum(per_level.values()) <= BROADCAST_MAX_CELLS else cells
     candidates = _trip_cells(trips, levels).join(right, ["level", "ci", "cj"])
     inside = (
         F.col("origin_lat").between(F.col("lat_lo"), F.col("lat_hi"))
