@@ -66,6 +66,9 @@ CASES = [
     (jobs.weekly_avg_all_regions, sql.WEEKLY_AVG_ALL_REGIONS),
     (jobs.weekly_avg_by_datasource, sql.WEEKLY_AVG_BY_DATASOURCE),
     (jobs.weekly_avg_all_trips, sql.WEEKLY_AVG_ALL_TRIPS),
+    (jobs.weekly_avg_canonical_region, sql.WEEKLY_AVG_CANONICAL_REGION),
+    (jobs.datasource_weekly_share, sql.DATASOURCE_WEEKLY_SHARE),
+    (jobs.top_regions_by_week, sql.TOP_REGIONS_BY_WEEK),
 ]
 
 

@@ -105,16 +105,24 @@ def project_trip_columns(split: DataFrame) -> DataFrame:
     return split.select(*STORED_COLUMNS)
 
 
-def split_coordinates(raw: DataFrame, keys: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
-    """Both raw point columns of each row as four coordinate columns."""
+def split_coordinates(
+    raw: DataFrame, keys: Sequence[str] = ("file_name", "line_no"), distinct_keys: bool = True
+) -> DataFrame:
+    """Both raw point columns of each row as four coordinate columns.
+
+    With ``distinct_keys`` one row per key is kept (repeated captures of a line
+    are copies); the coordinates are parsed before that shuffle, so it moves
+    doubles rather than point text.
+    """
     origin, dest = F.col("origin_coord"), F.col("destination_coord")
-    return raw.select(
+    split = raw.select(
         *keys,
         point_latitude(origin).alias("origin_lat"),
         point_longitude(origin).alias("origin_long"),
         point_latitude(dest).alias("destination_lat"),
         point_longitude(dest).alias("destination_long"),
     )
+    return split.dropDuplicates(list(keys)) if distinct_keys and keys else split
 
 
 def parse_points(raw: DataFrame, column: str = "origin_coord") -> DataFrame:
@@ -157,22 +165,18 @@ def validate_raw(
 ) -> DataFrame:
     """Per distinct landed line, the status of each raw field.
 
-    Repeated captures of one line (equal keys) are copies, so one row per key is
-    kept with ``dropDuplicates``; the status columns are computed after it.
+    Repeated captures of one line (equal keys) are copies, so their statuses are
+    equal too: the statuses are computed first and only the narrow status rows
+    cross the de-duplicating shuffle.
     """
     region = F.col("region")
-    return (
-        landed.dropDuplicates(list(keys))
-        .select(
-            *keys,
-            F.when(region.isNull() | (region == ""), F.lit("missing"))
-            .otherwise(F.lit("ok"))
-            .alias("region_status"),
-            point_status(F.col("origin_coord")).alias("origin_status"),
-            point_status(F.col("destination_coord")).alias("destination_status"),
-            time_status(F.col("datetime"), formats).alias("datetime_status"),
-        )
-    )
+    return landed.select(
+        *keys,
+        F.when(region.isNull() | (region == ""), F.lit("missing")).otherwise(F.lit("ok")).alias("region_status"),
+        point_status(F.col("origin_coord")).alias("origin_status"),
+        point_status(F.col("destination_coord")).alias("destination_status"),
+        time_status(F.col("datetime"), formats).alias("datetime_status"),
+    ).dropDuplicates(list(keys))
 
 
 def quarantine_rows(

@@ -114,3 +114,67 @@ def calendar_fields(trips: DataFrame) -> DataFrame:
             date_label(week_start_sunday(d)).alias("week_label"),
         )
     )
+
+
+def with_canonical_region(trips: DataFrame, broadcast_max_values: int = 1_000_000) -> DataFrame:
+    """Trips with ``canonical_region``: the region's NFC, trimmed, lower-cased form.
+
+    The canonical form is computed once per distinct region value (a small
+    aggregate) and joined back. That lookup is broadcast when its measured size
+    is below ``broadcast_max_values`` values, else joined by shuffle.
+    """
+    from tripweave.functions.text import canonical_region
+
+    values = trips.select(F.col("region").alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    lookup = values.select("_value", canonical_region(F.col("_value")).alias("canonical_region"))
+    size = values.count()
+    right = F.broadcast(lookup) if size <= broadcast_max_values else lookup
+    return trips.join(right, trips["region"] == F.col("_value"), "left").drop("_value")
+
+
+def weekly_avg_canonical_region(trips: DataFrame) -> DataFrame:
+    """Weekly averages per canonical region: spelling variants of a city count
+    as one region. Trips without a region are left out."""
+    keyed = with_canonical_region(trips.where(F.col("region").isNotNull()))
+    return weekly_average(keyed, keys=["canonical_region"], ordered=False)
+
+
+def datasource_weekly_share(trips: DataFrame) -> DataFrame:
+    """Per region, Sunday week and data source: dated trips and the source's
+    share of the region's dated trips that week (rounded to 4 decimals).
+
+    The window runs over (region, week) groups of the aggregate, which hold one
+    row per data source.
+    """
+    from pyspark.sql import Window
+
+    dated = trips.where(F.col("region").isNotNull() & F.col("datetime").isNotNull())
+    per_day = dated.groupBy("region", "datasource", trip_date(F.col("datetime")).alias("date")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_week = per_day.groupBy("region", week_start_sunday(F.col("date")).alias("week"), "datasource").agg(
+        F.sum("n").alias("trips")
+    )
+    total = F.sum("trips").over(Window.partitionBy("region", "week"))
+    return per_week.select(
+        "region",
+        date_label(F.col("week")).alias("start_of_week"),
+        "datasource",
+        F.col("trips").cast("bigint").alias("trips"),
+        F.round(F.col("trips") / total, 4).alias("share"),
+    )
+
+
+def top_regions_by_week(trips: DataFrame, k: int = 3) -> DataFrame:
+    """The k regions with the most dated trips in every Sunday week, ranked
+    1..k (ties to the smaller name, null region last)."""
+    from pyspark.sql import Window
+
+    dated = trips.where(F.col("datetime").isNotNull())
+    per_day = dated.groupBy("region", trip_date(F.col("datetime")).alias("date")).agg(F.count(F.lit(1)).alias("n"))
+    per_week = per_day.groupBy(week_start_sunday(F.col("date")).alias("week"), "region").agg(
+        F.sum("n").cast("bigint").alias("trips")
+    )
+    order = Window.partitionBy("week").orderBy(F.col("trips").desc(), F.col("region").asc_nulls_last())
+    ranked = per_week.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(date_label(F.col("week")).alias("start_of_week"), "rank", "region", "trips")

@@ -298,3 +298,24 @@ WEEKLY_JSON_MAP = _json(_weekly(_IN_REGION, order=False))
 WEEKLY_AVG_ALL_REGIONS = _weekly("region IS NOT NULL", "region", order=False)
 WEEKLY_AVG_BY_DATASOURCE = _weekly("datasource IS NOT NULL", "datasource", order=False)
 WEEKLY_AVG_ALL_TRIPS = _weekly("true")
+
+_CANONICAL = "lower(regexp_replace(nfc_normalize(region), '^\\s+|\\s+$', '', 'g'))"
+
+WEEKLY_AVG_CANONICAL_REGION = f"""WITH sel AS (SELECT {_CANONICAL} AS canonical_region, datetime FROM trips WHERE region IS NOT NULL),
+daily AS (SELECT canonical_region, CAST(datetime AS DATE) AS d, count(datetime) AS n FROM sel GROUP BY ALL),
+weekly AS (SELECT canonical_region, {_week('d')} AS w, round(avg(n), 2) AS a FROM daily GROUP BY ALL)
+SELECT canonical_region, strftime(w, '%Y/%m/%d') AS start_of_week, a AS average_trips FROM weekly"""
+
+DATASOURCE_WEEKLY_SHARE = f"""WITH w AS (
+    SELECT region, {_week('CAST(datetime AS DATE)')} AS wk, datasource, count(*) AS trips
+    FROM trips WHERE region IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL)
+SELECT region, strftime(wk, '%Y/%m/%d') AS start_of_week, datasource, trips,
+    round(trips / sum(trips) OVER (PARTITION BY region, wk), 4) AS share
+FROM w"""
+
+TOP_REGIONS_BY_WEEK = f"""WITH w AS (
+    SELECT {_week('CAST(datetime AS DATE)')} AS wk, region, count(*) AS trips
+    FROM trips WHERE datetime IS NOT NULL GROUP BY ALL),
+r AS (SELECT wk, region, trips,
+    CAST(row_number() OVER (PARTITION BY wk ORDER BY trips DESC, region ASC NULLS LAST) AS INTEGER) AS rank FROM w)
+SELECT strftime(wk, '%Y/%m/%d') AS start_of_week, rank, region, trips FROM r WHERE rank <= 3"""

@@ -57,8 +57,7 @@ def parse_point_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_landed(spark, tables_dir).dropDuplicates(["file_name", "line_no"])
-    return normalize.split_coordinates(lines)
+    return normalize.split_coordinates(read_landed(spark, tables_dir))
 
 
 def parse_trip_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,3 +402,18 @@ def stream_quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFram
     streams.quarantine_stream(source, f"{work}/trips", f"{work}/quarantine", f"{work}/checkpoint")
     return streams.read_quarantine(spark, f"{work}/quarantine")
 
+
+
+# --- further weekly views ----------------------------------------------------------------
+
+
+def weekly_avg_canonical_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly.weekly_avg_canonical_region(read_trips(spark, tables_dir))
+
+
+def datasource_weekly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly.datasource_weekly_share(read_trips(spark, tables_dir))
+
+
+def top_regions_by_week(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return weekly.top_regions_by_week(read_trips(spark, tables_dir), k)
