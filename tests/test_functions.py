@@ -71,11 +71,16 @@ def test_time_parsing(spark):
         assert by_text[text] == (ts, status), text
 
 
-def test_time_ignores_session_zone_in_dst_gap(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Europe/Prague")
+@pytest.mark.parametrize("zone", ["Europe/Prague", "America/New_York", "UTC", "+05:30"])
+def test_time_ignores_session_zone(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        df = spark.createDataFrame([("25-03-18 02:30",)], "t string")
-        assert df.select(parse_trip_time(F.col("t"))).first()[0] == dt.datetime(2018, 3, 25, 2, 30)
+        texts = ["25-03-18 02:30", "10-03-24 02:30", "2018-10-28 02:30:00", "31-02-21 10:00"]
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [r[0] for r in df.select(parse_trip_time(F.col("t"))).collect()]
+        assert got == [
+            dt.datetime(2018, 3, 25, 2, 30), dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2018, 10, 28, 2, 30), None,
+        ]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -104,3 +109,4 @@ def test_sunday_weeks_cross_year_end(spark):
     }
     for r in got:
         assert (r["w"], r["s"], r["label"]) == expect[r["d"]]
+

@@ -63,7 +63,7 @@ def test_landing_report_and_quarantine_streams(spark, workdir):
     bad = streams.read_quarantine(spark, f"{workdir}/bad")
     assert as_set(bad) == as_set(normalize.quarantine_rows(landed))
     good = tables.read_trips_table(spark, f"{workdir}/good")
-    flagged = landed.where(normalize.malformed_reason().isNotNull()).count()
+    flagged = normalize.with_reason(landed).where("reason IS NOT NULL").count()
     assert good.count() + flagged == landed.count()
 
 

@@ -12,6 +12,7 @@ from tripweave.functions.points import (
     point_latitude,
     point_longitude,
     point_status,
+    strip_blanks,
 )
 from tripweave.functions.times import (
     DEFAULT_TIME_FORMATS,
@@ -29,6 +30,7 @@ __all__ = [
     "point_latitude",
     "point_longitude",
     "point_status",
+    "strip_blanks",
     "time_status",
     "trip_date",
     "week_start_sunday",

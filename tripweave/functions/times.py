@@ -8,44 +8,54 @@ the day-first form the feeds use, then ISO:
 * ``dd-MM-yy HH:mm``       two-digit fields, ``yy`` meaning 2000 to 2099
 * ``yyyy-MM-dd HH:mm:ss``
 
-The value is produced by ``to_timestamp_ntz``, which never consults the session
-time zone, so a time inside a daylight-saving gap stays as written.
-``try_to_timestamp`` is used only as the validity guard: it returns null instead
-of failing under ANSI mode, and a gap time still parses there (merely shifted),
-so the guard and the value agree on which texts are valid.
+``try_to_timestamp`` parses without failing under ANSI mode but yields an
+instant in the session time zone. When that zone has a fixed offset (UTC, the
+recommended setting) every wall-clock time exists, and casting the instant to
+``timestamp_ntz`` gives back exactly the written time: one parse per format.
+In a zone with daylight-saving gaps a gap time would come back shifted, so
+there ``try_to_timestamp`` only guards validity and ``to_timestamp_ntz``, which
+never consults the zone, produces the value.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.functions.points import is_blank
+from tripweave.functions.points import is_blank, strip_blanks
 
 DEFAULT_TIME_FORMATS: tuple[str, ...] = ("dd-MM-yy HH:mm", "yyyy-MM-dd HH:mm:ss")
 
-_EDGE_BLANKS = r"^\s+|\s+$"
+_FIXED_ZONES = {"UTC", "GMT", "Z", "UCT", "ZULU", "UNIVERSAL", "ETC/UTC", "ETC/GMT", "ETC/UCT", "ETC/ZULU"}
+_OFFSET = re.compile(r"^(UTC|GMT)?[+-]\d{1,2}(:\d{2})?$")
 
 
-def strip_blanks(text: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, _EDGE_BLANKS, "")
+def session_zone_is_fixed() -> bool:
+    """Whether the active session's time zone has a fixed UTC offset."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    zone = spark.conf.get("spark.sql.session.timeZone", "").upper()
+    return zone in _FIXED_ZONES or bool(_OFFSET.match(zone))
+
+
+def _parse_one(stripped: Column, fmt: str, fixed_zone: bool) -> Column:
+    pattern = F.lit(fmt)
+    if fixed_zone:
+        return F.try_to_timestamp(stripped, pattern).cast("timestamp_ntz")
+    return F.when(F.try_to_timestamp(stripped, pattern).isNotNull(), F.to_timestamp_ntz(stripped, pattern))
 
 
 def parse_trip_time(text: Column, formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> Column:
     """Timestamp_ntz of the first fitting format; null for blank or unparseable text."""
     if not formats:
         raise ValueError("at least one time format is required")
+    fixed_zone = session_zone_is_fixed()
     stripped = strip_blanks(text)
-    parsed = F.lit(None).cast("timestamp_ntz")
-    for fmt in reversed(list(formats)):
-        pattern = F.lit(fmt)
-        parsed = F.when(
-            F.try_to_timestamp(stripped, pattern).isNotNull(),
-            F.to_timestamp_ntz(stripped, pattern),
-        ).otherwise(parsed)
+    parsed = F.coalesce(*[_parse_one(stripped, fmt, fixed_zone) for fmt in formats])
     return F.when(~is_blank(text), parsed)
 
 

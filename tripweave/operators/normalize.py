@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.points import (
+    POINT_PATTERN,
     is_blank,
     point_latitude,
     point_longitude,
@@ -31,59 +32,86 @@ ON_ERROR_MODES = ("null", "fail")
 
 CHECKED_COLUMNS = ("origin_coord", "destination_coord", "datetime")
 
+# Columns added by ``parse_fields``: the text of each point's two numbers ("" when
+# the point is malformed), the parsed time, and whether each checked value is blank.
+PARSED_COLUMNS = ("_olon", "_olat", "_dlon", "_dlat", "_ts", "_oblank", "_dblank", "_tblank")
 
-def _empty_to_null(c: Column) -> Column:
-    return F.nullif(c, F.lit(""))
+
+def parse_fields(raw: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> DataFrame:
+    """Raw rows plus every parsed field, each computed exactly once.
+
+    Values, statuses and reasons are all derived from these columns in a later
+    projection. Spark keeps the two projections apart because the parsed
+    columns are expensive and referenced more than once, so no regex or
+    datetime parse runs twice for a row.
+    """
+    o, d, t = F.col("origin_coord"), F.col("destination_coord"), F.col("datetime")
+    return raw.select(
+        "*",
+        F.regexp_extract(o, POINT_PATTERN, 1).alias("_olon"),
+        F.regexp_extract(o, POINT_PATTERN, 2).alias("_olat"),
+        F.regexp_extract(d, POINT_PATTERN, 1).alias("_dlon"),
+        F.regexp_extract(d, POINT_PATTERN, 2).alias("_dlat"),
+        parse_trip_time(t, formats).alias("_ts"),
+        is_blank(o).alias("_oblank"),
+        is_blank(d).alias("_dblank"),
+        is_blank(t).alias("_tblank"),
+    )
+
+
+def _bad(field: str) -> Column:
+    """Present but unparseable, from the parsed columns."""
+    if field == "origin_coord":
+        return ~F.col("_oblank") & (F.col("_olon") == "")
+    if field == "destination_coord":
+        return ~F.col("_dblank") & (F.col("_dlon") == "")
+    return ~F.col("_tblank") & F.col("_ts").isNull()
 
 
-def malformed_reason(formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> Column:
+def _status(field: str) -> Column:
+    blank = {"origin_coord": "_oblank", "destination_coord": "_dblank", "datetime": "_tblank"}[field]
+    return (
+        F.when(F.col(blank), F.lit("missing"))
+        .when(_bad(field), F.lit("malformed"))
+        .otherwise(F.lit("ok"))
+    )
+
+
+def _reason() -> Column:
     """Comma-joined names of malformed columns, in column order; null if none."""
-    flags = [
-        F.when(point_status(F.col("origin_coord")) == "malformed", F.lit("origin_coord")),
-        F.when(point_status(F.col("destination_coord")) == "malformed", F.lit("destination_coord")),
-        F.when(time_status(F.col("datetime"), formats) == "malformed", F.lit("datetime")),
-    ]
-    joined = F.concat_ws(",", *flags)
+    joined = F.concat_ws(",", *[F.when(_bad(c), F.lit(c)) for c in CHECKED_COLUMNS])
     return F.nullif(joined, F.lit(""))
 
 
-def is_malformed(formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> Column:
-    """True when any point or the time is present but unparseable."""
-    return malformed_reason(formats).isNotNull()
+def _number(text_col: str) -> Column:
+    return F.nullif(F.col(text_col), F.lit("")).cast("double")
 
 
-def _strict(value: Column, status: Column, name: str, text: Column) -> Column:
-    message = F.concat(F.lit(f"malformed {name}: '"), text, F.lit("'"))
-    return F.when(status == "malformed", F.raise_error(message)).otherwise(value)
+def _empty_to_null(c: Column) -> Column:
+    return F.nullif(c, F.lit(""))
 
 
-def normalized_columns(
-    formats: Sequence[str] = DEFAULT_TIME_FORMATS, on_error: str = "null"
-) -> list[Column]:
-    """The seven stored columns computed from the five raw text columns."""
+def _stored(on_error: str) -> list[Column]:
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, got {on_error!r}")
-    origin, dest, when = F.col("origin_coord"), F.col("destination_coord"), F.col("datetime")
     cols = {
-        "origin_lat": point_latitude(origin),
-        "origin_long": point_longitude(origin),
-        "destination_lat": point_latitude(dest),
-        "destination_long": point_longitude(dest),
-        "datetime": parse_trip_time(when, formats),
+        "origin_lat": _number("_olat"),
+        "origin_long": _number("_olon"),
+        "destination_lat": _number("_dlat"),
+        "destination_long": _number("_dlon"),
+        "datetime": F.col("_ts"),
     }
     if on_error == "fail":
-        o_status, d_status = point_status(origin), point_status(dest)
-        t_status = time_status(when, formats)
-        cols["origin_lat"] = _strict(cols["origin_lat"], o_status, "origin_coord", origin)
-        cols["destination_lat"] = _strict(cols["destination_lat"], d_status, "destination_coord", dest)
-        cols["datetime"] = _strict(cols["datetime"], t_status, "datetime", when)
+        for target, field in (
+            ("origin_lat", "origin_coord"),
+            ("destination_lat", "destination_coord"),
+            ("datetime", "datetime"),
+        ):
+            message = F.concat(F.lit(f"malformed {field}: '"), F.col(field), F.lit("'"))
+            cols[target] = F.when(_bad(field), F.raise_error(message)).otherwise(cols[target])
     return [
         _empty_to_null(F.col("region")).alias("region"),
-        cols["origin_lat"].alias("origin_lat"),
-        cols["origin_long"].alias("origin_long"),
-        cols["destination_lat"].alias("destination_lat"),
-        cols["destination_long"].alias("destination_long"),
-        cols["datetime"].alias("datetime"),
+        *[cols[c].alias(c) for c in STORED_COLUMNS[1:6]],
         _empty_to_null(F.col("datasource")).alias("datasource"),
     ]
 
@@ -97,7 +125,33 @@ def normalize_trips(
     """Raw rows (region, origin_coord, destination_coord, datetime, datasource)
     to stored rows, in stored column order; ``keep`` passes extra columns through
     after them. Columns are bound by name, so input order does not matter."""
-    return raw.select(*normalized_columns(formats, on_error), *[F.col(c) for c in keep])
+    return parse_fields(raw, formats).select(*_stored(on_error), *[F.col(c) for c in keep])
+
+
+def normalize_with_flags(raw: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> DataFrame:
+    """Lenient stored rows plus ``_malformed``: whether any point or the time of
+    the raw row was present but unparseable."""
+    return parse_fields(raw, formats).select(*_stored("null"), _reason().isNotNull().alias("_malformed"))
+
+
+def with_reason(df: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS, name: str = "reason") -> DataFrame:
+    """The input columns plus the comma-joined malformed columns (null if none)."""
+    return parse_fields(df, formats).select(*df.columns, _reason().alias(name))
+
+
+def with_parsed_time(df: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> DataFrame:
+    """The input columns plus ``trip_time`` (parsed datetime) and ``malformed``."""
+    return parse_fields(df, formats).select(
+        *df.columns, F.col("_ts").alias("trip_time"), _reason().isNotNull().alias("malformed")
+    )
+
+
+def split_raw(raw: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> DataFrame:
+    """Landed rows split into values: file_name, line_no and the point text
+    next to the seven stored columns."""
+    return parse_fields(raw, formats).select(
+        "file_name", "line_no", "origin_coord", "destination_coord", *_stored("null")
+    )
 
 
 def project_trip_columns(split: DataFrame) -> DataFrame:
@@ -170,13 +224,17 @@ def validate_raw(
     cross the de-duplicating shuffle.
     """
     region = F.col("region")
-    return landed.select(
-        *keys,
-        F.when(region.isNull() | (region == ""), F.lit("missing")).otherwise(F.lit("ok")).alias("region_status"),
-        point_status(F.col("origin_coord")).alias("origin_status"),
-        point_status(F.col("destination_coord")).alias("destination_status"),
-        time_status(F.col("datetime"), formats).alias("datetime_status"),
-    ).dropDuplicates(list(keys))
+    return (
+        parse_fields(landed, formats)
+        .select(
+            *keys,
+            F.when(region.isNull() | (region == ""), F.lit("missing")).otherwise(F.lit("ok")).alias("region_status"),
+            _status("origin_coord").alias("origin_status"),
+            _status("destination_coord").alias("destination_status"),
+            _status("datetime").alias("datetime_status"),
+        )
+        .dropDuplicates(list(keys))
+    )
 
 
 def quarantine_rows(
@@ -187,7 +245,5 @@ def quarantine_rows(
 ) -> DataFrame:
     """Landed lines with a malformed point or time, unchanged, plus ``reason``."""
     # Filter first: only the (few) malformed lines reach the de-duplicating shuffle.
-    flagged = landed.select(*landed.columns, malformed_reason(formats).alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    flagged = with_reason(landed, formats).where(F.col("reason").isNotNull())
     return flagged.dropDuplicates(list(keys)) if dedupe else flagged

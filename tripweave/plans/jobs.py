@@ -75,10 +75,7 @@ def normalize_trips_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_trip_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Split rows keep their origin (file, line) and point text next to the
     # parsed values; the projection keeps only the stored columns, by name.
-    split = read_landed(spark, tables_dir).select(
-        "file_name", "line_no", "origin_coord", "destination_coord", *normalize.normalized_columns()
-    )
-    return normalize.project_trip_columns(split)
+    return normalize.project_trip_columns(normalize.split_raw(read_landed(spark, tables_dir)))
 
 
 def raw_trip_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

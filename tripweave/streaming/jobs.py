@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripweave.functions.times import DEFAULT_TIME_FORMATS, parse_trip_time
-from tripweave.operators.normalize import malformed_reason, normalize_trips
+from tripweave.functions.times import DEFAULT_TIME_FORMATS
+from tripweave.operators.landing import file_region_counts
+from tripweave.operators.normalize import normalize_trips, with_reason
 from tripweave.operators.weekly import weekly_from_daily
 from tripweave.schema import STORED_COLUMNS
 from tripweave.sources.tables import read_trips_table
@@ -127,14 +128,7 @@ def landing_report_stream(
 ) -> StreamingQuery:
     """Running per-(file, region) rows, malformed rows and time range; the
     per-file report (with distinct regions) is derived on read."""
-    when = parse_trip_time(F.col("datetime"), formats)
-    agg = landed.groupBy("file_name", "region").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(malformed_reason(formats).isNotNull()).alias("malformed_rows"),
-        F.min(when).alias("earliest_trip"),
-        F.max(when).alias("latest_trip"),
-    )
-    return _run_changelog(agg, result_dir, checkpoint_dir, trigger)
+    return _run_changelog(file_region_counts(landed, formats), result_dir, checkpoint_dir, trigger)
 
 
 def read_landing_report(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -163,7 +157,7 @@ def quarantine_stream(
     trips_root, quarantine_root = trips_dir.rstrip("/"), quarantine_dir.rstrip("/")
 
     def split(batch: DataFrame, epoch_id: int) -> None:
-        flagged = batch.withColumn("reason", malformed_reason(formats)).persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = with_reason(batch, formats).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = normalize_trips(flagged.where(F.col("reason").isNull()), formats)
             good.write.mode("overwrite").parquet(f"{trips_root}/epoch={epoch_id}")
