@@ -43,13 +43,7 @@ def cell_sizes() -> list[float]:
     return [GRID_BASE_DEGREES * GRID_FACTOR**level for level in range(GRID_LEVELS)]
 
 
-def classify_requests(requests: DataFrame) -> DataFrame:
-    """Per request: kind, number of box values given, validity, local backend.
-
-    The region counts as present whenever it is non-null (an empty string or the
-    text 'null' simply matches nothing). The backend is local when it is exactly
-    'lite' or omitted.
-    """
+def _kind() -> tuple[Column, Column]:
     corners = ["lat1", "long1", "lat2", "long2"]
     box_count = sum(F.col(c).isNotNull().cast("int") for c in corners)
     has_region = F.col("region").isNotNull()
@@ -60,6 +54,17 @@ def classify_requests(requests: DataFrame) -> DataFrame:
         .when(has_region & (box_count == 4), F.lit("region_box"))
         .otherwise(F.lit("no_filter"))
     )
+    return kind, box_count
+
+
+def classify_requests(requests: DataFrame) -> DataFrame:
+    """Per request: kind, number of box values given, validity, local backend.
+
+    The region counts as present whenever it is non-null (an empty string or the
+    text 'null' simply matches nothing). The backend is local when it is exactly
+    'lite' or omitted.
+    """
+    kind, box_count = _kind()
     return requests.select(
         "request_id",
         kind.alias("kind"),
@@ -70,14 +75,15 @@ def classify_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_filters(requests: DataFrame) -> DataFrame:
-    """Requests with their kind and normalized filter (box as low/high bounds)."""
-    kinds = classify_requests(requests).select("request_id", "kind", "valid")
-    r = requests.join(kinds, "request_id")
+    """Requests with their kind and normalized filter (box as low/high bounds),
+    computed in one projection."""
+    kind, _ = _kind()
+    classified = requests.select("request_id", "region", "lat1", "long1", "lat2", "long2", kind.alias("kind"))
     has_box = F.col("kind").isin("box", "region_box")
-    return r.select(
+    return classified.select(
         "request_id",
         "kind",
-        "valid",
+        F.col("kind").isin(*VALID_KINDS).alias("valid"),
         F.col("kind").alias("f_kind"),
         F.when(F.col("kind").isin("region", "region_box"), F.col("region")).alias("f_region"),
         F.when(has_box, F.least("lat1", "lat2")).alias("lat_lo"),
