@@ -185,6 +185,8 @@ def filter_daily_counts(trips: DataFrame, filters: DataFrame) -> DataFrame:
     per_region_day = trips.groupBy("region", day).agg(
         F.count(F.lit(1)).alias("rows"), F.count("datetime").alias("trips")
     )
+    # Both sides are aggregates (regions x days, distinct requested regions);
+    # adaptive execution picks the join strategy from their measured sizes.
     by_region = per_region_day.join(
         region_filters, per_region_day["region"] == region_filters["f_region"]
     ).select(*keys, "date", "rows", "trips")

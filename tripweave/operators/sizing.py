@@ -1,0 +1,23 @@
+"""Size-checked broadcasts.
+
+A join side is broadcast only after its row count has been measured and found
+below a limit; above it the join shuffles both sides, and adaptive execution
+splits skewed partitions (one file or region holding a large share of rows).
+Used for per-file and per-request tables, whose size grows with the number of
+files or requests rather than with the trips.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Runs one job to count the rows; call it on small, cheap-to-compute sides.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
