@@ -110,3 +110,20 @@ def test_sunday_weeks_cross_year_end(spark):
     for r in got:
         assert (r["w"], r["s"], r["label"]) == expect[r["d"]]
 
+
+
+def test_time_parsing_with_default_session_zone(spark):
+    """A session that never set spark.sql.session.timeZone uses the JVM zone."""
+    spark.conf.unset("spark.sql.session.timeZone")
+    try:
+        df = spark.createDataFrame([("28-05-18 09:03",), ("bad",)], "t string")
+        got = [r[0] for r in df.select(parse_trip_time(F.col("t"))).collect()]
+        assert got == [dt.datetime(2018, 5, 28, 9, 3), None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_overflowing_exponent_reads_as_infinity(spark):
+    df = spark.createDataFrame([("POINT (1e999 -1e-999)",)], "p string")
+    row = df.select(point_longitude(F.col("p")).alias("lon"), point_latitude(F.col("p")).alias("lat")).first()
+    assert row["lon"] == float("inf") and row["lat"] == 0.0

@@ -38,7 +38,7 @@ def session_zone_is_fixed() -> bool:
     spark = SparkSession.getActiveSession()
     if spark is None:
         return False
-    zone = spark.conf.get("spark.sql.session.timeZone", "").upper()
+    zone = (spark.conf.get("spark.sql.session.timeZone") or "").upper()
     return zone in _FIXED_ZONES or bool(_OFFSET.match(zone))
 
 
