@@ -2,7 +2,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import EDGE_CSV, tables_dir
 from tripweave.operators.normalize import normalize_trips

@@ -1,7 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from tests.conftest import make_trips, tables_dir
 from tripweave.operators import requests

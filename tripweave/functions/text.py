@@ -9,20 +9,12 @@ UDF; callers apply it to distinct region values (an aggregate), never per trip.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def canonical_text(value: str | None) -> str | None:
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value).strip().lower()
-
-
 def canonical_region(region: Column) -> Column:
     """Vectorized canonical form over batches of distinct region values.
 
