@@ -81,3 +81,13 @@ def test_route_landing_files_once_per_file(spark, workdir):
     assert tables.read_trips_table(spark, f"{workdir}/trips").count() == lite
     assert wh.read(spark).count() == other
     assert len({r["file_name"] for r in rows}) == len(rows)
+
+
+def test_ingest_falls_back_to_header_binding(spark, workdir):
+    """Made-up files: one in the standard layout, one reordered with an extra column."""
+    write(f"{workdir}/landing/a.csv", "region,origin_coord,destination_coord,datetime,datasource\nA,POINT (1 2),POINT (1 2),05-01-23 07:00,s1\n")
+    write(f"{workdir}/landing/b.csv", "datasource,note,datetime,destination_coord,origin_coord,region\ns2,x,06-01-23 08:00,POINT (3 4),POINT (3 4),B\n")
+    report = {r["region"]: r["rows_written"] for r in ingest.ingest_trip_files(spark, f"{workdir}/landing", f"{workdir}/trips").collect()}
+    assert report == {"A": 1, "B": 1}
+    got = {(r["region"], r["datasource"], r["origin_long"]) for r in tables.read_trips_table(spark, f"{workdir}/trips").collect()}
+    assert got == {("A", "s1", 1.0), ("B", "s2", 3.0)}
