@@ -89,3 +89,28 @@ def test_landing_ingest_loads_each_file_once(spark, workdir):
     assert run() == 5
     bad = tables.read_trips_table(spark, f"{workdir}/trips").where(F.col("region") == "B").first()
     assert bad["origin_lat"] is None and bad["datetime"] is None
+
+
+def test_continuous_ingest_stops_and_resumes(spark, workdir):
+    header = "region,origin_coord,destination_coord,datetime,datasource\n"
+    landing_dir = f"{workdir}/landing"
+
+    def land(name, n):
+        path = f"{landing_dir}/{name}"
+        os.makedirs(landing_dir, exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write(header + "A,POINT (1 2),POINT (3 4),05-01-23 07:00,s1\n" * n)
+
+    land("a.csv", 3)
+    query = streams.ingest_landing_stream(
+        stream_landing_csv(spark, landing_dir), f"{workdir}/trips", f"{workdir}/ck", trigger="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        land("b.csv", 4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    land("c.csv", 5)
+    streams.ingest_landing_stream(stream_landing_csv(spark, landing_dir), f"{workdir}/trips", f"{workdir}/ck")
+    assert tables.read_trips_table(spark, f"{workdir}/trips").count() == 12
