@@ -73,3 +73,26 @@ def test_any_source_rejects_missing_or_partial_filters(spark, workdir):
         weekly_report_any_source(spark, workdir)
     with pytest.raises(ValueError, match="partial box"):
         weekly_report_any_source(spark, workdir, region="A", lat1=1.0, long1=2.0)
+
+
+def test_any_source_reads_the_warehouse_copy(spark, workdir):
+    import uuid
+
+    from tests.conftest import tables_dir
+    from tripweave.plans import jobs
+    from tripweave.plans.ingest import Warehouse
+    from tripweave.sources import jdbc
+
+    trips = jobs.read_trips(spark, tables_dir("sf0.001"))
+    warehouse = Warehouse(table="TRIPS", url=f"jdbc:derby:memory:w{uuid.uuid4().hex[:8]};create=true")
+    warehouse.append(trips)
+    local = rows(jobs.weekly_avg_any_source(spark, tables_dir("sf0.001"), backend="lite"))
+    remote = rows(jobs.weekly_avg_any_source(spark, tables_dir("sf0.001"), backend="aws", warehouse=warehouse))
+    assert local == remote and local
+    # A region with a quote is compared as text at the source, and matches nothing.
+    assert rows(weekly_report_any_source(spark, "", warehouse, "aws", region="x' OR '1'='1")) == []
+    # The same table read in parallel ranges of a numeric column.
+    parts = jdbc.read_trips_jdbc(
+        spark, warehouse.url, "TRIPS", partition_column="origin_lat", lower_bound=-90, upper_bound=90, num_partitions=4
+    )
+    assert parts.rdd.getNumPartitions() == 4 and parts.count() == trips.count()
