@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.functions.calendar import trip_date
+from tripweave.functions.calendar import trip_date, week_start_sunday
 from tripweave.operators.weekly import weekly_from_daily, weekly_json
 
 VALID_KINDS = ("region", "box", "region_box")
@@ -226,7 +226,7 @@ def weekly_report_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     """One row per valid request and week: request_id, start_of_week, average_trips."""
     rf, filters = _valid_filters(requests)
     daily = filter_daily_counts(trips, filters).select(
-        *FILTER_COLUMNS, "date", F.date_sub("date", F.dayofweek("date") - 1).alias("start_of_week"), "trips"
+        *FILTER_COLUMNS, "date", week_start_sunday(F.col("date")).alias("start_of_week"), "trips"
     )
     weekly = weekly_from_daily(daily, FILTER_COLUMNS)
     return _join_on_filter(rf.where("valid"), weekly).select(
@@ -253,7 +253,7 @@ def weekly_request_responses(requests: DataFrame, trips: DataFrame) -> DataFrame
     """The reply to every request: a week-keyed JSON object, or an error."""
     rf, filters = _valid_filters(requests)
     daily = filter_daily_counts(trips, filters).select(
-        *FILTER_COLUMNS, "date", F.date_sub("date", F.dayofweek("date") - 1).alias("start_of_week"), "trips"
+        *FILTER_COLUMNS, "date", week_start_sunday(F.col("date")).alias("start_of_week"), "trips"
     )
     per_filter = weekly_json(weekly_from_daily(daily, FILTER_COLUMNS), FILTER_COLUMNS)
     joined = _join_on_filter(rf, per_filter, "left")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripweave.functions.calendar import week_start_sunday
 from tripweave.functions.times import DEFAULT_TIME_FORMATS
 from tripweave.operators.landing import file_region_counts
 from tripweave.operators.normalize import normalize_trips, with_reason
@@ -114,7 +115,7 @@ def weekly_region_stream(
 def read_weekly_region(spark: SparkSession, result_dir: str) -> DataFrame:
     """Weekly averages (yyyy/MM/dd week, rounded mean over active days)."""
     daily = read_changelog(spark, result_dir, ["date"]).select(
-        "date", F.date_sub("date", F.dayofweek("date") - 1).alias("start_of_week"), "trips"
+        "date", week_start_sunday(F.col("date")).alias("start_of_week"), "trips"
     )
     return weekly_from_daily(daily)
 
