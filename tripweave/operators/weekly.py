@@ -141,7 +141,7 @@ def weekly_avg_canonical_region(trips: DataFrame) -> DataFrame:
 
 def datasource_weekly_share(trips: DataFrame) -> DataFrame:
     """Per region, Sunday week and data source: dated trips and the source's
-    share of the region's dated trips that week (rounded to 4 decimals).
+    share of the region's dated trips that week (a fraction, unrounded).
 
     The window runs over (region, week) groups of the aggregate, which hold one
     row per data source.
@@ -161,7 +161,7 @@ def datasource_weekly_share(trips: DataFrame) -> DataFrame:
         date_label(F.col("week")).alias("start_of_week"),
         "datasource",
         F.col("trips").cast("bigint").alias("trips"),
-        F.round(F.col("trips") / total, 4).alias("share"),
+        (F.col("trips") / total).alias("share"),
     )
 
 

@@ -181,8 +181,8 @@ TRIP_NULL_PROFILE = " UNION ALL ".join(
     for c in ("region", "origin_lat", "origin_long", "destination_lat", "destination_long", "datetime", "datasource")
 )
 
-LANDING_REDELIVERIES = """SELECT file_name, count(*) AS notifications, min(event_time) AS first_event_time,
-    max(event_time) AS last_event_time
+LANDING_REDELIVERIES = """SELECT file_name, count(*) AS notifications,
+    timezone('UTC', min(event_time)) AS first_event_time, timezone('UTC', max(event_time)) AS last_event_time
 FROM landing_files GROUP BY file_name HAVING count(*) >= 2"""
 
 LANDING_RECONCILIATION = """WITH n AS (SELECT file_name, count(*) AS notifications, max(size_bytes) AS size_bytes
@@ -310,7 +310,7 @@ DATASOURCE_WEEKLY_SHARE = f"""WITH w AS (
     SELECT region, {_week('CAST(datetime AS DATE)')} AS wk, datasource, count(*) AS trips
     FROM trips WHERE region IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL)
 SELECT region, strftime(wk, '%Y/%m/%d') AS start_of_week, datasource, trips,
-    round(trips / sum(trips) OVER (PARTITION BY region, wk), 4) AS share
+    trips / sum(trips) OVER (PARTITION BY region, wk) AS share
 FROM w"""
 
 TOP_REGIONS_BY_WEEK = f"""WITH w AS (
