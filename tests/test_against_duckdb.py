@@ -69,6 +69,7 @@ CASES = [
     (jobs.weekly_avg_canonical_region, sql.WEEKLY_AVG_CANONICAL_REGION),
     (jobs.datasource_weekly_share, sql.DATASOURCE_WEEKLY_SHARE),
     (jobs.top_regions_by_week, sql.TOP_REGIONS_BY_WEEK),
+    (jobs.datasource_gaps, sql.DATASOURCE_GAPS),
 ]
 
 

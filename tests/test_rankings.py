@@ -41,3 +41,17 @@ def test_empty_input_gives_no_row(spark):
     empty = make_trips(spark, [])
     assert rankings.first_datasource_by_latest(empty).count() == 0
     assert rankings.top_regions_source(empty, "stalest").count() == 0
+
+
+def test_datasource_gaps(spark):
+    from tripweave.operators.quality import datasource_gaps
+
+    days = [1, 2, 5, 6, 10]
+    trips = make_trips(
+        spark,
+        [("X", 1.0, 1.0, 1.0, 1.0, dt.datetime(2024, 1, d, 9, 0), "a") for d in days]
+        + [("X", 1.0, 1.0, 1.0, 1.0, dt.datetime(2024, 1, 3, 9, 0), None), ("X", 1.0, 1.0, 1.0, 1.0, None, "a")],
+    )
+    got = sorted(tuple(r) for r in datasource_gaps(trips).collect())
+    assert got == [("a", dt.date(2024, 1, 3), dt.date(2024, 1, 4), 2), ("a", dt.date(2024, 1, 7), dt.date(2024, 1, 9), 3)]
+    assert [tuple(r)[3] for r in datasource_gaps(trips, min_days=3).collect()] == [3]

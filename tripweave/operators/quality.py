@@ -138,3 +138,29 @@ def datasource_activity_span(trips: DataFrame) -> DataFrame:
         "active_days",
         F.col("_others").alias("regions"),
     )
+
+
+def datasource_gaps(trips: DataFrame, min_days: int = 1) -> DataFrame:
+    """Runs of at least ``min_days`` days without any trip of a data source,
+    between its first and last trip: datasource, gap_start, gap_end, gap_days.
+
+    Each source's active days are reduced to one row per day first; the window
+    that pairs every active day with the next runs per source over those days,
+    so a group holds at most one row per calendar day.
+    """
+    from pyspark.sql import Window
+
+    days = (
+        trips.where(F.col("datasource").isNotNull() & F.col("datetime").isNotNull())
+        .select("datasource", trip_date(F.col("datetime")).alias("day"))
+        .distinct()
+    )
+    following = F.lead("day").over(Window.partitionBy("datasource").orderBy("day"))
+    paired = days.select("datasource", "day", following.alias("next_day"))
+    gap = F.datediff(F.col("next_day"), F.col("day")) - 1
+    return paired.where(gap >= F.lit(min_days)).select(
+        "datasource",
+        F.date_add(F.col("day"), 1).alias("gap_start"),
+        F.date_sub(F.col("next_day"), 1).alias("gap_end"),
+        gap.cast("int").alias("gap_days"),
+    )

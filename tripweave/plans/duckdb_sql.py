@@ -319,3 +319,10 @@ TOP_REGIONS_BY_WEEK = f"""WITH w AS (
 r AS (SELECT wk, region, trips,
     CAST(row_number() OVER (PARTITION BY wk ORDER BY trips DESC, region ASC NULLS LAST) AS INTEGER) AS rank FROM w)
 SELECT strftime(wk, '%Y/%m/%d') AS start_of_week, rank, region, trips FROM r WHERE rank <= 3"""
+
+DATASOURCE_GAPS = """WITH days AS (SELECT DISTINCT datasource, CAST(datetime AS DATE) AS d FROM trips
+                 WHERE datasource IS NOT NULL AND datetime IS NOT NULL),
+paired AS (SELECT datasource, d, lead(d) OVER (PARTITION BY datasource ORDER BY d) AS nd FROM days)
+SELECT datasource, CAST(d + 1 AS DATE) AS gap_start, CAST(nd - 1 AS DATE) AS gap_end,
+    CAST(nd - d - 1 AS INTEGER) AS gap_days
+FROM paired WHERE nd - d - 1 >= 1"""

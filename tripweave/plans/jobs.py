@@ -414,3 +414,7 @@ def datasource_weekly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_regions_by_week(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     return weekly.top_regions_by_week(read_trips(spark, tables_dir), k)
+
+
+def datasource_gaps(spark: SparkSession, tables_dir: str, min_days: int = 1) -> DataFrame:
+    return quality.datasource_gaps(read_trips(spark, tables_dir), min_days)
