@@ -29,7 +29,7 @@ _NUM = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
 def expected(text):
-    """Reference reading of a point written without regex subtleties of Spark."""
+    """The same point rules written with Python's re module and float()."""
     if text is None or text.strip(" \t\n\r\f\v") == "":
         return None, None, "missing"
     m = re.fullmatch(rf"[ \t\n\r\f\v]*POINT[ \t\n\r\f\v]*\([ \t\n\r\f\v]*({_NUM})[ \t\n\r\f\v]+({_NUM})[ \t\n\r\f\v]*\)[ \t\n\r\f\v]*", text, re.IGNORECASE)
@@ -40,7 +40,7 @@ def expected(text):
 
 @settings(max_examples=30, deadline=None)
 @given(st.lists(POINTS, min_size=1, max_size=40))
-def test_points_match_reference(spark, texts):
+def test_points_match_python_reading(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "p string")
     got = df.select(
         "p", point_longitude(F.col("p")).alias("x"), point_latitude(F.col("p")).alias("y"),
