@@ -48,7 +48,7 @@ def _time_status(c: str) -> str:
     )
 
 
-def _reason() -> str:
+def malformed_reason_sql() -> str:
     parts = [
         f"CASE WHEN {_point_status('origin_coord')} = 'malformed' THEN 'origin_coord' END",
         f"CASE WHEN {_point_status('destination_coord')} = 'malformed' THEN 'destination_coord' END",
@@ -57,7 +57,7 @@ def _reason() -> str:
     return f"NULLIF(concat_ws(',', {', '.join(parts)}), '')"
 
 
-_NORMALIZED = f"""NULLIF(region, '') AS region,
+NORMALIZED_SELECT = f"""NULLIF(region, '') AS region,
     {_coord('origin_coord', 2)} AS origin_lat, {_coord('origin_coord', 1)} AS origin_long,
     {_coord('destination_coord', 2)} AS destination_lat, {_coord('destination_coord', 1)} AS destination_long,
     {_time('datetime')} AS datetime, NULLIF(datasource, '') AS datasource"""
@@ -121,14 +121,8 @@ REGION_ACTIVITY_SUMMARY = f"""SELECT region, count(*) AS trips, count(DISTINCT C
     max(datetime) AS last_trip, count(DISTINCT datasource) AS sources
 FROM trips GROUP BY region"""
 
-NORMALIZE_TRIPS = f"SELECT {_NORMALIZED} FROM raw_trips"
+NORMALIZE_TRIPS = f"SELECT {NORMALIZED_SELECT} FROM raw_trips"
 
-INGEST_TRIP_FILE = f"""SELECT NULLIF(region, '') AS region, count(*) AS rows_written,
-    count(*) FILTER (WHERE ({_reason()}) IS NOT NULL) AS malformed_rows
-FROM raw_trips GROUP BY 1"""
-
-LOAD_OBJECT_PATH = f"""SELECT {_NORMALIZED} FROM raw_trips
-WHERE file_name = (SELECT min(file_name) FROM raw_trips)"""
 
 ROUTE_LANDING_FILES = """WITH firsts AS (
     SELECT file_name, target, row_number() OVER (PARTITION BY file_name ORDER BY event_time, event_id) AS rn
@@ -144,23 +138,14 @@ RAW_TRIP_VALIDATION = f"""SELECT DISTINCT file_name, line_no,
 FROM raw_trips"""
 
 RAW_TRIP_QUARANTINE = f"""SELECT DISTINCT * FROM (
-    SELECT file_name, line_no, region, origin_coord, destination_coord, datetime, datasource, {_reason()} AS reason
+    SELECT file_name, line_no, region, origin_coord, destination_coord, datetime, datasource, {malformed_reason_sql()} AS reason
     FROM raw_trips) WHERE reason IS NOT NULL"""
 
 LANDING_FILE_REPORT = f"""SELECT file_name, count(*) AS rows,
-    count(*) FILTER (WHERE ({_reason()}) IS NOT NULL) AS malformed_rows,
+    count(*) FILTER (WHERE ({malformed_reason_sql()}) IS NOT NULL) AS malformed_rows,
     count(DISTINCT region) AS regions, min({_time('datetime')}) AS earliest_trip, max({_time('datetime')}) AS latest_trip
 FROM raw_trips GROUP BY file_name"""
 
-SCAN_TRIP_CSV = """SELECT NULLIF(region, '') AS region, NULLIF(origin_coord, '') AS origin_coord,
-    NULLIF(destination_coord, '') AS destination_coord, NULLIF(datetime, '') AS datetime,
-    NULLIF(datasource, '') AS datasource
-FROM raw_trips"""
-
-SCAN_OBJECT_PREFIX = """SELECT file_name, NULLIF(region, '') AS region, NULLIF(origin_coord, '') AS origin_coord,
-    NULLIF(destination_coord, '') AS destination_coord, NULLIF(datetime, '') AS datetime,
-    NULLIF(datasource, '') AS datasource
-FROM raw_trips WHERE starts_with(file_name, 'incoming/2023/01/')"""
 
 ALL_TRIPS = "SELECT * FROM trips"
 APPENDED_TWICE = "SELECT * FROM trips UNION ALL SELECT * FROM trips"
