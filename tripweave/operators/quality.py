@@ -83,36 +83,26 @@ def region_bounding_boxes(trips: DataFrame) -> DataFrame:
 
 
 def _activity(trips: DataFrame, key: str, other: str) -> DataFrame:
-    """Per key: rows, distinct days/weeks, first/last trip, distinct other values.
+    """Per key: rows, distinct days and weeks, first/last trip, distinct other values.
 
-    Distinct counts are computed from a (key, day) aggregate and a (key, other)
-    aggregate, each partially aggregated in the scan tasks, instead of one
-    multi-distinct aggregate that would expand every row.
+    One scan: the trips are partially aggregated to (key, day, other) in every
+    scan task, so the shuffle carries at most one row per key, day and partner
+    value per task; the distinct counts then run over that small table.
     """
     day = trip_date(F.col("datetime"))
-    per_day = trips.groupBy(key, day.alias("date")).agg(
+    base = trips.groupBy(key, day.alias("date"), other).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("datetime").alias("first_trip"),
         F.max("datetime").alias("last_trip"),
     )
-    summary = per_day.groupBy(key).agg(
+    return base.groupBy(key).agg(
         F.sum("rows").alias("trips"),
-        F.count("date").alias("active_days"),
+        F.count_distinct("date").alias("active_days"),
         F.count_distinct(week_start_sunday(F.col("date"))).alias("active_weeks"),
         F.min("first_trip").alias("first_trip"),
         F.max("last_trip").alias("last_trip"),
+        F.count_distinct(other).alias("_others"),
     )
-    # The key is renamed on one side: both sides derive from the same scan, and
-    # shared lineage would make a column reference ambiguous.
-    others = (
-        trips.where(F.col(other).isNotNull())
-        .select(key, other)
-        .distinct()
-        .groupBy(F.col(key).alias("_key"))
-        .agg(F.count(F.lit(1)).alias("_others"))
-    )
-    joined = summary.join(others, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
-    return joined.withColumn("_others", F.coalesce(F.col("_others"), F.lit(0)).cast("bigint"))
 
 
 def region_activity_summary(trips: DataFrame) -> DataFrame:
