@@ -7,6 +7,7 @@ from tripweave.operators import landing, normalize, rankings, weekly
 from tripweave.plans import jobs
 from tripweave.sources import tables
 from tripweave.streaming import jobs as streams
+from tripweave.streaming.changelog import compact_changelog
 from tripweave.streaming.sources import stream_landed_rows, stream_landing_csv, stream_trips_table
 
 
@@ -30,9 +31,14 @@ def test_running_aggregates_survive_restarts(spark, workdir):
             (streams.datasource_latest_stream, streams.read_datasource_latest, "latest"),
         ):
             start(stream_trips_table(spark, source, 1), f"{workdir}/{key}", f"{workdir}/{key}-ck")
+        if i == 0:
+            # A snapshot taken mid-way; later epochs must still win over it.
+            compact_changelog(spark, f"{workdir}/freq", ["region"])
     # A run with nothing new changes nothing.
     streams.region_frequency_stream(stream_trips_table(spark, source), f"{workdir}/freq", f"{workdir}/freq-ck")
     assert as_set(streams.read_region_frequency(spark, f"{workdir}/freq")) == as_set(rankings.region_frequency(trips))
+    compact_changelog(spark, f"{workdir}/freq", ["region"])
+    assert as_set(streams.read_region_frequency(spark, f"{workdir}/freq")) == as_set(rankings.region_frequency(trips))
     assert as_set(streams.read_datasource_latest(spark, f"{workdir}/latest")) == as_set(rankings.datasource_latest(trips))
 
 

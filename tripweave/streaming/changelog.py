@@ -5,8 +5,14 @@ keys whose value changed. ``foreachBatch`` writes those rows to
 ``<root>/epoch=<batch id>`` with overwrite, so a batch replayed after a failure
 rewrites the same folder instead of appending twice. The current result is, per
 key, the row of the highest epoch. Writing is proportional to the changes, not
-to the size of the result, and the result table can be compacted at any time by
-rewriting its latest rows.
+to the size of the result.
+
+For long-running streams ``compact_changelog`` writes the current result as a
+snapshot tagged with the highest epoch it covers, under
+``<root>/_snapshots/version=<epoch>``. Readers then combine the newest snapshot
+with the epochs after it only; older epoch folders are pruned by partition
+value and never read. Snapshots are written with Spark's commit protocol, so a
+snapshot counts only once its ``_SUCCESS`` marker exists.
 """
 
 from __future__ import annotations
@@ -16,6 +22,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripweave.sources import fs
+
+_SNAPSHOTS = "_snapshots"
+_VERSION = "version="
+
 
 def changelog_writer(root: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that writes each batch to its epoch folder."""
@@ -27,11 +38,47 @@ def changelog_writer(root: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_changelog(spark: SparkSession, root: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """Latest row per key across all epochs (null keys compare equal)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema.add("epoch", "long"))
-    changes = reader.option("basePath", root).parquet(f"{root}/epoch=*")
+def _latest_snapshot(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    base = f"{root}/{_SNAPSHOTS}"
+    versions = [n for n in fs.list_children(spark, base) if n.startswith(_VERSION)]
+    for name in sorted(versions, key=lambda n: int(n[len(_VERSION):]), reverse=True):
+        if fs.exists(spark, f"{base}/{name}/_SUCCESS"):
+            return int(name[len(_VERSION):]), f"{base}/{name}"
+    return None
+
+
+def read_changelog(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """Latest row per key (null keys compare equal), from the newest snapshot
+    and the epochs written after it."""
+    root = root.rstrip("/")
+    changes = spark.read.option("basePath", root).parquet(f"{root}/epoch=*")
+    snapshot = _latest_snapshot(spark, root)
+    if snapshot is not None:
+        covered, path = snapshot
+        base = spark.read.parquet(path).withColumn("epoch", F.lit(covered))
+        changes = base.unionByName(changes.where(F.col("epoch") > covered))
     latest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
     return changes.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn", "epoch")
+
+
+def compact_changelog(spark: SparkSession, root: str, keys: Sequence[str]) -> int:
+    """Write the current result as a snapshot covering every epoch written so
+    far; returns that epoch. Safe to run while the stream keeps writing: later
+    epochs stay in the changelog and win over the snapshot."""
+    root = root.rstrip("/")
+    epochs = [int(n[len("epoch="):]) for n in fs.list_children(spark, root) if n.startswith("epoch=")]
+    if not epochs:
+        raise FileNotFoundError(f"no changelog epochs under {root}")
+    covered = max(epochs)
+    changes = spark.read.option("basePath", root).parquet(f"{root}/epoch=*").where(F.col("epoch") <= covered)
+    snapshot = _latest_snapshot(spark, root)
+    if snapshot is not None:
+        done, path = snapshot
+        if done >= covered:
+            return done
+        base = spark.read.parquet(path).withColumn("epoch", F.lit(done))
+        changes = base.unionByName(changes.where(F.col("epoch") > done))
+    latest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
+    current = changes.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn", "epoch")
+    current.write.mode("overwrite").parquet(f"{root}/{_SNAPSHOTS}/{_VERSION}{covered}")
+    return covered
