@@ -120,3 +120,14 @@ def test_continuous_ingest_stops_and_resumes(spark, workdir):
     land("c.csv", 5)
     streams.ingest_landing_stream(stream_landing_csv(spark, landing_dir), f"{workdir}/trips", f"{workdir}/ck")
     assert tables.read_trips_table(spark, f"{workdir}/trips").count() == 12
+
+
+def test_batch_and_stream_tables_read_together(spark, workdir):
+    header = "region,origin_coord,destination_coord,datetime,datasource\n"
+    os.makedirs(f"{workdir}/landing", exist_ok=True)
+    with open(f"{workdir}/landing/a.csv", "w") as fh:
+        fh.write(header + "A,POINT (1 2),POINT (3 4),05-01-23 07:00,s1\n")
+    streams.ingest_landing_stream(stream_landing_csv(spark, f"{workdir}/landing"), f"{workdir}/stream", f"{workdir}/ck")
+    batch = tables.read_trips_table(spark, f"{workdir}/stream")
+    tables.append_trips(batch, f"{workdir}/batch")
+    assert tables.read_trips_tables(spark, f"{workdir}/batch", f"{workdir}/stream").count() == 2

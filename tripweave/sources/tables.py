@@ -83,3 +83,16 @@ def write_new_table(df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame to a new Parquet folder and return it read back."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_trips_tables(spark: SparkSession, *paths: str) -> DataFrame:
+    """Several stored trips tables read as one, for example the batch-loaded
+    table and the folder a streaming ingest writes to (which must stay apart,
+    since Spark reads a stream's folder through its commit log)."""
+    if not paths:
+        raise ValueError("at least one table path is required")
+    frames = [read_trips_table(spark, p) for p in paths]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
