@@ -131,3 +131,18 @@ def test_jdbc_injection_text_matches_nothing(spark):
     jdbc.write_trips_jdbc(make_trips(spark, TRIPS), url, "TRIPS")
     assert jdbc.read_trips_jdbc(spark, url, "TRIPS", region="x' OR '1'='1").count() == 0
     assert jdbc.read_trips_jdbc(spark, url, "TRIPS", region="Sant'Orvena").count() == 1
+
+
+def test_versioned_report_readers_see_only_published_versions(spark, workdir):
+    from tripweave.plans.reports import materialize_weekly_reports
+    from tripweave.sources.versioned import latest_version, read_latest
+
+    trips = make_trips(spark, TRIPS)
+    root = f"{workdir}/weekly"
+    first = as_set(materialize_weekly_reports(spark, trips, root))
+    older = latest_version(spark, root)
+    second = as_set(materialize_weekly_reports(spark, trips.union(trips), root))
+    assert first and second and latest_version(spark, root) != older
+    # A version still being written (no commit marker yet) is not visible.
+    os.makedirs(f"{root}/version=9999999999999-unfinished")
+    assert as_set(read_latest(spark, root)) == second
