@@ -80,7 +80,7 @@ def request_filters(requests: DataFrame) -> DataFrame:
     kind, _ = _kind()
     classified = requests.select("request_id", "region", "lat1", "long1", "lat2", "long2", kind.alias("kind"))
     has_box = F.col("kind").isin("box", "region_box")
-    return classified.select(
+    normalized = classified.select(
         "request_id",
         "kind",
         F.col("kind").isin(*VALID_KINDS).alias("valid"),
@@ -91,21 +91,10 @@ def request_filters(requests: DataFrame) -> DataFrame:
         F.when(has_box, F.least("long1", "long2")).alias("long_lo"),
         F.when(has_box, F.greatest("long1", "long2")).alias("long_hi"),
     )
-
-
-def _join_on_filter(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join per-request rows to per-filter rows by null-safe equality of the
-    filter columns. The right side's keys are renamed first, so both sides stay
-    distinguishable even though they share lineage; the renamed keys are dropped."""
-    renamed = right.select(
-        *[F.col(c).alias(f"_k_{c}") for c in FILTER_COLUMNS],
-        *[c for c in right.columns if c not in FILTER_COLUMNS],
-    )
-    cond = None
-    for c in FILTER_COLUMNS:
-        term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[f"_k_{c}" for c in FILTER_COLUMNS])
+    # One string per distinct filter: JSON of its fields (doubles printed in
+    # their shortest exact form, absent fields omitted), so equal filters share
+    # a key and different filters never do.
+    return normalized.withColumn("fkey", F.to_json(F.struct(*FILTER_COLUMNS)))
 
 
 def _box_cells(box_filters: DataFrame) -> DataFrame:
@@ -175,11 +164,11 @@ def _trip_cells(trips: DataFrame, levels: list[int]) -> DataFrame:
 def filter_daily_counts(trips: DataFrame, filters: DataFrame) -> DataFrame:
     """Per distinct valid filter and day: matched rows and rows with a time.
 
-    Columns: FILTER_COLUMNS..., date, rows, trips. The null date carries the
-    matched trips without a time (trips = 0 there).
+    Columns: fkey, date, rows, trips. The null date carries the matched trips
+    without a time (trips = 0 there).
     """
     day = trip_date(F.col("datetime")).alias("date")
-    keys = list(FILTER_COLUMNS)
+    keys = ["fkey"]
 
     region_filters = filters.where(F.col("f_kind") == "region")
     per_region_day = trips.groupBy("region", day).agg(
@@ -218,7 +207,7 @@ def filter_daily_counts(trips: DataFrame, filters: DataFrame) -> DataFrame:
 
 def _valid_filters(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     rf = request_filters(requests)
-    distinct = rf.where("valid").select(*FILTER_COLUMNS).distinct()
+    distinct = rf.where("valid").select("fkey", *FILTER_COLUMNS).distinct()
     return rf, distinct
 
 
@@ -226,21 +215,19 @@ def weekly_report_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     """One row per valid request and week: request_id, start_of_week, average_trips."""
     rf, filters = _valid_filters(requests)
     daily = filter_daily_counts(trips, filters).select(
-        *FILTER_COLUMNS, "date", week_start_sunday(F.col("date")).alias("start_of_week"), "trips"
-    )
-    weekly = weekly_from_daily(daily, FILTER_COLUMNS)
-    return _join_on_filter(rf.where("valid"), weekly).select(
-        "request_id", "start_of_week", "average_trips"
+        "fkey", "date", week_start_sunday(F.col("date")).alias("start_of_week"), "trips"
     )
+    weekly = weekly_from_daily(daily, ["fkey"])
+    return rf.where("valid").join(weekly, "fkey").select("request_id", "start_of_week", "average_trips")
 
 
 def request_trip_matches(requests: DataFrame, trips: DataFrame) -> DataFrame:
     """Per valid request: matched rows, rows with a time, distinct active days."""
     rf, filters = _valid_filters(requests)
-    per_filter = filter_daily_counts(trips, filters).groupBy(*FILTER_COLUMNS).agg(
+    per_filter = filter_daily_counts(trips, filters).groupBy("fkey").agg(
         F.sum("rows").alias("matched"), F.sum("trips").alias("dated"), F.count("date").alias("active_days")
     )
-    joined = _join_on_filter(rf.where("valid"), per_filter, "left")
+    joined = rf.where("valid").join(per_filter, "fkey", "left")
     return joined.select(
         "request_id",
         F.coalesce(F.col("matched"), F.lit(0)).cast("bigint").alias("matched"),
@@ -253,10 +240,10 @@ def weekly_request_responses(requests: DataFrame, trips: DataFrame) -> DataFrame
     """The reply to every request: a week-keyed JSON object, or an error."""
     rf, filters = _valid_filters(requests)
     daily = filter_daily_counts(trips, filters).select(
-        *FILTER_COLUMNS, "date", week_start_sunday(F.col("date")).alias("start_of_week"), "trips"
+        "fkey", "date", week_start_sunday(F.col("date")).alias("start_of_week"), "trips"
     )
-    per_filter = weekly_json(weekly_from_daily(daily, FILTER_COLUMNS), FILTER_COLUMNS)
-    joined = _join_on_filter(rf, per_filter, "left")
+    per_filter = weekly_json(weekly_from_daily(daily, ["fkey"]), ["fkey"])
+    joined = rf.join(per_filter, "fkey", "left")
     error = (
         F.when(F.col("kind") == "no_filter", F.lit("no filter"))
         .when(F.col("kind") == "partial_box", F.lit("partial box"))
