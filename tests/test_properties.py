@@ -48,3 +48,46 @@ def test_points_match_python_reading(spark, texts):
     ).collect()
     for r in got:
         assert (r["x"], r["y"], r["s"]) == expected(r["p"]), r["p"]
+
+
+def expected_time(text):
+    """Day-first two-digit fields (years 2000-2099), else ISO, with Python's datetime."""
+    import datetime as dt
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    m = re.fullmatch(r"(\d\d)-(\d\d)-(\d\d) (\d\d):(\d\d)", t, re.ASCII)
+    if m:
+        d, mo, y, h, mi = map(int, m.groups())
+        parts = (2000 + y, mo, d, h, mi, 0)
+    else:
+        m = re.fullmatch(r"(\d{4})-(\d\d)-(\d\d) (\d\d):(\d\d):(\d\d)", t, re.ASCII)
+        if not m:
+            return None
+        parts = tuple(map(int, m.groups()))
+    try:
+        return dt.datetime(*parts)
+    except ValueError:
+        return None
+
+
+TWO = st.integers(0, 99).map(lambda v: f"{v:02d}")
+TIMES = st.one_of(
+    st.builds(lambda d, m, y, h, mi, pad: f"{pad}{d}-{m}-{y} {h}:{mi}{pad}", TWO, TWO, TWO, TWO, TWO, BLANKS),
+    st.builds(
+        lambda y, m, d, h, mi, s: f"{y}-{m}-{d} {h}:{mi}:{s}",
+        st.integers(1, 9999).map(lambda v: f"{v:04d}"), TWO, TWO, TWO, TWO, TWO,
+    ),
+    st.text(alphabet="0123456789-: /T", max_size=19),
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(TIMES, min_size=1, max_size=40))
+def test_times_match_python_reading(spark, texts):
+    from tripweave.functions.times import parse_trip_time
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in df.select("t", parse_trip_time(F.col("t")).alias("ts")).collect():
+        assert r["ts"] == expected_time(r["t"]), r["t"]
