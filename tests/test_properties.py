@@ -91,3 +91,69 @@ def test_times_match_python_reading(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     for r in df.select("t", parse_trip_time(F.col("t")).alias("ts")).collect():
         assert r["ts"] == expected_time(r["t"]), r["t"]
+
+
+def brute_force_weekly(rows, region, box):
+    """Weekly averages computed row by row in Python."""
+    import datetime as dt
+    from collections import defaultdict
+
+    lat_lo, lat_hi = sorted((box[0], box[2])) if box else (None, None)
+    long_lo, long_hi = sorted((box[1], box[3])) if box else (None, None)
+    per_day = defaultdict(int)
+    null_week = False
+    for reg, olat, olong, dlat, dlong, when, _ in rows:
+        if region is not None and reg != region:
+            continue
+        if box is not None:
+            coords = (olat, olong, dlat, dlong)
+            if any(c is None for c in coords):
+                continue
+            if not (lat_lo <= olat <= lat_hi and lat_lo <= dlat <= lat_hi):
+                continue
+            if not (long_lo <= olong <= long_hi and long_lo <= dlong <= long_hi):
+                continue
+        if when is None:
+            null_week = True
+        else:
+            per_day[when.date()] += 1
+    weeks = defaultdict(list)
+    for day, n in per_day.items():
+        start = day - dt.timedelta(days=(day.weekday() + 1) % 7)
+        weeks[start.strftime("%Y/%m/%d")].append(n)
+    out = {(w, round(sum(v) / len(v), 2)) for w, v in weeks.items()}
+    if null_week:
+        out.add((None, 0.0))
+    return out
+
+
+def _trip_rows():
+    import datetime as dt
+
+    when = st.one_of(
+        st.none(),
+        st.datetimes(min_value=dt.datetime(2022, 12, 20), max_value=dt.datetime(2023, 1, 20)).map(
+            lambda t: t.replace(second=0, microsecond=0)
+        ),
+    )
+    coord = st.one_of(st.none(), st.sampled_from([0.0, 0.5, 1.0, 1.5, 2.0]))
+    row = st.tuples(st.sampled_from(["A", "B", "a", None]), coord, coord, coord, coord, when, st.just("s"))
+    return st.lists(row, min_size=1, max_size=60).map(lambda rs: rs + rs[:3])
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    _trip_rows(),
+    st.sampled_from(["A", "a", None]),
+    st.one_of(st.none(), st.tuples(*[st.sampled_from([0.0, 0.5, 1.0, 2.0])] * 4)),
+)
+def test_weekly_average_matches_brute_force(spark, rows, region, box):
+    from tripweave.operators.filters import BoundingBox
+    from tripweave.operators.weekly import weekly_average
+    from tripweave.schema import STORED_SCHEMA
+
+    if region is None and box is None:
+        region = "A"
+    trips = spark.createDataFrame(rows, STORED_SCHEMA)
+    got = weekly_average(trips, region=region, box=BoundingBox(*box) if box else None, ordered=False)
+    assert {tuple(r) for r in got.collect()} == brute_force_weekly(rows, region, box)
