@@ -127,3 +127,27 @@ def test_overflowing_exponent_reads_as_infinity(spark):
     df = spark.createDataFrame([("POINT (1e999 -1e-999)",)], "p string")
     row = df.select(point_longitude(F.col("p")).alias("lon"), point_latitude(F.col("p")).alias("lat")).first()
     assert row["lon"] == float("inf") and row["lat"] == 0.0
+
+
+def test_canonical_region_matches_python(spark):
+    import os
+    import unicodedata
+
+    from tripweave.functions.text import canonical_region
+
+    # Made-up names covering decomposed accents, dotted capital I, final sigma,
+    # sharp s, no-break and ideographic spaces.
+    names = ["Vélrune", "VÉLRUNE", " İstanbul ", "ΟΔΟΣ", "Straße",
+             " Nordhavn Øst　", "Ångström", "\tSant'Orvena\n", ""]
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "trips.parquet")
+    real = [r[0] for r in spark.read.parquet(folder).select("region").distinct().collect()]
+    df = spark.createDataFrame([(n,) for n in names + real], "r string")
+    for row in df.select("r", canonical_region(F.col("r")).alias("c")).collect():
+        want = None if row["r"] is None else unicodedata.normalize("NFC", row["r"]).strip().lower()
+        assert row["c"] == want, repr(row["r"])
+
+
+def test_whitespace_set_is_unicode_white_space():
+    from tripweave.functions.text import UNICODE_WHITESPACE
+
+    assert sorted(UNICODE_WHITESPACE) == sorted(chr(c) for c in range(0x110000) if chr(c).isspace())

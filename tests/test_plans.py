@@ -42,3 +42,9 @@ def test_request_box_join_is_an_equi_join(spark):
     p = plan(df)
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
     assert "BroadcastHashJoin" in p
+
+
+def test_spelling_variants_run_without_python(spark):
+    for job in (jobs.region_spelling_variants, jobs.weekly_avg_canonical_region):
+        p = plan(job(spark, tables_dir("sf0.01")))
+        assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p

@@ -52,8 +52,8 @@ def region_spelling_variants(trips: DataFrame) -> DataFrame:
     """Exact region values sharing a canonical form (NFC, stripped, lower-cased)
     with at least one other value, with their row counts.
 
-    The trips are first reduced to one row per exact region value; the Python
-    canonical form then runs over that small aggregate only.
+    The trips are first reduced to one row per exact region value; the
+    canonical form is then computed over that small aggregate only.
     """
     per_value = trips.where(F.col("region").isNotNull()).groupBy("region").agg(
         F.count(F.lit(1)).alias("trips")

@@ -120,7 +120,7 @@ def with_canonical_region(trips: DataFrame, broadcast_max_values: int = 1_000_00
     """Trips with ``canonical_region``: the region's NFC, trimmed, lower-cased form.
 
     The canonical form is computed once per distinct region value (a small
-    aggregate) and joined back. That lookup is broadcast when its measured size
+    aggregate, with an ICU call per value) and joined back. That lookup is broadcast when its measured size
     is below ``broadcast_max_values`` values, else joined by shuffle.
     """
     from tripweave.functions.text import canonical_region
