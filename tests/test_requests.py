@@ -99,3 +99,17 @@ def test_responses(spark):
             keys = list(json.loads(row["weekly"]))
             dated = [k for k in keys if k != "null"]
             assert dated == sorted(dated, reverse=True) and ("null" not in keys or keys[-1] == "null")
+
+
+def test_shuffle_join_path_equals_broadcast_path(spark, monkeypatch):
+    """Above the measured-size limit the box cells are joined by shuffle; the
+    answers must not change."""
+    trips = jobs.read_trips(spark, tables_dir("odd"))
+    req = jobs.read_requests(spark, tables_dir("odd"))
+    broadcast = {tuple(r) for r in requests.request_trip_matches(req, trips).collect()}
+    monkeypatch.setattr(requests, "BROADCAST_MAX_CELLS", 0)
+    shuffled_df = requests.request_trip_matches(req, trips)
+    shuffled = {tuple(r) for r in shuffled_df.collect()}
+    assert shuffled == broadcast
+    plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
