@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows
+    (default ``DEFAULT_BROADCAST_MAX_ROWS``).
 
     Runs one job to count the rows; call it on small, cheap-to-compute sides.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    limit = DEFAULT_BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return F.broadcast(df) if df.count() <= limit else df
