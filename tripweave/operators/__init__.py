@@ -1,6 +1,10 @@
-"""DataFrame-to-DataFrame trip operators. None of them triggers a job except
-where noted (request answering measures its box-cell table before choosing a
-broadcast)."""
+"""DataFrame-to-DataFrame trip operators.
+
+They build plans without running them, except for three small measuring jobs
+that decide a broadcast: request answering counts its box cells per grid level,
+late-row detection counts the per-file arrivals, and the canonical-region
+lookup counts the distinct region values.
+"""
 
 from tripweave.operators.filters import (
     BoundingBox,
