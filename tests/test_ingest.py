@@ -102,3 +102,15 @@ def test_per_file_joins_without_broadcast(spark, workdir, monkeypatch):
     expected = as_set(landing.late_landing_rows(events, landed))
     monkeypatch.setattr(sizing, "DEFAULT_BROADCAST_MAX_ROWS", 0)
     assert as_set(landing.late_landing_rows(events, landed)) == expected
+
+
+def test_route_with_ledger_loads_each_file_once_across_runs(spark, workdir):
+    folder = tables_dir("odd")
+    events, landed = jobs.read_landing_events(spark, folder), jobs.read_landed(spark, folder)
+    wh = ingest.Warehouse(table=f"{workdir}/warehouse")
+    args = (spark, events, landed, f"{workdir}/trips", f"{workdir}/staging", wh)
+    first = sum(r["rows_loaded"] for r in ingest.route_landing_files(*args, ledger_path=f"{workdir}/ledger").collect())
+    second = sum(r["rows_loaded"] for r in ingest.route_landing_files(*args, ledger_path=f"{workdir}/ledger").collect())
+    assert first > 0 and second == 0
+    total = tables.read_trips_table(spark, f"{workdir}/trips").count() + wh.read(spark).count()
+    assert total == first
