@@ -2,8 +2,9 @@
 daily-count quantiles.
 
 Heavy hitters use a Misra-Gries summary with ``m = ceil(1/eps)`` counters. Each
-task summarizes its partition in fixed memory (pandas, Arrow batches in,
-vectorized counter updates), the summaries are shipped through one small
+task summarizes its partition in fixed memory (Arrow batches in, distinct values
+counted per batch by Arrow's C++ kernel, at most m counters kept), the
+summaries are shipped through one small
 shuffle, and summing them is a valid merge: every estimate is an undercount by
 at most ``N / (m + 1) <= eps * N``. Taking the k largest estimates therefore
 returns every region whose true count exceeds the k-th largest true count by
@@ -13,9 +14,7 @@ more than ``2 * eps * N``.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +24,22 @@ _VALUE_TAG, _NULL_TAG = "0", "1"
 
 
 def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
+    def summarize(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        counts: dict[str, int] = {}
         for batch in batches:
-            counts = counts.add(batch["key"].value_counts(), fill_value=0)
+            distinct = pc.value_counts(batch.column(0))
+            for key, n in zip(distinct.field("values").to_pylist(), distinct.field("counts").to_pylist()):
+                counts[key] = counts.get(key, 0) + n
             if len(counts) > capacity:
-                threshold = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - threshold
-                counts = counts[counts > 0]
-        yield pd.DataFrame({"key": counts.index.astype(str), "est": counts.to_numpy().astype("int64")})
+                threshold = sorted(counts.values(), reverse=True)[capacity]
+                counts = {k: v - threshold for k, v in counts.items() if v > threshold}
+        yield pa.RecordBatch.from_pydict(
+            {"key": list(counts), "est": list(counts.values())},
+            schema=pa.schema([("key", pa.string()), ("est", pa.int64())]),
+        )
 
     return summarize
 
@@ -51,7 +57,7 @@ def heavy_hitters(df: DataFrame, column: str, eps: float = 0.001) -> DataFrame:
     keyed = df.select(
         F.when(value.isNull(), F.lit(_NULL_TAG)).otherwise(F.concat(F.lit(_VALUE_TAG), value)).alias("key")
     )
-    summaries = keyed.mapInPandas(_misra_gries(capacity), "key string, est long")
+    summaries = keyed.mapInArrow(_misra_gries(capacity), "key string, est long")
     merged = summaries.groupBy("key").agg(F.sum("est").alias("est_frequency"))
     decoded = F.when(F.col("key") == _NULL_TAG, F.lit(None).cast("string")).otherwise(F.substring("key", 2, 1 << 30))
     return merged.select(decoded.alias(column), F.col("est_frequency").cast("bigint"))
