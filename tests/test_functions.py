@@ -137,8 +137,8 @@ def test_canonical_region_matches_python(spark):
 
     # Made-up names covering decomposed accents, dotted capital I, final sigma,
     # sharp s, no-break and ideographic spaces.
-    names = ["Vélrune", "VÉLRUNE", " İstanbul ", "ΟΔΟΣ", "Straße",
-             " Nordhavn Øst　", "Ångström", "\tSant'Orvena\n", ""]
+    names = ["Ve\u0301lrune", "V\u00c9LRUNE", " \u0130stanbul ", "\u039f\u0394\u039f\u03a3", "Stra\u00dfe",
+             "\u00a0Nordhavn \u00d8st\u3000", "A\u030angstro\u0308m", "\tSant'Orvena\n", ""]
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "trips.parquet")
     real = [r[0] for r in spark.read.parquet(folder).select("region").distinct().collect()]
     df = spark.createDataFrame([(n,) for n in names + real], "r string")
