@@ -70,6 +70,7 @@ CASES = [
     (jobs.datasource_weekly_share, sql.DATASOURCE_WEEKLY_SHARE),
     (jobs.top_regions_by_week, sql.TOP_REGIONS_BY_WEEK),
     (jobs.datasource_gaps, sql.DATASOURCE_GAPS),
+    (jobs.weekly_avg_region_revisions, sql.WEEKLY_AVG_REGION_REVISIONS),
 ]
 
 

@@ -50,3 +50,20 @@ def test_stalest_source_is_rank_one(spark):
     t = trips(spark)
     ranked = rankings.datasource_latest_in_top_regions(t).where("rank_stalest = 1").first()["datasource"]
     assert ranked == rankings.top_regions_source(t, "stalest").first()["datasource"]
+
+
+def test_last_revision_equals_final_weekly_average(spark):
+    from tripweave.operators import landing, normalize
+
+    folder = tables_dir("odd")
+    events, landed = jobs.read_landing_events(spark, folder), jobs.read_landed(spark, folder)
+    revisions = landing.weekly_avg_revisions(events, landed, "Velmora")
+    last = {
+        (r["start_of_week"], r["average_trips"])
+        for r in revisions.groupBy("start_of_week").agg(F.max_by("average_trips", "as_of").alias("average_trips")).collect()
+    }
+    notified = landed.join(events.select("file_name").distinct(), "file_name", "left_semi")
+    direct = weekly.weekly_average(
+        normalize.normalize_trips(notified).where(F.col("datetime").isNotNull()), region="Velmora", ordered=False
+    )
+    assert last == {tuple(r) for r in direct.collect()}

@@ -311,3 +311,18 @@ paired AS (SELECT datasource, d, lead(d) OVER (PARTITION BY datasource ORDER BY
 SELECT datasource, CAST(d + 1 AS DATE) AS gap_start, CAST(nd - 1 AS DATE) AS gap_end,
     CAST(nd - d - 1 AS INTEGER) AS gap_days
 FROM paired WHERE nd - d - 1 >= 1"""
+
+WEEKLY_AVG_REGION_REVISIONS = f"""WITH arr AS (
+    SELECT file_name, CAST(timezone('UTC', min(event_time)) AS DATE) AS as_of FROM landing_files GROUP BY file_name),
+r AS (SELECT CAST({_time('datetime')} AS DATE) AS d, a.as_of
+      FROM raw_trips t JOIN arr a ON t.file_name = a.file_name
+      WHERE t.region = '{REGION}' AND ({_time('datetime')}) IS NOT NULL),
+per_day AS (SELECT d, as_of, count(*) AS n FROM r GROUP BY ALL),
+added AS (SELECT {_week('d')} AS wk, as_of, sum(n) AS trips_added FROM per_day GROUP BY ALL),
+first_seen AS (SELECT d, min(as_of) AS as_of FROM per_day GROUP BY d),
+activated AS (SELECT {_week('d')} AS wk, as_of, count(*) AS days_added FROM first_seen GROUP BY ALL),
+ev AS (SELECT a.wk, a.as_of, a.trips_added, COALESCE(v.days_added, 0) AS days_added
+       FROM added a LEFT JOIN activated v ON a.wk = v.wk AND a.as_of = v.as_of)
+SELECT strftime(wk, '%Y/%m/%d') AS start_of_week, as_of,
+    round(sum(trips_added) OVER w / sum(days_added) OVER w, 2) AS average_trips
+FROM ev WINDOW w AS (PARTITION BY wk ORDER BY as_of ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

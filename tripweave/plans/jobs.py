@@ -492,3 +492,10 @@ def top_regions_by_week(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
 def datasource_gaps(spark: SparkSession, tables_dir: str, min_days: int = 1) -> DataFrame:
     """Runs of days without trips for each data source."""
     return quality.datasource_gaps(read_trips(spark, tables_dir), min_days)
+
+
+def weekly_avg_region_revisions(spark: SparkSession, tables_dir: str, region: str = DEFAULT_REGION) -> DataFrame:
+    """How one region's weekly averages changed as each day's files arrived."""
+    return landing.weekly_avg_revisions(
+        read_landing_events(spark, tables_dir), read_landed(spark, tables_dir), region
+    )
