@@ -48,3 +48,27 @@ def test_spelling_variants_run_without_python(spark):
     for job in (jobs.region_spelling_variants, jobs.weekly_avg_canonical_region):
         p = plan(job(spark, tables_dir("sf0.01")))
         assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
+
+
+PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
+
+READ_ONLY_JOBS = [
+    jobs.parse_point_text, jobs.split_coordinates, jobs.parse_trip_datetime, jobs.normalize_trips,
+    jobs.raw_trip_validation, jobs.trip_calendar_fields, jobs.daily_trip_counts, jobs.weekly_avg_region,
+    jobs.weekly_avg_bbox, jobs.weekly_avg_all_regions, jobs.weekly_avg_by_datasource, jobs.weekly_json_map,
+    jobs.region_activity_summary, jobs.datasource_activity_span, jobs.region_bounding_boxes,
+    jobs.duplicate_trip_rows, jobs.region_spelling_variants, jobs.trip_null_profile, jobs.landing_file_report,
+    jobs.landing_reconciliation, jobs.late_landing_rows, jobs.regions_per_datasource, jobs.top_regions_stalest_source,
+    jobs.datasource_latest_in_top_regions, jobs.weekly_request_responses, jobs.request_trip_matches,
+    jobs.approx_distinct_regions_per_datasource, jobs.approx_daily_count_quantiles, jobs.weekly_trip_forecast,
+    jobs.weekly_avg_canonical_region, jobs.datasource_weekly_share, jobs.top_regions_by_week, jobs.datasource_gaps,
+    jobs.weekly_avg_region_revisions,
+]
+
+
+def test_python_runs_only_in_the_heavy_hitter_summary(spark):
+    folder = tables_dir("sf0.001")
+    for job in READ_ONLY_JOBS:
+        p = plan(job(spark, folder))
+        assert not any(node in p for node in PYTHON_NODES), job.__name__
+    assert "MapInArrow" in plan(jobs.approx_top_regions(spark, folder))
