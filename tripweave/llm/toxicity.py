@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tripweave.llm.words import Words, find_words, small_batches
 
@@ -245,7 +246,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     kept = docs.drop("toxicity")
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    schema = kept.schema.add("toxicity", "double")
+    schema = StructType([*kept.schema.fields, StructField("toxicity", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
