@@ -7,7 +7,8 @@ is at least 80 %. The join is exact (up to 64-bit hashes) and has three steps:
    documents share one of their first ``size - ceil(0.8 * size) + 1`` shingles, so
    documents that share such a shingle are put in one cluster. Shingles that a
    sample shows to be common come last in that order, so a widespread passage does
-   not join unrelated documents.
+   not join unrelated documents, and pairs whose token bitmaps rule a link out are
+   left out.
 2. Each cluster gets a signature tree: leaves are documents, every node holds the
    OR of the token bitmaps below it and the range of set sizes. Pairs of nodes are
    visited from the root down; a pair is left when the largest overlap that its
@@ -41,6 +42,8 @@ COMMON_SHINGLES = 1 << 17
 CLUSTER_BLOCK = 2_000
 TASK_TEXTS = 250
 FANOUT = 8
+# Texts with a common shingle are looked at pair by pair up to this number, else as one group.
+PAIRED = 16
 
 
 def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,16 +89,16 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Da
     )
     common = _common_shingles(texts)
     sets = written(
-        texts.mapInArrow(_prefixes(common), "doc_id long, text_key long, n_shingles long, prefix array<long>"), "shingles"
+        texts.mapInArrow(_prefixes(common), "doc_id long, text_key long, n_shingles long, prefix array<long>, bits binary"), "shingles"
     )
-    shared = sets.select("text_key", F.explode("prefix").alias("shingle")).repartition("shingle")
-    clusters = connected_components(shared.mapInArrow(_star_edges, "a long, b long"))
+    shared = sets.select("text_key", F.explode("prefix").alias("shingle")).repartition("shingle").sortWithinPartitions("shingle")
+    clusters = connected_components(_possible(shared.mapInArrow(_sharing, "a long, b long, sure boolean"), sets))
     first = sets.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("lowest"))
     links = _links(texts, written(clusters.join(first, clusters["node"] == first["text_key"]), "clusters"))
     linked = connected_components(links).select(F.col("node").alias("text_key"), F.col("component").alias("root"))
     lowest = first.join(linked, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
     groups = lowest.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    return sets.drop("prefix"), lowest.join(groups, "root").select("text_key", "root", "component_id")
+    return sets.drop("prefix", "bits"), lowest.join(groups, "root").select("text_key", "root", "component_id")
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,43 +144,111 @@ def _prefixes(common: np.ndarray):
             bounds = np.concatenate([[0], np.cumsum(take)])
             index = np.repeat(begin - bounds[:-1], take) + np.arange(bounds[-1])
             prefix = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles[index].view(np.int64)))
+            bits = [_bitmap(shingles[a : a + n], 2) if k else None for a, n, k in zip(begin, size, take, strict=True)]
             yield pa.record_batch(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(size, pa.int64()), prefix],
-                ["doc_id", "text_key", "n_shingles", "prefix"],
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(size, pa.int64()), prefix, pa.array(bits, pa.binary())],
+                ["doc_id", "text_key", "n_shingles", "prefix", "bits"],
             )
 
     return run
 
 
-def _star_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link all texts that share a shingle to one of them.
+def _bitmap(shingles: np.ndarray, room: int) -> bytes:
+    """One bit for each shingle, in a power of two of at least ``room`` bits a shingle."""
+    width = max(8, 1 << int(room * len(shingles) - 1).bit_length())
+    marks = np.zeros(width, np.uint8)
+    marks[(shingles & np.uint64(width - 1)).astype(np.int64)] = 1
+    return np.packbits(marks, bitorder="little").tobytes()
 
-    All rows of a shingle arrive in one partition. Only one text is remembered for
-    each shingle, so a shingle that very many texts share needs no more memory.
+
+def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts that share a shingle; rows come in order of shingles.
+
+    Of a shingle with more than ``PAIRED`` texts each is linked with the first, as a
+    ``sure`` pair, so the pairs stay as few as the rows.
     """
-    known, first = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for shingle, text in _gathered(batches, 2_000_000):
-        shingle, text = np.concatenate([known, shingle]), np.concatenate([first, text])
-        order = np.argsort(shingle, kind="stable")
-        shingle, text = shingle[order], text[order]
-        starts = np.ones(len(shingle), bool)
-        starts[1:] = shingle[1:] != shingle[:-1]
-        known, first = shingle[starts], text[starts]
-        to = first[np.cumsum(starts) - 1]
-        edges = np.unique(np.stack([text, to], 1)[text != to], axis=0)
-        yield pa.record_batch([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
-
-
-def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    parts, held = [], 0
+    shingle, text = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    first = (None, None)  # shingle and text of a group that is too large to hold
+    for batch in _and_none(batches):
+        last = batch is None
+        if not last:
+            shingle = np.concatenate([shingle, batch.column("shingle").to_numpy()])
+            text = np.concatenate([text, batch.column("text_key").to_numpy()])
+        if not last and len(shingle) < 200_000:
+            continue
+        to = len(shingle) if last else int(np.searchsorted(shingle, shingle[-1]))
+        if to == 0 and not last:  # one shingle fills all that is held
+            first = first if first[0] == shingle[0] else (shingle[0], text[0])
+            yield _edges(text, np.full(len(text), first[1]), True)
+            shingle, text = shingle[:0], text[:0]
+            continue
+        yield from _pairs(shingle[:to], text[:to], first)
+        shingle, text = shingle[to:], text[to:]
+
+
+def _and_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
+def _edges(a: np.ndarray, b: np.ndarray, sure: bool) -> pa.RecordBatch:
+    pairs = np.unique(np.sort(np.stack([a, b], 1)[a != b], 1), axis=0)
+    return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.full(len(pairs), sure))], ["a", "b", "sure"])
+
+
+def _pairs(shingle: np.ndarray, text: np.ndarray, first: tuple) -> Iterator[pa.RecordBatch]:
+    if not len(shingle):
+        return
+    starts = np.flatnonzero(np.diff(shingle, prepend=shingle[0] - 1))
+    size = np.repeat(np.diff(starts, append=len(shingle)), np.diff(starts, append=len(shingle)))
+    head = np.repeat(text[starts], np.diff(starts, append=len(shingle)))
+    before = shingle == first[0] if first[0] is not None else np.zeros(len(shingle), bool)
+    head[before] = first[1] if first[0] is not None else 0
+    large = (size > PAIRED) | before
+    yield _edges(text[large], head[large], True)
+    small = np.flatnonzero(~large)
+    for step in range(1, PAIRED):
+        a = small[small + step < len(shingle)]
+        a = a[shingle[a] == shingle[a + step]]
+        if len(a):
+            yield _edges(text[a], text[a + step], False)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sure pairs, and those whose sizes and bitmaps allow a link."""
+    pairs = written(pairs.groupBy("a", "b").agg(F.max("sure").alias("sure")), "pairs")
+    known = sets.where("bits is not null").select("text_key", "n_shingles", "bits").dropDuplicates(["text_key"])
+    sides = [
+        known.select(F.col("text_key").alias(c), F.col("n_shingles").alias(f"{c}_size"), F.col("bits").alias(f"{c}_bits")) for c in "ab"
+    ]
+    both = pairs.where("not sure").join(sides[0], "a").join(sides[1], "b")
+    near = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * PERCENT
+    allowed = both.where(near).mapInArrow(_bits_allow, "a long, b long")
+    return pairs.where("sure").select("a", "b").unionByName(allowed)
+
+
+def _bits_allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts.append((batch.column("shingle").to_numpy(), batch.column("text_key").to_numpy()))
-        held += batch.num_rows
-        if held >= rows:
-            yield tuple(np.concatenate(x) for x in zip(*parts, strict=True))
-            parts, held = [], 0
-    if parts:
-        yield tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+        columns = (batch.column(c).to_pylist() for c in ("a_size", "a_bits", "b_size", "b_bits"))
+        allowed = [most_common(*row) * (100 + PERCENT) >= PERCENT * (row[0] + row[2]) for row in zip(*columns, strict=True)]
+        yield batch.select(["a", "b"]).filter(pa.array(allowed, pa.bool_()))
+
+
+def most_common(a_size: int, a_bits: bytes, b_size: int, b_bits: bytes) -> int:
+    """Most shingles that two sets with these bitmaps can share."""
+    a, b = int.from_bytes(a_bits, "little"), int.from_bytes(b_bits, "little")
+    width = 8 * min(len(a_bits), len(b_bits))
+    a, b = _folded(a, width), _folded(b, width)
+    # Common shingles set common bits; more than one on a bit count as slack.
+    return (a & b).bit_count() + min(a_size - a.bit_count(), b_size - b.bit_count())
+
+
+def _folded(bits: int, width: int) -> int:
+    out = 0
+    while bits:
+        out |= bits & ((1 << width) - 1)
+        bits >>= width
+    return out
 
 
 def _links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -231,7 +302,7 @@ def _tree(sets: list[np.ndarray]) -> _Node:
     for doc in sorted(range(len(sets)), key=lambda d: (len(sets[d]), int(sets[d][0]))):
         marks = np.zeros(width, np.uint8)
         marks[(sets[doc] & np.uint64(width - 1)).astype(np.int64)] = 1
-        bits = int.from_bytes(np.packbits(marks).tobytes())
+        bits = int.from_bytes(np.packbits(marks, bitorder="little").tobytes(), "little")
         size = len(sets[doc])
         leaves.append(_Node([doc], [], bits, size, size, size - bits.bit_count()))
     level = leaves
