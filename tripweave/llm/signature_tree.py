@@ -5,10 +5,9 @@ is at least 80 %. The join is exact (up to 64-bit hashes) and has three steps:
 
 1. Documents are brought together. Under one order of all shingles, two linked
    documents share one of their first ``size - ceil(0.8 * size) + 1`` shingles, so
-   documents that share such a shingle are put in one cluster. Shingles that a
-   sample shows to be common come last in that order, so a widespread passage does
-   not join unrelated documents, and pairs whose token bitmaps rule a link out are
-   left out.
+   documents that share such a shingle are put in one cluster. Common shingles come
+   last in that order, so a widespread passage does not join unrelated documents,
+   and pairs whose token bitmaps rule a link out are left out.
 2. Each cluster gets a signature tree: leaves are documents, every node holds the
    OR of the token bitmaps below it and the range of set sizes. Pairs of nodes are
    visited from the root down; a pair is left when the largest overlap that its
@@ -31,14 +30,15 @@ from pyspark.sql import functions as F
 
 from tripweave.llm.components import connected_components
 from tripweave.llm.tables import written
+from tripweave.llm.url_filter import possible_hits
 from tripweave.llm.words import WORD_PATTERN, distinct_by_text, find_words, ngrams, small_batches
 
 SHINGLE = 5
 PERCENT = 80
-# Documents read to find common shingles, and how many shingles are kept. Both
-# only order the shingles: they decide how much is compared, never what is found.
-SAMPLE_DOCUMENTS = 10_000
-COMMON_SHINGLES = 1 << 17
+# Bits that mark common shingles by hash, and most shingles marked. They only order the
+# shingles: they decide how much is compared, never what is found.
+MARKS = 1 << 25
+COMMON_SHINGLES = 1 << 20
 CLUSTER_BLOCK = 2_000
 TASK_TEXTS = 250
 FANOUT = 8
@@ -89,7 +89,7 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Da
     )
     common = _common_shingles(texts)
     sets = written(
-        texts.mapInArrow(_prefixes(common), "doc_id long, text_key long, n_shingles long, prefix array<long>, bits binary"), "shingles"
+        texts.mapInArrow(_prefixes(common), _SET), "shingles"
     )
     shared = sets.select("text_key", F.explode("prefix").alias("shingle")).repartition("shingle").sortWithinPartitions("shingle")
     clusters = connected_components(_possible(shared.mapInArrow(_sharing, "a long, b long, sure boolean"), sets))
@@ -106,34 +106,30 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _common_shingles(texts: DataFrame) -> np.ndarray:
-    """Shingles found in several texts of a sample, ascending."""
-    share = SAMPLE_DOCUMENTS / max(texts.count(), 1)
-    if share < 1:
-        texts = texts.where(F.pmod(F.xxhash64("text_key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """Marks of the shingles that more than ``PAIRED`` texts have among their lowest hashes."""
+    lowest = texts.mapInArrow(_prefixes(None), _SET).select(F.explode("prefix").alias("shingle"))
+    common = lowest.groupBy("shingle").count().where(F.col("count") > PAIRED)
+    common = common.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    marks = np.zeros(MARKS, bool)
+    marks[common.column("shingle").to_numpy() & (MARKS - 1)] = True
+    return np.packbits(marks)
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found, _ = _shingles(batch.column("text"))
-            yield pa.record_batch([pa.array(found.view(np.int64))], ["shingle"])
 
-    counted = texts.select("text_key", "text").dropDuplicates(["text_key"]).mapInArrow(shingles, "shingle long")
-    counted = counted.groupBy("shingle").count().where("count > 2")
-    rows = counted.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).collect()
-    return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
+_SET = "doc_id long, text_key long, n_shingles long, prefix array<long>, bits binary"
 
 
-def _prefixes(common: np.ndarray):
+def _prefixes(packed: np.ndarray | None):
     """For each document: its number of shingles and those that a linked one must share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        common = None if packed is None else np.unpackbits(packed).astype(bool)
         for batch in small_batches(batches):
             shingles, owner = _shingles(batch.column("text"))
-            if len(common):  # common ones last, the others stay in hash order
-                at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-                late = common[at] == shingles
-                order = np.argsort((owner * 2 + late).astype(np.int64), kind="stable")
-                shingles = shingles[order]
+            if common is not None:  # common ones last, the others stay in hash order
+                late = np.take(common, (shingles & np.uint64(MARKS - 1)).astype(np.int64))
+                few = np.uint16 if batch.num_rows < 1 << 15 else np.int64
+                shingles = shingles[np.argsort((owner * 2 + late).astype(few), kind="stable")]
             size = np.bincount(owner, minlength=batch.num_rows)
             take = np.where(size, size - (PERCENT * size + 99) // 100 + 1, 0)
             for row, key in enumerate(batch.column("text_key").to_pylist()):
@@ -144,7 +140,7 @@ def _prefixes(common: np.ndarray):
             bounds = np.concatenate([[0], np.cumsum(take)])
             index = np.repeat(begin - bounds[:-1], take) + np.arange(bounds[-1])
             prefix = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles[index].view(np.int64)))
-            bits = [_bitmap(shingles[a : a + n], 2) if k else None for a, n, k in zip(begin, size, take, strict=True)]
+            bits = [_bitmap(shingles[a : a + n], 2) if k and common is not None else None for a, n, k in zip(begin, size, take, strict=True)]
             yield pa.record_batch(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(size, pa.int64()), prefix, pa.array(bits, pa.binary())],
                 ["doc_id", "text_key", "n_shingles", "prefix", "bits"],
@@ -257,8 +253,9 @@ def _links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     blocks = clusters.drop("text_key").join(sizes, "component")
     blocks = blocks.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
     tasks = max(1, clusters.count() // TASK_TEXTS)
-    first = (texts["text_key"] == blocks["node"]) & texts["doc_id"].eqNullSafe(blocks["lowest"])
-    members = texts.join(blocks, first).dropDuplicates(["node", "lowest"])
+    first = (F.col("text_key") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("lowest"))
+    members = possible_hits(texts.withColumn("key", F.col("text_key")), blocks.select(F.col("node").alias("key")))
+    members = members.drop("key").join(blocks, first).dropDuplicates(["node", "lowest"])
     paired = members.select(
         "text_key", "text", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     ).select(

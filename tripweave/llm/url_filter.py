@@ -75,8 +75,8 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, rules: DataFrame) -> DataFr
 
 def possible_hits(lookups: DataFrame, entries: DataFrame) -> DataFrame:
     """The lookups whose ``key`` a blocked Bloom filter of the entries' keys does not rule out."""
-    blocks = 1
-    while blocks < MOST_BLOCKS and blocks * KEYS_PER_BLOCK < entries.count():
+    blocks, count = 1, entries.count()
+    while blocks < MOST_BLOCKS and blocks * KEYS_PER_BLOCK < count:
         blocks *= 2
 
     def bits(k: int) -> Column:
