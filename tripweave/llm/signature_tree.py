@@ -39,7 +39,7 @@ PERCENT = 80
 # shingles: they decide how much is compared, never what is found.
 MARKS = 1 << 25
 COMMON_SHINGLES = 1 << 20
-CLUSTER_BLOCK = 2_000
+CLUSTER_BLOCK = 10_000
 TASK_TEXTS = 250
 FANOUT = 8
 # Texts with a common shingle are looked at pair by pair up to this number, else as one group.
@@ -140,7 +140,7 @@ def _prefixes(packed: np.ndarray | None):
             bounds = np.concatenate([[0], np.cumsum(take)])
             index = np.repeat(begin - bounds[:-1], take) + np.arange(bounds[-1])
             prefix = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles[index].view(np.int64)))
-            bits = [_bitmap(shingles[a : a + n], 2) if k and common is not None else None for a, n, k in zip(begin, size, take, strict=True)]
+            bits = [_bitmap(shingles[a : a + n]) if k and common is not None else None for a, n, k in zip(begin, size, take, strict=True)]
             yield pa.record_batch(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(size, pa.int64()), prefix, pa.array(bits, pa.binary())],
                 ["doc_id", "text_key", "n_shingles", "prefix", "bits"],
@@ -149,9 +149,9 @@ def _prefixes(packed: np.ndarray | None):
     return run
 
 
-def _bitmap(shingles: np.ndarray, room: int) -> bytes:
-    """One bit for each shingle, in a power of two of at least ``room`` bits a shingle."""
-    width = max(8, 1 << int(room * len(shingles) - 1).bit_length())
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """One bit for each shingle, in a power of two of at least as many bits."""
+    width = max(8, 1 << int(len(shingles) - 1).bit_length())
     marks = np.zeros(width, np.uint8)
     marks[(shingles & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(marks, bitorder="little").tobytes()
@@ -213,19 +213,22 @@ def _pairs(shingle: np.ndarray, text: np.ndarray, first: tuple) -> Iterator[pa.R
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The sure pairs, and those whose sizes and bitmaps allow a link."""
     pairs = written(pairs.groupBy("a", "b").agg(F.max("sure").alias("sure")), "pairs")
-    known = sets.where("bits is not null").select("text_key", "n_shingles", "bits").dropDuplicates(["text_key"])
-    sides = [
-        known.select(F.col("text_key").alias(c), F.col("n_shingles").alias(f"{c}_size"), F.col("bits").alias(f"{c}_bits")) for c in "ab"
-    ]
-    both = pairs.where("not sure").join(sides[0], "a").join(sides[1], "b")
-    near = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * PERCENT
-    allowed = both.where(near).mapInArrow(_bits_allow, "a long, b long")
+    known = sets.where("bits is not null").dropDuplicates(["text_key"])
+    left = pairs.where("not sure")
+    for columns in (["n_shingles"], ["bits"]):  # most pairs go by their sizes, before bitmaps are sent
+        for side in "ab":
+            renamed = [F.col(c).alias(f"{side}_{c}") for c in columns]
+            left = left.join(known.select(F.col("text_key").alias(side), *renamed), side)
+        if columns == ["n_shingles"]:
+            low, high = F.least("a_n_shingles", "b_n_shingles"), F.greatest("a_n_shingles", "b_n_shingles")
+            left = left.where(low * 100 >= high * PERCENT)
+    allowed = left.mapInArrow(_bits_allow, "a long, b long")
     return pairs.where("sure").select("a", "b").unionByName(allowed)
 
 
 def _bits_allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns = (batch.column(c).to_pylist() for c in ("a_size", "a_bits", "b_size", "b_bits"))
+        columns = (batch.column(c).to_pylist() for c in ("a_n_shingles", "a_bits", "b_n_shingles", "b_bits"))
         allowed = [most_common(*row) * (100 + PERCENT) >= PERCENT * (row[0] + row[2]) for row in zip(*columns, strict=True)]
         yield batch.select(["a", "b"]).filter(pa.array(allowed, pa.bool_()))
 
