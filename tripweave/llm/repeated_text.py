@@ -37,9 +37,9 @@ from tripweave.llm.words import small_batches, text_buffer
 LENGTH = 400
 BLOCK = 100
 PART = 32
-# Strings in one shard, and strings merged at once (more only if one anchor has more).
+# Strings in one shard, and bytes merged at once (more only if one anchor has more).
 SHARD = 250_000
-MERGED = 1_000_000
+MERGED = 4 << 20
 
 _PLACES = np.uint64((1 << 18) - 1)
 
@@ -59,7 +59,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = rows.select("text_key", F.inline("strings"))
     place = F.struct("text_key", "start")
-    shared = found.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("anchor")
+    shared = found.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max("again").alias("again")).where("again or a <> b").select("anchor")
+    found = found.drop("again")
     runs = found.join(shared, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("anchor", "start", "count")).alias("runs"))
     runs = runs.join(keys, "text_key").select(F.col("text_key").alias("_key"), "lowest", "runs")
     same = (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("lowest"))
@@ -82,7 +83,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-_ROW = "doc_id long, text_key long, n_bytes long, sha string, strings array<struct<anchor: long, start: int, count: int>>"
+_ROW = "doc_id long, text_key long, n_bytes long, sha string, strings array<struct<anchor: long, start: int, count: int, again: boolean>>"
 
 
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -93,7 +94,8 @@ def _hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of strings with the same anchor: text, anchor, first start, number of starts."""
+    """Runs of strings with the same anchor: text, anchor, first start, number of starts,
+    and whether the anchor occurs more than once in the run."""
     out = []
     span = LENGTH - PART + 1
     for at in range(0, max(0, len(data) - LENGTH + 1), 1 << 17):
@@ -111,9 +113,13 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]
         text = np.searchsorted(bounds, starts, "right") - 1
         inside = starts + LENGTH <= bounds[text + 1]
         starts, text, anchor = starts[inside], text[inside], anchor[inside]
-        new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-        out.append((text[new], hashes[anchor[new]].view(np.int64), starts[new] - bounds[text[new]], np.diff(new, append=len(starts))))
-    return tuple(np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.zeros(0, np.int64),) * 4
+        value, moved = hashes[anchor].view(np.int64), np.diff(anchor, prepend=-1) != 0
+        new = np.ones(len(starts), bool)
+        new[1:] = (value[1:] != value[:-1]) | (text[1:] != text[:-1])
+        new = np.flatnonzero(new)
+        again = np.add.reduceat(moved, new) > 1 if len(new) else np.zeros(0, bool)
+        out.append((text[new], value[new], starts[new] - bounds[text[new]], np.diff(new, append=len(starts)), again))
+    return tuple(np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.zeros(0, np.int64),) * 5
 
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,12 +127,11 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         keys = batch.column("text_key").to_pylist()
         new = np.array([k not in seen and not seen.add(k) for k in keys], bool)
-        text, anchor, start, count = find_anchors(*text_buffer(batch.column("text")))
-        mine = new[text]  # copies have nothing to add
-        text, anchor, start, count = (x[mine] for x in (text, anchor, start, count))
-        items = pa.StructArray.from_arrays(
-            [pa.array(anchor), pa.array(start, pa.int32()), pa.array(count, pa.int32())], ["anchor", "start", "count"]
-        )
+        text, anchor, start, count, again = find_anchors(*text_buffer(batch.column("text")))
+        mine = new[text.astype(np.int64)]  # copies have nothing to add
+        text, anchor, start, count, again = (x[mine] for x in (text, anchor, start, count, again))
+        columns = [pa.array(anchor, pa.int64()), pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(again.astype(bool))]
+        items = pa.StructArray.from_arrays(columns, ["anchor", "start", "count", "again"])
         lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(keys) + 1)), pa.int32()), items)
         columns = [batch.column(c) for c in ("doc_id", "text_key", "n_bytes", "sha")]
         yield pa.record_batch([*columns, lists], ["doc_id", "text_key", "n_bytes", "sha", "strings"])
@@ -154,41 +159,45 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of starts whose string occurs again; rows come in order of their anchors."""
-    held, strings = [], 0
+    held, size = [], 0
     for batch in batches:
         while batch.num_rows:
             to = batch.num_rows
-            if strings >= MERGED:  # stop where the anchor changes
+            if size >= MERGED:  # stop where the anchor changes
                 anchors = batch.column("anchor").to_numpy()
                 same = held[-1].column("anchor")[-1].as_py()
                 to = int(np.argmax(anchors != same)) if (anchors != same).any() else to
                 if to == 0:
                     yield _find(pa.Table.from_batches(held))
-                    held, strings = [], 0
+                    held, size = [], 0
                     continue
             part = batch.slice(0, to)
             held.append(part)
-            strings += _strings(part)
+            size += pc.sum(pc.binary_length(part.column("piece"))).as_py()
             batch = batch.slice(to)
     if held:
         yield _find(pa.Table.from_batches(held))
 
 
-def _strings(batch: pa.RecordBatch) -> int:
-    return pc.sum(pc.binary_length(batch.column("piece"))).as_py() - (LENGTH - 1) * batch.num_rows
-
-
 def _find(table: pa.Table) -> pa.RecordBatch:
-    table = table.combine_chunks()
-    data, bounds = text_buffer(table.column("piece"))
-    symbols, owner, start = _symbols(data, bounds)
-    first = table.column("start").to_numpy()
-    again = merge([Shard(symbols[k : k + SHARD]) for k in range(0, len(symbols), SHARD)])
-    owner, start = owner[again], start[again]
+    """Equal pieces are looked at once: all strings of a piece that comes twice repeat."""
+    pieces = table.column("piece").combine_chunks()
+    pieces = (pieces.chunk(0) if isinstance(pieces, pa.ChunkedArray) else pieces).dictionary_encode()
+    kind = pieces.indices.to_numpy()
+    twice = np.bincount(kind, minlength=len(pieces.dictionary)) > 1
+    symbols, owner, start = _symbols(*text_buffer(pieces.dictionary))
+    repeated = twice[owner]
+    repeated[merge([Shard(symbols[k : k + SHARD]) for k in range(0, len(symbols), SHARD)])] = True
+    owner, start = owner[repeated], start[repeated]
     new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
-    keys = pa.array(table.column("text_key").to_numpy()[owner[new]])
-    begin = pa.array(first[owner[new]] + start[new], pa.int32())
-    return pa.record_batch([keys, begin, pa.array(np.diff(new, append=len(owner)), pa.int32())], ["text_key", "start", "count"])
+    count, owner, start = np.diff(new, append=len(owner)), owner[new], start[new]
+    first = np.searchsorted(owner, np.arange(len(twice) + 1))  # runs of each piece
+    runs = np.diff(first)[kind]
+    row = np.repeat(np.arange(len(kind)), runs)
+    run = np.arange(len(row)) - np.repeat(np.cumsum(runs) - runs, runs) + first[kind[row]]
+    keys = pa.array(table.column("text_key").to_numpy()[row])
+    begin = pa.array(table.column("start").to_numpy()[row] + start[run], pa.int32())
+    return pa.record_batch([keys, begin, pa.array(count[run], pa.int32())], ["text_key", "start", "count"])
 
 
 def _symbols(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
