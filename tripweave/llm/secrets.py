@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripweave.llm.tables import written
+
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}+"
 AROUND = 60
 # Most labelled findings that training reads, and the number of dictionary words.
@@ -79,7 +81,8 @@ def fit_secret_model(findings: DataFrame, seed: int = 1) -> SecretModel:
     seed give the same forest.
     """
     order = F.xxhash64("text", "value")
-    rows = findings.dropna(subset=["text", "value", "secret"]).orderBy(order, "value").limit(TRAINING_FINDINGS)
+    rows = findings.dropna(subset=["text", "value", "secret"]).select("text", "value", "secret")
+    rows = written(rows.orderBy(order, "value").limit(TRAINING_FINDINGS), "findings")
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{4,}"), F.lit(0))).alias("word")
     common = rows.select(word).groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY)
     dictionary = [r[0] for r in common.where(F.length("word") < 16).collect()]
