@@ -23,7 +23,7 @@ def test_heavy_hitters_within_error_bound(spark):
 
 def test_heavy_hitters_keep_null_as_a_value(spark):
     df = spark.createDataFrame([(None,)] * 50 + [("a",)] * 30 + [(str(i),) for i in range(40)], "region string")
-    got = {r["region"]: r["est_frequency"] for r in approx.heavy_hitters(df, "region", eps=0.05).collect()}
+    got = {r["region"]: r["est_frequency"] for r in approx.approx_top_regions(df, 2, eps=0.05).collect()}
     assert abs(got[None] - 50) <= 0.05 * 120 and abs(got["a"] - 30) <= 0.05 * 120
 
 
@@ -64,7 +64,7 @@ def test_forecast_extends_a_linear_history_exactly(spark):
             d = dt.datetime(2023, 1, 1) + dt.timedelta(days=7 * w + day)
             rows += [("R", 1.0, 1.0, 1.0, 1.0, d, "s")] * (w + 1)
     trips = spark.createDataFrame(rows, jobs.read_trips(spark, tables_dir("sf0.001")).schema)
-    got = [tuple(r) for r in forecast.weekly_trip_forecast(trips, horizon=2, history=6).orderBy("start_of_week").collect()]
+    got = [tuple(r) for r in forecast.weekly_trip_forecast(trips, horizon=2).orderBy("start_of_week").collect()]
     assert got == [("R", "2023/02/12", 7.0, 6), ("R", "2023/02/19", 8.0, 6)]
 
 
@@ -73,9 +73,16 @@ def test_forecast_matches_least_squares_on_real_history(spark):
     weekly = weekly_from_daily(
         daily_counts(trips.where(F.col("region") == "Velmora"), keep_null_day=False), week_format=None
     ).orderBy("start_of_week").collect()
-    y = np.array([r["average_trips"] for r in weekly][-8:])
+    y = np.array([r["average_trips"] for r in weekly])
     x = np.arange(len(y))
     slope, intercept = np.polyfit(x, y, 1)
     want = round(max(intercept + slope * len(y), 0.0), 2)
     got = forecast.weekly_trip_forecast(trips.where(F.col("region") == "Velmora"), horizon=1).first()
     assert abs(got["forecast_trips"] - want) <= 0.011
+
+
+def test_forecast_weeks_follow_the_last_week_of_all_regions(spark):
+    trips = jobs.read_trips(spark, tables_dir("sf0.01"))
+    last = trips.agg(F.date_format(F.max(F.date_trunc("day", "datetime")), "yyyy/MM/dd")).first()[0]
+    got = forecast.weekly_trip_forecast(trips, horizon=2).groupBy("region").agg(F.min("start_of_week").alias("w")).collect()
+    assert len({r["w"] for r in got}) == 1 and got[0]["w"] > last

@@ -93,17 +93,6 @@ def test_ingest_falls_back_to_header_binding(spark, workdir):
     assert got == {("A", "s1", 1.0), ("B", "s2", 3.0)}
 
 
-def test_per_file_joins_without_broadcast(spark, workdir, monkeypatch):
-    """Above the size limit the per-file tables are joined by shuffle; results stay the same."""
-    from tripweave.operators import landing, sizing
-
-    folder = tables_dir("odd")
-    events, landed = jobs.read_landing_events(spark, folder), jobs.read_landed(spark, folder)
-    expected = as_set(landing.late_landing_rows(events, landed))
-    monkeypatch.setattr(sizing, "DEFAULT_BROADCAST_MAX_ROWS", 0)
-    assert as_set(landing.late_landing_rows(events, landed)) == expected
-
-
 def test_route_with_ledger_loads_each_file_once_across_runs(spark, workdir):
     folder = tables_dir("odd")
     events, landed = jobs.read_landing_events(spark, folder), jobs.read_landed(spark, folder)

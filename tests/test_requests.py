@@ -1,10 +1,9 @@
 import datetime as dt
 import json
 
-
 from tests.conftest import make_trips, tables_dir
 from tripweave.operators import requests
-from tripweave.operators.filters import BoundingBox
+from tripweave.operators.filters import BoundingBox, filter_bbox
 from tripweave.operators.weekly import weekly_average
 from tripweave.plans import jobs
 from tripweave.schema import WEEKLY_REQUEST_SCHEMA
@@ -101,15 +100,10 @@ def test_responses(spark):
             assert dated == sorted(dated, reverse=True) and ("null" not in keys or keys[-1] == "null")
 
 
-def test_shuffle_join_path_equals_broadcast_path(spark, monkeypatch):
-    """Above the measured-size limit the box cells are joined by shuffle; the
-    answers must not change."""
-    trips = jobs.read_trips(spark, tables_dir("odd"))
-    req = jobs.read_requests(spark, tables_dir("odd"))
-    broadcast = {tuple(r) for r in requests.request_trip_matches(req, trips).collect()}
-    monkeypatch.setattr(requests, "BROADCAST_MAX_CELLS", 0)
-    shuffled_df = requests.request_trip_matches(req, trips)
-    shuffled = {tuple(r) for r in shuffled_df.collect()}
-    assert shuffled == broadcast
-    plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+def test_corner_far_out_of_range_answers_like_the_single_report(spark):
+    """A box to a corner far outside the globe (made up for the test) holds what it holds."""
+    trips = jobs.read_trips(spark, tables_dir("sf0.001"))
+    req = _requests(spark, [(None, None, -1e13, -1e13, 1e13, 1e13), (None, None, 0.0, 0.0, 1e13, 500.0)])
+    got = {r["request_id"]: r["matched"] for r in requests.request_trip_matches(req, trips).collect()}
+    whole = [BoundingBox(-1e13, -1e13, 1e13, 1e13), BoundingBox(0.0, 0.0, 1e13, 500.0)]
+    assert got == {k + 1: filter_bbox(trips, box).count() for k, box in enumerate(whole)}

@@ -1,14 +1,10 @@
 """Small-memory estimates: heavy-hitter regions, distinct regions per source,
 daily-count quantiles.
 
-Heavy hitters use a Misra-Gries summary with ``m = ceil(1/eps)`` counters. Each
-task summarizes its partition in fixed memory (Arrow batches in, distinct values
-counted per batch by Arrow's C++ kernel, at most m counters kept), the
-summaries are shipped through one small
-shuffle, and summing them is a valid merge: every estimate is an undercount by
-at most ``N / (m + 1) <= eps * N``. Taking the k largest estimates therefore
-returns every region whose true count exceeds the k-th largest true count by
-more than ``2 * eps * N``.
+Heavy hitters come from Spark's ``approx_top_k`` aggregate, whose sketch keeps a fixed
+number of values. That number is set from the wanted error: an estimate is off by
+at most ``eps`` times the number of rows, so the k largest estimates hold every
+region whose true count exceeds the k-th largest one by more than ``2 * eps * N``.
 """
 
 from __future__ import annotations
@@ -18,57 +14,21 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Key encoding inside the summary: "0" + value for a value, "1" for null, so a
-# null can never collide with any text.
-_VALUE_TAG, _NULL_TAG = "0", "1"
-
-
-def _misra_gries(capacity: int):
-    def summarize(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        counts: dict[str, int] = {}
-        for batch in batches:
-            distinct = pc.value_counts(batch.column(0))
-            for key, n in zip(distinct.field("values").to_pylist(), distinct.field("counts").to_pylist()):
-                counts[key] = counts.get(key, 0) + n
-            if len(counts) > capacity:
-                threshold = sorted(counts.values(), reverse=True)[capacity]
-                counts = {k: v - threshold for k, v in counts.items() if v > threshold}
-        yield pa.RecordBatch.from_pydict(
-            {"key": list(counts), "est": list(counts.values())},
-            schema=pa.schema([("key", pa.string()), ("est", pa.int64())]),
-        )
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, eps: float = 0.001) -> DataFrame:
-    """Misra-Gries estimates of value frequencies (nulls are a value).
-
-    Columns: ``column``, est_frequency. Only values that survive some task's
-    summary appear; every value whose true count exceeds eps * N does.
-    """
-    if not 0 < eps < 1:
-        raise ValueError("eps must be in (0, 1)")
-    capacity = math.ceil(1 / eps)
-    value = F.col(column)
-    keyed = df.select(
-        F.when(value.isNull(), F.lit(_NULL_TAG)).otherwise(F.concat(F.lit(_VALUE_TAG), value)).alias("key")
-    )
-    summaries = keyed.mapInArrow(_misra_gries(capacity), "key string, est long")
-    merged = summaries.groupBy("key").agg(F.sum("est").alias("est_frequency"))
-    decoded = F.when(F.col("key") == _NULL_TAG, F.lit(None).cast("string")).otherwise(F.substring("key", 2, 1 << 30))
-    return merged.select(decoded.alias(column), F.col("est_frequency").cast("bigint"))
+# Most values that the sketch may track.
+MOST_TRACKED = 1_000_000
 
 
 def approx_top_regions(trips: DataFrame, k: int = 10, eps: float = 0.001) -> DataFrame:
-    """At most k regions with the largest estimated trip counts, busiest first."""
-    return (
-        heavy_hitters(trips, "region", eps)
-        .orderBy(F.col("est_frequency").desc(), F.col("region").asc_nulls_last())
-        .limit(k)
+    """At most k regions with the largest estimated trip counts, busiest first;
+    a null region is a value. Columns: region, est_frequency."""
+    if not 0 < eps < 1 or k < 1:
+        raise ValueError("eps must be in (0, 1) and k positive")
+    tracked = max(k, math.ceil(4 / eps))
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"eps {eps} needs {tracked} tracked values; at most {MOST_TRACKED} are possible")
+    top = trips.agg(F.expr(f"approx_top_k(region, {k}, {tracked})").alias("top")).select(F.explode("top").alias("t"))
+    return top.select(F.col("t.item").alias("region"), F.col("t.count").cast("bigint").alias("est_frequency")).orderBy(
+        F.col("est_frequency").desc(), F.col("region").asc_nulls_last()
     )
 
 

@@ -1,10 +1,10 @@
 """Weekly trip forecast per region.
 
-For each region the weekly averages (trips per active day) of its last
-``history`` dated weeks are fitted with an ordinary least-squares line over the
+For each region the weekly averages (trips per active day) of all its dated
+weeks are fitted with an ordinary least-squares line over the
 week index, using Spark's ``regr_slope`` / ``regr_intercept`` aggregates; the
-line is extended ``horizon`` weeks past the region's last week and clipped at
-zero. A region with a single week forecasts that week's value. Everything runs
+line is read off at the ``horizon`` weeks after the last week of the whole table,
+the same weeks for every region, and clipped at zero. A region with a single week forecasts that week's value. Everything runs
 as aggregates over the (region, week) table, which is tiny next to the trips.
 """
 
@@ -16,25 +16,22 @@ from pyspark.sql import functions as F
 from tripweave.operators.weekly import daily_counts, weekly_from_daily
 
 
-def weekly_trip_forecast(trips: DataFrame, horizon: int = 4, history: int = 8) -> DataFrame:
+def weekly_trip_forecast(trips: DataFrame, horizon: int = 4) -> DataFrame:
     """Columns: region, start_of_week (yyyy/MM/dd), forecast_trips, fitted_weeks."""
-    if horizon < 1 or history < 1:
-        raise ValueError("horizon and history must be positive")
+    if horizon < 1:
+        raise ValueError("horizon must be positive")
     daily = daily_counts(trips.where(F.col("region").isNotNull()), ["region"], keep_null_day=False)
     weekly = weekly_from_daily(daily, ["region"], week_format=None)
     week_index = (F.datediff(F.col("start_of_week"), F.lit("1970-01-04").cast("date")) / 7).cast("int")
-    recent = (
-        weekly.withColumn("x", week_index)
-        .withColumn("_rn", F.row_number().over(Window.partitionBy("region").orderBy(F.col("x").desc())))
-        .where(F.col("_rn") <= history)
-    )
-    fit = recent.groupBy("region").agg(
+    fit = weekly.withColumn("x", week_index).groupBy("region").agg(
         F.regr_slope("average_trips", "x").alias("slope"),
         F.regr_intercept("average_trips", "x").alias("intercept"),
         F.avg("average_trips").alias("mean"),
         F.max("x").alias("last_x"),
         F.count(F.lit(1)).alias("fitted_weeks"),
     )
+    # One row per region is left, so the last week of all is a window over few rows.
+    fit = fit.withColumn("last_x", F.max("last_x").over(Window.partitionBy()))
     ahead = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     x_next = F.col("last_x") + F.col("step")
     line = F.coalesce(F.col("intercept") + F.col("slope") * x_next, F.col("mean"))

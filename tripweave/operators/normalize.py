@@ -101,14 +101,6 @@ def _stored(on_error: str) -> list[Column]:
         "destination_long": _number("_dlon"),
         "datetime": F.col("_ts"),
     }
-    if on_error == "fail":
-        for target, field in (
-            ("origin_lat", "origin_coord"),
-            ("destination_lat", "destination_coord"),
-            ("datetime", "datetime"),
-        ):
-            message = F.concat(F.lit(f"malformed {field}: '"), F.col(field), F.lit("'"))
-            cols[target] = F.when(_bad(field), F.raise_error(message)).otherwise(cols[target])
     return [
         _empty_to_null(F.col("region")).alias("region"),
         *[cols[c].alias(c) for c in STORED_COLUMNS[1:6]],
@@ -116,6 +108,18 @@ def _stored(on_error: str) -> list[Column]:
     ]
 
 
+def _well_formed() -> Column:
+    """True for every row that parses; evaluating it on another row fails the job.
+
+    As a filter it runs whatever columns are read afterwards, even for a count.
+    """
+    check: Column = F.lit(True)
+    for field in reversed(CHECKED_COLUMNS):
+        message = F.concat(F.lit(f"malformed {field}: '"), F.col(field), F.lit("'"))
+        check = F.when(_bad(field), F.raise_error(message).cast("boolean")).otherwise(check)
+    return check
+
+
 def normalize_trips(
     raw: DataFrame,
     formats: Sequence[str] = DEFAULT_TIME_FORMATS,
@@ -125,7 +129,11 @@ def normalize_trips(
     """Raw rows (region, origin_coord, destination_coord, datetime, datasource)
     to stored rows, in stored column order; ``keep`` passes extra columns through
     after them. Columns are bound by name, so input order does not matter."""
-    return parse_fields(raw, formats).select(*_stored(on_error), *[F.col(c) for c in keep])
+    stored = _stored(on_error)
+    parsed = parse_fields(raw, formats)
+    if on_error == "fail":
+        parsed = parsed.where(_well_formed())
+    return parsed.select(*stored, *[F.col(c) for c in keep])
 
 
 def normalize_with_flags(raw: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> DataFrame:

@@ -15,9 +15,7 @@ per *distinct filter*:
   matches. No cross join is formed: a trip only meets boxes whose cells contain
   its origin.
 
-The box-cell table is broadcast when its measured row count is below
-``BROADCAST_MAX_CELLS``; above that it is a shuffle join, where adaptive
-execution splits hot cells (skew join).
+Adaptive execution picks the join from measured sizes and splits hot cells.
 """
 
 from __future__ import annotations
@@ -36,13 +34,19 @@ GRID_BASE_DEGREES = 0.05
 GRID_FACTOR = 8
 GRID_LEVELS = 5
 MAX_CELLS_PER_BOX = 64
-BROADCAST_MAX_CELLS = 2_000_000
+# Cells cover these degrees; what lies outside belongs to the cells at the edge. Only the
+# choice of cells is bounded: matches are tested on the original values.
+CELL_RANGE = 360.0
 
 
 def cell_sizes() -> list[float]:
     return [GRID_BASE_DEGREES * GRID_FACTOR**level for level in range(GRID_LEVELS)]
 
 
+def _bounded(value: str) -> Column:
+    return F.greatest(F.lit(-CELL_RANGE), F.least(F.lit(CELL_RANGE), F.col(value)))
+
+
 def _kind() -> tuple[Column, Column]:
     corners = ["lat1", "long1", "lat2", "long2"]
     box_count = sum(F.col(c).isNotNull().cast("int") for c in corners)
@@ -103,8 +107,8 @@ def _box_cells(box_filters: DataFrame) -> DataFrame:
     size_of = F.element_at(F.array(*[F.lit(s) for s in sizes]), F.col("level") + 1)
 
     def n_cells(s: float) -> Column:
-        rows = F.floor(F.col("lat_hi") / s) - F.floor(F.col("lat_lo") / s) + 1
-        cols = F.floor(F.col("long_hi") / s) - F.floor(F.col("long_lo") / s) + 1
+        rows = F.floor(_bounded("lat_hi") / s) - F.floor(_bounded("lat_lo") / s) + 1
+        cols = F.floor(_bounded("long_hi") / s) - F.floor(_bounded("long_lo") / s) + 1
         return rows * cols
 
     level = F.coalesce(
@@ -115,11 +119,11 @@ def _box_cells(box_filters: DataFrame) -> DataFrame:
     return (
         with_level.withColumn(
             "ci",
-            F.explode(F.sequence(F.floor(F.col("lat_lo") / size_of), F.floor(F.col("lat_hi") / size_of))),
+            F.explode(F.sequence(F.floor(_bounded("lat_lo") / size_of), F.floor(_bounded("lat_hi") / size_of))),
         )
         .withColumn(
             "cj",
-            F.explode(F.sequence(F.floor(F.col("long_lo") / size_of), F.floor(F.col("long_hi") / size_of))),
+            F.explode(F.sequence(F.floor(_bounded("long_lo") / size_of), F.floor(_bounded("long_hi") / size_of))),
         )
     )
 
@@ -132,8 +136,8 @@ def _trip_cells(trips: DataFrame, levels: list[int]) -> DataFrame:
             *[
                 F.struct(
                     F.lit(level).alias("level"),
-                    F.floor(F.col("origin_lat") / sizes[level]).alias("ci"),
-                    F.floor(F.col("origin_long") / sizes[level]).alias("cj"),
+                    F.floor(_bounded("origin_lat") / sizes[level]).alias("ci"),
+                    F.floor(_bounded("origin_long") / sizes[level]).alias("cj"),
                 )
                 for level in levels
             ]
@@ -182,14 +186,11 @@ def filter_daily_counts(trips: DataFrame, filters: DataFrame) -> DataFrame:
 
     box_filters = filters.where(F.col("f_kind").isin("box", "region_box"))
     cells = _box_cells(box_filters)
-    # One small job over the requests sizes the box side: which grid levels are
-    # in use (the trips are keyed only at those) and how many cells there are.
-    per_level = {r["level"]: r["n"] for r in cells.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not per_level:
+    # One small job over the requests: the trips are keyed only at the grid levels in use.
+    levels = sorted(r["level"] for r in cells.select("level").distinct().collect())
+    if not levels:
         return by_region
-    levels = sorted(per_level)
-    right = F.broadcast(cells) if sum(per_level.values()) <= BROADCAST_MAX_CELLS else cells
-    candidates = _trip_cells(trips, levels).join(right, ["level", "ci", "cj"])
+    candidates = _trip_cells(trips, levels).join(cells, ["level", "ci", "cj"])
     inside = (
         F.col("origin_lat").between(F.col("lat_lo"), F.col("lat_hi"))
         & F.col("destination_lat").between(F.col("lat_lo"), F.col("lat_hi"))

@@ -116,27 +116,18 @@ def calendar_fields(trips: DataFrame) -> DataFrame:
     )
 
 
-def with_canonical_region(trips: DataFrame, broadcast_max_values: int = 1_000_000) -> DataFrame:
-    """Trips with ``canonical_region``: the region's NFC, trimmed, lower-cased form.
+def weekly_avg_canonical_region(trips: DataFrame) -> DataFrame:
+    """Weekly averages per canonical region: spelling variants of a city count
+    as one region. Trips without a region are left out.
 
-    The canonical form is computed once per distinct region value (a small
-    aggregate, with an ICU call per value) and joined back. That lookup is broadcast when its measured size
-    is below ``broadcast_max_values`` values, else joined by shuffle.
+    Trips are first counted per written region and day; only those few rows get
+    their region's canonical form and are added up again.
     """
     from tripweave.functions.text import canonical_region
 
-    values = trips.select(F.col("region").alias("_value")).where(F.col("_value").isNotNull()).distinct()
-    lookup = values.select("_value", canonical_region(F.col("_value")).alias("canonical_region"))
-    size = values.count()
-    right = F.broadcast(lookup) if size <= broadcast_max_values else lookup
-    return trips.join(right, trips["region"] == F.col("_value"), "left").drop("_value")
-
-
-def weekly_avg_canonical_region(trips: DataFrame) -> DataFrame:
-    """Weekly averages per canonical region: spelling variants of a city count
-    as one region. Trips without a region are left out."""
-    keyed = with_canonical_region(trips.where(F.col("region").isNotNull()))
-    return weekly_average(keyed, keys=["canonical_region"], ordered=False)
+    daily = daily_counts(trips.where(F.col("region").isNotNull()), ["region"])
+    merged = daily.groupBy(canonical_region(F.col("region")).alias("canonical_region"), "date", "start_of_week")
+    return weekly_from_daily(merged.agg(F.sum("trips").alias("trips")), ["canonical_region"])
 
 
 def datasource_weekly_share(trips: DataFrame) -> DataFrame:

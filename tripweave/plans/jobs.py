@@ -9,9 +9,12 @@ session's shared working folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.functions.times import DEFAULT_TIME_FORMATS
 from tripweave.operators import approx, forecast, landing, normalize, quality, rankings, requests, weekly
 from tripweave.operators.filters import BoundingBox, filter_bbox, filter_datasource, filter_region, filter_trips
 from tripweave.plans import ingest, reports
@@ -66,9 +69,11 @@ def split_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.split_coordinates(read_landed(spark, tables_dir))
 
 
-def parse_trip_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_trip_datetime(
+    spark: SparkSession, tables_dir: str, formats: Sequence[str] = DEFAULT_TIME_FORMATS
+) -> DataFrame:
     """Each distinct time text with its parsed zone-less time and whether it parsed."""
-    return normalize.parse_times(read_landed(spark, tables_dir), "datetime")
+    return normalize.parse_times(read_landed(spark, tables_dir), "datetime", formats)
 
 
 def normalize_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,9 +136,13 @@ def filter_region_bbox(
     return filter_trips(read_trips(spark, tables_dir), region=region, box=box)
 
 
-def daily_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dated trips per calendar day with the Sunday week start."""
-    return weekly.daily_counts(read_trips(spark, tables_dir), keep_null_day=False)
+def daily_trip_counts(
+    spark: SparkSession, tables_dir: str, region: str | None = None, box: BoundingBox | None = None
+) -> DataFrame:
+    """Dated trips per calendar day with the Sunday week start, of all trips or of
+    those of a region, inside a box, or both."""
+    trips = filter_trips(read_trips(spark, tables_dir), region=region, box=box)
+    return weekly.daily_counts(trips, keep_null_day=False)
 
 
 def daily_trip_counts_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:

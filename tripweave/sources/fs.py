@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder (empty when it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -1,8 +1,9 @@
 """The stored trips table (Parquet) and table writers.
 
 Layout: a folder of Parquet files, append-only. Every load writes into its own
-new sub-folder ``load=<id>`` in a single Spark write job, so a load becomes
-visible all at once at job commit and a failed load leaves nothing behind.
+new sub-folder ``load=<id>``; its last step creates the marker file ``_LOADED`` there.
+Readers skip load folders without the marker, so a load becomes visible all at
+once, and one that failed at any step is never seen.
 Readers use the declared schema and select the stored columns by name, so any
 partition columns on disk (such as ``load``) are ignored.
 
@@ -23,6 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.schema import STORED_COLUMNS, STORED_SCHEMA
+from tripweave.sources import fs
+
+LOADED = "_LOADED"
+_LOAD = "load="
 
 
 def new_load_id() -> str:
@@ -31,11 +36,22 @@ def new_load_id() -> str:
 
 
 def read_trips_table(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a stored trips table, stored columns and types, stored order."""
+    """All rows of a stored trips table, stored columns and types, stored order.
+
+    Folders without loads (a table written by other means) are read as they are.
+    """
+    paths = [path]
+    children = [] if fs.is_file(spark, path) else fs.list_children(spark, path)
+    if any(name.startswith(_LOAD) for name in children):
+        root = path.rstrip("/")
+        shown = [name for name in children if name[0] not in "._"]
+        paths = [f"{root}/{n}" for n in shown if not n.startswith(_LOAD) or fs.exists(spark, f"{root}/{n}/{LOADED}")]
+        if not paths:
+            return spark.createDataFrame([], STORED_SCHEMA)
     return (
         spark.read.schema(STORED_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .parquet(path)
+        .parquet(*paths)
         .select(*STORED_COLUMNS)
     )
 
@@ -46,16 +62,23 @@ def append_trips(trips: DataFrame, path: str, load_id: str | None = None) -> str
     Duplicates are kept: appending the same rows twice stores them twice.
     Returns the folder written.
     """
-    target = f"{path.rstrip('/')}/load={load_id or new_load_id()}"
-    (
-        trips.select(*STORED_COLUMNS)
-        .sortWithinPartitions("region", "datetime")
-        .write.mode("errorifexists")
-        .parquet(target)
-    )
+    target = write_load(trips.select(*STORED_COLUMNS), path, load_id)
+    finish_load(trips.sparkSession, target)
     return target
 
 
+def write_load(trips: DataFrame, path: str, load_id: str | None = None) -> str:
+    """Write a load folder that readers do not see before ``finish_load``."""
+    target = f"{path.rstrip('/')}/{_LOAD}{load_id or new_load_id()}"
+    trips.sortWithinPartitions("region", "datetime").write.mode("errorifexists").parquet(target)
+    return target
+
+
+def finish_load(spark: SparkSession, target: str) -> None:
+    """Make a written load part of its table."""
+    fs.create_marker(spark, f"{target}/{LOADED}")
+
+
 def write_bounded_files(df: DataFrame, path: str, max_rows: int, rebalance_by: str | None = None) -> None:
     """Write files holding at most ``max_rows`` rows each.
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.sources import fs
@@ -57,28 +57,44 @@ def read_changelog(spark: SparkSession, root: str, keys: Sequence[str]) -> DataF
         covered, path = snapshot
         base = spark.read.parquet(path).withColumn("epoch", F.lit(covered))
         changes = base.unionByName(changes.where(F.col("epoch") > covered))
-    latest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return changes.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn", "epoch")
+    return _newest(changes, keys)
+
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the highest epoch for each key, without its epoch."""
+    columns = [c for c in changes.columns if c != "epoch"]
+    row = F.struct(*[F.col(c) for c in columns])
+    newest = changes.groupBy(*keys).agg(F.max_by(row, "epoch").alias("_row"))
+    return newest.select(*[F.col("_row").getField(c).alias(c) for c in columns])
 
 
 def compact_changelog(spark: SparkSession, root: str, keys: Sequence[str]) -> int:
-    """Write the current result as a snapshot covering every epoch written so
-    far; returns that epoch. Safe to run while the stream keeps writing: later
-    epochs stay in the changelog and win over the snapshot."""
+    """Write the current result as a snapshot covering the epochs finished so far;
+    returns the last one. Safe to run while the stream keeps writing: an epoch
+    counts once its ``_SUCCESS`` marker exists, and no epoch after an unfinished
+    one is covered, so those stay in the changelog and win over the snapshot."""
     root = root.rstrip("/")
     epochs = [int(n[len("epoch="):]) for n in fs.list_children(spark, root) if n.startswith("epoch=")]
     if not epochs:
         raise FileNotFoundError(f"no changelog epochs under {root}")
-    covered = max(epochs)
-    changes = spark.read.option("basePath", root).parquet(f"{root}/epoch=*").where(F.col("epoch") <= covered)
+    finished = []
+    for epoch in sorted(epochs):
+        if not fs.exists(spark, f"{root}/epoch={epoch}/_SUCCESS"):
+            break
+        finished.append(epoch)
     snapshot = _latest_snapshot(spark, root)
+    if not finished:
+        if snapshot is None:
+            raise FileNotFoundError(f"no finished changelog epochs under {root}")
+        return snapshot[0]
+    covered = finished[-1]
+    changes = spark.read.option("basePath", root).parquet(f"{root}/epoch=*").where(F.col("epoch") <= covered)
     if snapshot is not None:
         done, path = snapshot
         if done >= covered:
             return done
         base = spark.read.parquet(path).withColumn("epoch", F.lit(done))
         changes = base.unionByName(changes.where(F.col("epoch") > done))
-    latest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    current = changes.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn", "epoch")
+    current = _newest(changes, keys)
     current.write.mode("overwrite").parquet(f"{root}/{_SNAPSHOTS}/{_VERSION}{covered}")
     return covered
