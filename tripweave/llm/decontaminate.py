@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.llm.tables import written
+from tripweave.llm.tables import packed, written
 from tripweave.llm.words import find_words, ngrams, small_batches
 
 SEED_WORDS = 3
@@ -69,8 +69,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     found = find_passages(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return docs.join(written(found, "found"), same, "left_anti")
+    keyed = packed(docs, doc_id=F.col("doc_id"), text_key=F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    return keyed.join(written(found, "found"), same, "left_anti").select("row.*")
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.llm.tables import written
+from tripweave.llm.tables import packed, written
 from tripweave.llm.words import word_count
 
 WEIGHTS = (5, 2, 1)
@@ -120,7 +120,7 @@ def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")).cast("int"))
     mix = mix_sources(docs, seed=seed).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), times.alias("_times"))
     mix = mix.groupBy("_id", "_source", "_size").agg(F.min("_times").alias("_times"))
-    sized = docs.withColumn("_words", word_count(F.col("text")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_words") == F.col("_size"))
+    sized = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), words=word_count(F.col("text")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("words") == F.col("_size"))
     taken = sized.join(mix.where("_times > 0"), same)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("row.*")

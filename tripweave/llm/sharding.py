@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripweave.llm.tables import packed
+
 SHARDS = 8
 PART_ROWS = 20_000
 
@@ -25,15 +27,14 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 1) ->
     columns named ``shard`` or ``slot`` are replaced.
     """
     rows = rows.drop("shard", "slot")
-    columns = rows.columns
     total = rows.count()
     parts = max(4, -(-total // PART_ROWS))
-    keyed = rows.withColumn("_key", F.xxhash64(F.lit(seed), *columns)).withColumn("_part", F.pmod("_key", F.lit(parts)))
+    keyed = packed(rows, _key=F.xxhash64(F.lit(seed), *rows.columns)).withColumn("_part", F.pmod("_key", F.lit(parts)))
     sizes = dict(keyed.groupBy("_part").count().collect())
     deal = rows.sparkSession.createDataFrame(communication_matrix(sizes, shards, seed), "_from long, _cuts array<long>")
     place = F.row_number().over(Window.partitionBy("_part").orderBy(F.xxhash64("_key", F.lit("deal")), "_key")) - 1
     dealt = keyed.withColumn("_place", place).join(deal, F.col("_part") == F.col("_from"))
-    dealt = dealt.withColumn("shard", F.size(F.filter("_cuts", lambda cut: cut <= F.col("_place")))).select(*columns, "_key", "shard", "_part", "_place")
+    dealt = dealt.withColumn("shard", F.size(F.filter("_cuts", lambda cut: cut <= F.col("_place")))).select("row", "_key", "shard", "_part", "_place")
     # The second permutation: the shard in order of a new hash, cut into ranges that are numbered apart.
     dealt = dealt.withColumn("_order", F.xxhash64("_key", "_place", F.lit("slot")))
     dealt = dealt.withColumn("_range", F.pmod("_order", F.lit(parts)))
@@ -43,7 +44,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 1) ->
     ranges = ranges.select(F.col("shard").alias("_shard"), F.col("_range").alias("_of"), before.alias("_before"))
     numbered = dealt.withColumn("_inside", F.row_number().over(inside) - 1)
     numbered = numbered.join(ranges, (F.col("shard") == F.col("_shard")) & (F.col("_range") == F.col("_of")))
-    return numbered.select(*columns, F.col("shard").cast("int").alias("shard"), (F.col("_before") + F.col("_inside")).cast("long").alias("slot"))
+    return numbered.select("row.*", F.col("shard").cast("int").alias("shard"), (F.col("_before") + F.col("_inside")).cast("long").alias("slot"))
 
 
 def communication_matrix(sizes: dict[int, int], shards: int, seed: int) -> list[tuple[int, list[int]]]:

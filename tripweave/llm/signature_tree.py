@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.llm.components import connected_components
-from tripweave.llm.tables import written
+from tripweave.llm.tables import packed, written
 from tripweave.llm.url_filter import possible_hits
 from tripweave.llm.words import WORD_PATTERN, distinct_by_text, find_words, ngrams, small_batches
 
@@ -72,9 +72,9 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     firsts = ids.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root")
     firsts = firsts.agg(F.min_by("doc_id", "text_key").alias("_id"), F.min("text_key").alias("_key"))
     has_words = F.coalesce(F.col(text_col), F.lit("")).rlike(WORD_PATTERN)
-    keyed = docs.where(has_words).withColumn("_text_key", _text_key(text_col))
-    same = (F.col("_text_key") == F.col("_key")) & F.col(id_col).eqNullSafe(F.col("_id"))
-    kept = keyed.join(firsts, same).dropDuplicates(["_key", "_id"]).select(docs.columns)
+    keyed = packed(docs.where(has_words), key=_text_key(text_col), doc_id=F.col(id_col))
+    same = (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    kept = keyed.join(firsts, same).dropDuplicates(["_key", "_id"]).select("row.*")
     return kept.unionByName(docs.where(~has_words))
 
 

@@ -229,7 +229,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         known.where(F.col("toxic") == kind).orderBy(order).limit(most)
         for kind, most in ((1, TRAINING_DOCUMENTS // 3), (0, TRAINING_DOCUMENTS * 2 // 3))
     ]
-    rows = docs.join(parts[0].unionByName(parts[1]), docs["doc_id"] == F.col("_id")).where("text is not null")
+    texts = docs.select("doc_id", "text").where("text is not null")
+    rows = texts.join(parts[0].unionByName(parts[1]), F.col("doc_id") == F.col("_id"))
     rows = rows.select("text", "toxic", order.alias("place"), F.octet_length("text").alias("bytes"))
     rows = rows.orderBy("place", "text").limit(TRAINING_DOCUMENTS).toArrow()
     within = np.cumsum(rows.column("bytes").to_numpy()) <= TRAINING_BYTES

@@ -130,12 +130,12 @@ def find_words(
 
 
 def _long_word(codes: np.ndarray, data: np.ndarray) -> np.uint64:
-    total, power = np.uint64(0), 1
+    total, power = np.zeros(1, np.uint64), 1
     for at in range(0, len(data), _SLICE):
         part = data[at : at + _SLICE]
-        total += (codes[part] * POWERS[: len(part)]).sum(dtype=np.uint64) * np.uint64(power)
+        total += (codes[part] * POWERS[: len(part)]).sum(dtype=np.uint64, keepdims=True) * np.uint64(power)
         power = power * pow(BASE, len(part), 1 << 64) % (1 << 64)
-    return total
+    return total[0]
 
 
 def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
