@@ -25,8 +25,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tripweave.llm.words import Words, find_words, small_batches
 
 # Most labelled documents, and most bytes of their texts, that training reads.
-TRAINING_DOCUMENTS = 6_000
-TRAINING_BYTES = 40_000_000
+TRAINING_DOCUMENTS = 5_000
+TRAINING_BYTES = 16_000_000
 CUT = 0.3
 # Toxic texts are rarer in a corpus than in the sample: a false alarm counts as so many misses.
 FALSE_ALARM = 4
@@ -121,7 +121,7 @@ class ToxicityModel:
 
 def train(texts: pa.Array, labels: np.ndarray, epochs: int | None = None, seed: int = 7) -> ToxicityModel:
     """Fit the network; every fifth text only sets the cuts by language."""
-    epochs = epochs or int(np.clip(80_000 / max(len(labels), 1), 12, 40))
+    epochs = epochs or int(np.clip(50_000 / max(len(labels), 1), 10, 40))
     rng = np.random.default_rng(seed)
     wide = sum(WIDTHS) * FILTERS
     model = ToxicityModel(
@@ -131,9 +131,14 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int | None = None, seed:
         rng.normal(0, 0.1, len(WIDTHS) * FILTERS).astype(np.float32),
         -1.0,
     )
-    buckets, first, language = _features(texts)
+    parts = [_features(texts[k : k + 100]) for k in range(0, len(texts), 100)] or [_features(texts)]
+    buckets, language = (np.concatenate([p[k] for p in parts]) for k in (0, 2))
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
     held = np.arange(len(labels)) % 5 == 4
     own = np.flatnonzero(~held)
+    # Start from how much more often each bucket occurs in toxic texts, or rare languages are learned late.
+    model.embedding[:, 0] = 0.5 * _leaning(buckets, first, own, labels)
+    model.filters[0] = np.abs(model.filters[0]) + 0.3
     squares = {"embedding": np.full((BUCKETS, 1), 1e-3, np.float32), "rest": [np.full(w.shape, 1e-3, np.float32) for w in (model.filters, model.bias, model.output)]}
     for epoch in range(epochs if len(own) else 0):
         rate = 0.1 * (1 - epoch / epochs)
@@ -150,8 +155,17 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int | None = None, seed:
     return model
 
 
+def _leaning(buckets: np.ndarray, first: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Smoothed log ratio of toxic to clean texts that hold each bucket, 0 where unseen."""
+    texts = np.full((2, BUCKETS), 2.0)
+    for row in rows:
+        texts[labels[row], np.unique(buckets[first[row] : first[row + 1]])] += 1
+    clean = (texts[0] - 2) * max(labels[rows].sum(), 1) / max((1 - labels[rows]).sum(), 1) + 2
+    return np.log(texts[1] / clean)
+
+
 def _best_cut(margin: np.ndarray, labels: np.ndarray, usual: float) -> float:
-    """Of the cuts with the least weighted errors one near the toxic end; ``usual`` without both kinds."""
+    """Of the cuts with the least weighted errors the middle one; ``usual`` without both kinds."""
     if len(margin) == 0 or labels.min() == labels.max():
         return usual
     order = np.argsort(margin)
@@ -159,7 +173,7 @@ def _best_cut(margin: np.ndarray, labels: np.ndarray, usual: float) -> float:
     errors = np.concatenate([[0], np.cumsum(kinds)]) + np.concatenate([FALSE_ALARM * np.cumsum((1 - kinds)[::-1])[::-1], [0]])
     best = np.flatnonzero(errors == errors.min())
     ends = np.concatenate([[values[0] - 1], values, [values[-1] + 1]])
-    return float(0.25 * ends[best[0]] + 0.75 * ends[best[-1] + 1])
+    return float(0.5 * ends[best[0]] + 0.5 * ends[best[-1] + 1])
 
 
 def _step(model: ToxicityModel, squares: dict, buckets, first, rows, labels, rate: float) -> None:
