@@ -37,7 +37,7 @@ SHINGLE = 5
 PERCENT = 80
 # Bits that mark common shingles by hash, and most shingles marked. They only order the
 # shingles: they decide how much is compared, never what is found.
-MARKS = 1 << 25
+MARKS = 1 << 24
 COMMON_SHINGLES = 1 << 20
 CLUSTER_BLOCK = 10_000
 TASK_TEXTS = 250

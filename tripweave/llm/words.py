@@ -168,7 +168,7 @@ def distinct_by_text(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray,
     return hashes[keep], owner[keep]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text_col: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], text_col: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text, or of one longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
