@@ -66,9 +66,9 @@ READ_ONLY_JOBS = [
 ]
 
 
-def test_python_runs_only_in_the_heavy_hitter_summary(spark):
+def test_no_trip_job_runs_python(spark):
     folder = tables_dir("sf0.001")
     for job in READ_ONLY_JOBS:
         p = plan(job(spark, folder))
         assert not any(node in p for node in PYTHON_NODES), job.__name__
-    assert "MapInArrow" in plan(jobs.approx_top_regions(spark, folder))
+    assert not any(node in plan(jobs.approx_top_regions(spark, folder)) for node in PYTHON_NODES)
