@@ -70,11 +70,12 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sets, classes = _classes(docs, id_col, text_col)
     ids = sets.where("n_shingles > 0").select("text_key", "doc_id").distinct().join(classes, "text_key")
     firsts = ids.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root")
-    firsts = firsts.agg(F.min_by("doc_id", "text_key").alias("_id"), F.min("text_key").alias("_key"))
+    firsts = firsts.agg(F.min_by("doc_id", "text_key").alias("doc_id"), F.min("text_key").alias("text_key"))
+    firsts = firsts.select(F.xxhash64("text_key", "doc_id").alias("pick"))
     has_words = F.coalesce(F.col(text_col), F.lit("")).rlike(WORD_PATTERN)
-    keyed = packed(docs.where(has_words), key=_text_key(text_col), doc_id=F.col(id_col))
-    same = (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    kept = keyed.join(firsts, same).dropDuplicates(["_key", "_id"]).select("row.*")
+    keyed = packed(docs.where(has_words), pick=F.xxhash64(_text_key(text_col), F.col(id_col).cast("long")))
+    # The join and the removal of repeated rows have the same key, so whole texts move once.
+    kept = keyed.join(firsts, "pick").dropDuplicates(["pick"]).select("row.*")
     return kept.unionByName(docs.where(~has_words))
 
 
