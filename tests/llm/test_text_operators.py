@@ -5,12 +5,13 @@ import collections
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tripweave.llm import decontaminate, importance, mixing, repeated_text, secrets, sharding, signature_tree, toxicity, url_filter, words
+from tripweave.llm import decontaminate, importance, mixing, queries, repeated_text, secrets, sharding, signature_tree, toxicity, url_filter, words
 from tripweave.llm.pivot_index import similar_vectors
 
 SCHEMA = "doc_id long, text string, source string, _id string"
@@ -151,6 +152,15 @@ def test_shards_hold_every_row_once(spark, docs):
     assert sharding.shuffle_into_shards(empty(spark)).count() == 0
 
 
+def test_shard_digests_describe_the_shuffled_documents(spark, docs, texts, workdir, monkeypatch):
+    docs.write.parquet(f"{workdir}/documents.parquet")
+    shuffled = []
+    monkeypatch.setattr(queries, "shuffle_into_shards", lambda rows: shuffled.append(sharding.shuffle_into_shards(rows)) or shuffled[0])
+    got = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in queries.document_shards(spark, workdir).collect()}
+    assert got == {k: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for k, t in enumerate(texts)}
+    assert set(docs.columns) < set(shuffled[0].columns)
+
+
 def test_benchmark_copies_are_found_and_others_left(spark, docs):
     item = "the quick heron painted nine small boats before the storm reached our quiet harbour town at dusk again"
     edited = item.replace("nine", "ten").replace("quiet ", "").upper()

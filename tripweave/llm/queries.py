@@ -52,14 +52,17 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A uniform shuffle of all documents into eight shards of equal row counts."""
+    shards = shuffle_into_shards(_table(spark, folder, "documents"))
     text = F.coalesce("text", F.lit(""))
-    rows = _table(spark, folder, "documents").select(
+    return shards.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
+        "shard",
+        "slot",
+        F.lit("rows").alias("law"),
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    shards = shuffle_into_shards(rows)
-    return shards.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
