@@ -175,6 +175,16 @@ def test_benchmark_copies_are_found_and_others_left(spark, docs):
     assert decontaminate.find_passages(empty(spark), bench).count() == 0
 
 
+def test_benchmark_copies_without_their_rare_words_are_found(spark):
+    item = "we went to zanzibar and saw the quagga by the old obelisk near the sea"
+    copy = item.replace("zanzibar", "town").replace("quagga", "horse").replace("obelisk", "house")
+    usual = " ".join(w for w in copy.split() for _ in range(9))
+    rows = [(1, f"last year {copy} again"), *((k, usual) for k in range(2, 30))]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontaminate.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 1)] and 0.6 < found[0]["score"] < 0.8
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 16))

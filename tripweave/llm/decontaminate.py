@@ -1,11 +1,11 @@
-"""Benchmark passages in documents, found by rare word n-grams and local alignment.
+"""Benchmark passages in documents, found by shared word n-grams and local alignment.
 
-The rarest half of the 3-word sequences of each benchmark item, judged by how often
-their words occur in all documents, are its seeds. A bitmap of fixed size lets the
+All 3-word sequences of a benchmark item are its seeds, so a copy is found by any three
+words in a row that it kept, common ones included. A bitmap of fixed size lets the
 scan of the documents keep only texts that may hold a seed; a join on the seeds
-tells the items. Each place found is then aligned with its item by the
-Smith-Waterman method over words, so copies with changed, missing or added words
-count as well.
+tells the items. Places with too few of the item's words for the least score are left
+out; the others are aligned with the item by the Smith-Waterman method over words, so
+copies with changed, missing or added words count as well.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ SEED_WORDS = 3
 # Part of the best possible score that an alignment needs.
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
-VOCABULARY = 1 << 20
 BITMAP = 1 << 22
 NOT_WORDS = bytes(b for b in range(128) if not chr(b).isalnum())
 
@@ -41,8 +40,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     items = written(items.mapInArrow(_item_words, "item_id long, item array<long>"), "items")
-    counts = _word_counts(texts, items)
-    seeds = written(items.mapInArrow(_seeds(counts), "item_id long, seed long, place int, size int"), "seeds")
+    seeds = written(items.mapInArrow(_seeds, "item_id long, seed long, place int, size int"), "seeds")
     marks = np.zeros(BITMAP, bool)  # at most BITMAP numbers come to the driver
     marks[[r[0] for r in seeds.select(F.col("seed").bitwiseAND(BITMAP - 1)).distinct().collect()]] = True
     hits = texts.mapInArrow(_hits(np.packbits(marks)), "doc_id long, text_key long, words array<long>, seeds array<struct<seed: long, at: int>>")
@@ -55,13 +53,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     slack = F.lit(5) + F.floor(F.size("item") / 5)
     first = F.greatest(F.lit(0), F.col("low") - slack)
-    passages = hits.drop("seeds").dropDuplicates(["doc_id", "text_key"]).join(places, same).join(items, "item_id").select(
+    passages = hits.drop("seeds").join(places, same).join(items, "item_id").select(
         "doc_id",
         "text_key",
         "item_id",
         "item",
         F.slice("words", (first + 1).cast("int"), (F.col("high") + F.size("item") + slack - first).cast("int")).alias("passage"),
     )
+    # Each word of the item adds MATCH once at most, and only if the passage has it.
+    present = F.size(F.array_intersect("item", "passage")) + F.size("item") - F.size(F.array_distinct("item"))
+    passages = passages.where(present >= LEAST_SCORE * F.size("item"))
     scored = passages.mapInArrow(_align, "doc_id long, text_key long, item_id long, score double")
     return scored.where(F.col("score") >= LEAST_SCORE).groupBy("doc_id", "text_key", "item_id").agg(F.max("score").alias("score"))
 
@@ -81,46 +82,17 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("item_id"), lists], ["item_id", "item"])
 
 
-def _word_counts(texts: DataFrame, items: DataFrame) -> np.ndarray:
-    """How often the benchmark's words occur in all documents, in hashed counters."""
-    used = np.zeros(VOCABULARY, bool)
-    bucket = F.explode(F.transform("item", lambda w: w.bitwiseAND(VOCABULARY - 1)))
-    used[[r[0] for r in items.select(bucket).distinct().collect()]] = True
-    packed = np.packbits(used)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(packed).astype(bool)
-        total = np.zeros(VOCABULARY, np.int64)
-        for batch in small_batches(batches):
-            words = (find_words(batch.column("text"), NOT_WORDS).hashes & np.uint64(VOCABULARY - 1)).astype(np.int64)
-            total += np.bincount(words[np.take(known, words)], minlength=VOCABULARY)
-        some = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(some), pa.array(total[some])], ["word", "n"])
-
-    counts = np.zeros(VOCABULARY)
-    for word, n in texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
-        counts[word] = n
-    return np.log1p(counts).astype(np.float32)
-
-
-def _seeds(counts: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for item, values in zip(batch.column("item_id").to_pylist(), batch.column("item").to_pylist(), strict=True):
-                words = np.array(values, np.int64)
-                if len(words) < SEED_WORDS:
-                    continue
-                grams = _grams(words.view(np.uint64))
-                usual = sum(counts[words[k : k + len(grams)] & (VOCABULARY - 1)] for k in range(SEED_WORDS))
-                for place in np.argsort(usual, kind="stable")[: (len(grams) + 1) // 2]:
-                    rows.append((item, int(grams[place].view(np.int64)), int(place), len(words)))
-            names = ["item_id", "seed", "place", "size"]
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-            yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
-
-    return run
+def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for item, values in zip(batch.column("item_id").to_pylist(), batch.column("item").to_pylist(), strict=True):
+            if len(values) >= SEED_WORDS:
+                grams = _grams(np.array(values, np.int64).view(np.uint64)).view(np.int64)
+                rows += ((item, gram, place, len(values)) for place, gram in enumerate(grams.tolist()))
+        names = ["item_id", "seed", "place", "size"]
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
 
 
 def _grams(words: np.ndarray) -> np.ndarray:
