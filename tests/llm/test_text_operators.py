@@ -253,3 +253,19 @@ def test_secrets_are_told_from_words_and_numbers(spark):
     docs = spark.createDataFrame([r[:2] for r in rows[200:]] + [(900, None), (901, "")], "doc_id long, text string")
     got = {r["doc_id"]: r["secret"] for r in secrets.find_secrets(docs, model).collect()}
     assert got == {k: bool(y) for k, _, _, y in rows[200:]}
+
+
+def test_every_place_of_a_value_is_judged(spark):
+    """All values are made up: hashes of small numbers."""
+    key = lambda k: hashlib.sha1(str(k).encode()).hexdigest()
+    line = lambda k, secret: f'then token = "{key(k)}" came' if secret else f"then commit {key(k)} came"
+    rows = [(line(k, k % 2), key(k), k % 2) for k in range(200)]
+    model = secrets.fit_secret_model(spark.createDataFrame(rows, "text string, value string, secret int"))
+    texts = [f"{line(900, 0)} Ä\U0001f600 x{key(900)} {line(900, 1)} {line(901, 0)}", " ".join(key(k)[:16] for k in range(12)), key(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = [(d, m[0], m.start() + 1, t[max(0, m.start() - 60) : m.start()], t[m.end() :][:60]) for d, t in enumerate(texts) for m in re.finditer(r"[A-Za-z0-9+/_=-]{16,}", t)]
+    got = secrets.find_candidates(docs).select("doc_id", "value", "place", "before", "after").collect()
+    assert sorted(map(tuple, got), key=lambda r: (r[0], r[2])) == want
+    judged = {r["place"]: (r["times"], r["secret"]) for r in secrets.find_secrets(docs.where("doc_id = 0"), model).collect()}
+    assert judged[texts[0].index(key(900)) + 1] == (2, False)
+    assert judged[texts[0].index(f'{key(900)}"') + 1] == (2, True)

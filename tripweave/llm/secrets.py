@@ -41,16 +41,29 @@ class SecretModel:
 def find_candidates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``value``, ``place`` (first character, from 1), ``times``, ``before`` and ``after``.
 
-    One row for each different value of each document. Null and empty texts have none.
+    One row for every place where a value stands; ``times`` is how often the document has
+    the value. Null and empty texts have none.
     """
-    values = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", values.alias("values")).where(F.size("values") > 0)
-    found = found.withColumn("value", F.explode(F.array_distinct("values")))
-    times = F.size(F.filter("values", lambda v: v == F.col("value")))
-    return found.select("doc_id", "value", times.alias("times"), *_context())
+    values, gaps = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.split("text", CANDIDATE, -1)
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), values.alias("values"), gaps.alias("gaps")).where(F.size("values") > 0)
+    steps = F.transform("values", lambda v, k: F.length(v) + F.length(F.get("gaps", k)))
+    ends = F.aggregate(steps, F.array(F.lit(0)), lambda done, step: F.concat(done, F.array(F.element_at(done, -1) + step)))
+    # The text again, as gap, value, gap, ...: nine of these are longer than AROUND.
+    parts = F.flatten(F.transform("gaps", lambda gap, k: F.array(gap, F.coalesce(F.get("values", k), F.lit("")))))
+    found = found.select("*", ends.alias("ends"), parts.alias("parts")).select("*", F.posexplode("values").alias("at", "value"))
+    gap = 2 * F.col("at") + 1
+    return found.select(
+        "doc_id",
+        "value",
+        F.size(F.filter("values", lambda v: v == F.col("value"))).alias("times"),
+        (F.get("ends", F.col("at")) + F.length(F.get("gaps", F.col("at"))) + 1).alias("place"),
+        F.right(F.array_join(F.slice("parts", F.greatest(F.lit(1), gap - 8), F.least(F.lit(9), gap)), ""), F.lit(AROUND)).alias("before"),
+        F.left(F.array_join(F.slice("parts", gap + 2, F.lit(9)), ""), F.lit(AROUND)).alias("after"),
+    )
 
 
 def _context() -> list[Column]:
+    """Place and neighbours of a labelled value, which comes without its place."""
     place = F.expr("locate(value, text)")
     start = F.greatest(F.lit(1), place - AROUND)
     before = F.substring(F.col("text"), start, place - start)
@@ -97,7 +110,7 @@ def fit_secret_model(findings: DataFrame, seed: int = 1) -> SecretModel:
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """Every candidate with the forest's ``probability`` and whether it is a ``secret``.
+    """Every place of every candidate with the forest's ``probability`` and whether it is a ``secret``.
 
     Values are returned as hashes and places, never in clear.
     """
