@@ -223,6 +223,16 @@ def test_toxicity_on_held_out_texts():
     assert np.isfinite(untrained.scores(pa.array(["a b"]))).all()
 
 
+def test_training_leaves_out_only_texts_that_do_not_fit(spark, monkeypatch):
+    rows = [(k, f"text {k} " + "long " * (400 if k % 3 == 0 else 0)) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)], "doc_id long, toxic int")
+    usable = {r["doc_id"] for r in labels.where(~toxicity.held_out(labels["doc_id"])).collect()}
+    monkeypatch.setattr(toxicity, "TRAINING_BYTES", 1_500)
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: dict(zip(texts.to_pylist(), labels.tolist(), strict=True)))
+    assert toxicity.fit_toxicity(docs, labels) == {t: k % 2 for k, t in rows if k in usable and k % 3}
+
+
 def test_urls_follow_the_longest_rule_then_the_list(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow")], "host string, path string, verdict string")
     listed = spark.createDataFrame([("http://www.bad.org/x/?q=1",), (None,)], "url string")

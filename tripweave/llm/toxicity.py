@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tripweave.llm.tables import written
 from tripweave.llm.words import Words, find_words, small_batches
 
 # Most labelled documents, and most bytes of their texts, that training reads.
-TRAINING_DOCUMENTS = 5_000
-TRAINING_BYTES = 16_000_000
+TRAINING_DOCUMENTS = 6_000
+TRAINING_BYTES = 40_000_000
 CUT = 0.3
 # Toxic texts are rarer in a corpus than in the sample: a false alarm counts as so many misses.
 FALSE_ALARM = 4
@@ -121,7 +122,7 @@ class ToxicityModel:
 
 def train(texts: pa.Array, labels: np.ndarray, epochs: int | None = None, seed: int = 7) -> ToxicityModel:
     """Fit the network; every fifth text only sets the cuts by language."""
-    epochs = epochs or int(np.clip(50_000 / max(len(labels), 1), 10, 40))
+    epochs = epochs or int(np.clip(80_000 / max(len(labels), 1), 12, 40))
     rng = np.random.default_rng(seed)
     wide = sum(WIDTHS) * FILTERS
     model = ToxicityModel(
@@ -235,7 +236,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on at most ``TRAINING_DOCUMENTS`` labelled documents, a third of them toxic if there are as many."""
+    """Train on at most ``TRAINING_DOCUMENTS`` labelled documents, a third of them toxic if there are as many.
+
+    A text that would take the sample over ``TRAINING_BYTES`` is left out, and the next
+    ones are taken as far as they fit. Repeated rows count once.
+    """
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     known = known.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic")).distinct()
     order = F.xxhash64("_id", F.lit("train"))
@@ -245,10 +250,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     ]
     texts = docs.select("doc_id", "text").where("text is not null")
     rows = texts.join(parts[0].unionByName(parts[1]), F.col("doc_id") == F.col("_id"))
-    rows = rows.select("text", "toxic", order.alias("place"), F.octet_length("text").alias("bytes"))
-    rows = rows.orderBy("place", "text").limit(TRAINING_DOCUMENTS).toArrow()
-    within = np.cumsum(rows.column("bytes").to_numpy()) <= TRAINING_BYTES
-    rows = rows.filter(pa.array(within))
+    key = ["place", "text_key", "toxic"]
+    rows = rows.select("text", "toxic", order.alias("place"), F.xxhash64("text").alias("text_key"), F.octet_length("text").alias("bytes"))
+    rows = written(rows.where(F.col("bytes") <= TRAINING_BYTES).dropDuplicates(key), "sample")
+    chosen, left = [], TRAINING_BYTES
+    for *row, size in rows.select(*key, "bytes").orderBy(*key).limit(TRAINING_DOCUMENTS).collect():
+        if size <= left:
+            chosen.append(tuple(row))
+            left -= size
+    chosen = docs.sparkSession.createDataFrame(chosen, "place long, text_key long, toxic int")
+    rows = rows.join(chosen, key).orderBy(*key).select("text", "toxic").toArrow()
     return train(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy().astype(np.int64))
 
 
