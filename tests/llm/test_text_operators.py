@@ -105,11 +105,11 @@ def test_tree_join_connects_what_all_pairs_connect():
     assert groups(signature_tree.tree_join(sets)) == groups(linked)
 
 
-def test_repeated_strings_equal_a_count_of_all_strings(spark, docs, texts):
+def test_repeated_strings_equal_a_count_of_all_strings(spark, docs, texts, workdir):
     data = [(t or "").encode() for t in texts]
     n = repeated_text.LENGTH
     count = collections.Counter(b[i : i + n] for b in data for i in range(len(b) - n + 1))
-    want = []
+    want, left_of = [], {}
     for k, b in enumerate(data):
         covered = np.zeros(len(b), bool)
         for i in range(len(b) - n + 1):
@@ -117,9 +117,14 @@ def test_repeated_strings_equal_a_count_of_all_strings(spark, docs, texts):
                 covered[i : i + n] = True
         left = bytes(np.frombuffer(b, np.uint8)[~covered])
         spans = int((np.diff(covered.astype(int), prepend=0) == 1).sum())
+        left_of[k] = (left, bytes(np.frombuffer(b, np.uint8)[covered]))
         want.append((k, len(b), int(covered.sum()), spans, hashlib.sha256(left).hexdigest()))
     assert sum(w[2] > 0 for w in want) > 5
-    assert sorted(map(tuple, repeated_text.remove_repeats(docs).collect())) == want
+    docs.write.parquet(f"{workdir}/documents.parquet")
+    assert sorted(map(tuple, queries.repeated_passages(spark, workdir).collect())) == want
+    rows = repeated_text.remove_repeats(docs).collect()
+    cut = lambda r: b"".join(data[r["doc_id"]][s["start"] : s["start"] + s["size"]] for s in r["removed"])
+    assert {r["doc_id"]: (bytes(r["kept"]), cut(r)) for r in rows} == left_of
     assert repeated_text.remove_repeats(empty(spark)).count() == 0
 
 

@@ -21,7 +21,6 @@ Equal texts are handled once: all of a copied text of at least ``LENGTH`` bytes
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,24 +44,24 @@ _PLACES = np.uint64((1 << 18) - 1)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """What is removed from each document and a hash of what is left.
+    """What is left of each document, and what was removed.
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and
-    ``kept_sha256`` (of the bytes left, joined) for every row. Null texts are empty.
-    Repeated rows are separate documents, so long ones repeat as a whole.
+    Returns ``doc_id``, ``n_bytes``, ``kept`` (the bytes left, joined; a cut can fall within a
+    character) and ``removed`` (``start``, from 0, and ``size`` of each run of removed bytes) for
+    every row. Null texts are empty. Repeated rows are separate documents, so long ones
+    repeat as a whole.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    seen = texts.withColumns({"n_bytes": F.octet_length("text").cast("long"), "sha": F.sha2("text", 256)})
-    rows = written(seen.mapInArrow(_anchored, _ROW), "anchors")
-    keys = rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("lowest"))
+    rows = written(texts.mapInArrow(_anchored, _ROW), "anchors")
+    keys = rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("lowest"), F.max("n_bytes").alias("n_bytes"))
 
     found = rows.select("text_key", F.inline("strings"))
     place = F.struct("text_key", "start")
     shared = found.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max("again").alias("again")).where("again or a <> b").select("anchor")
     found = found.drop("again")
     runs = found.join(shared, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("anchor", "start", "count")).alias("runs"))
-    runs = runs.join(keys, "text_key").select(F.col("text_key").alias("_key"), "lowest", "runs")
+    runs = runs.join(keys.drop("n_bytes"), "text_key").select(F.col("text_key").alias("_key"), "lowest", "runs")
     same = (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("lowest"))
     suspects = written(texts.join(runs, same).dropDuplicates(["_key", "lowest"]).select("text_key", "text", "runs"), "suspects")
 
@@ -70,20 +69,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     strings = strings.repartition("anchor").sortWithinPartitions("anchor")
     repeats = strings.mapInArrow(_repeats, "text_key long, start int, count int")
     repeats = repeats.groupBy("text_key").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
-    left = suspects.drop("runs").join(repeats, "text_key").mapInArrow(_remove, "text_key long, removed long, spans long, left_sha string")
+    copied = keys.where((F.col("copies") > 1) & (F.col("n_bytes") >= LENGTH))
+    every = F.array(F.struct(F.lit(0).alias("start"), (F.col("n_bytes") - LENGTH + 1).cast("int").alias("count")))
+    copied = copied.select("text_key", every.alias("all"))
+    repeats = repeats.join(copied, "text_key", "full").select("text_key", F.coalesce("all", "repeats").alias("repeats"))
+    return texts.join(repeats, "text_key", "left").mapInArrow(_remove, _LEFT)
 
-    whole = (F.col("copies") > 1) & (F.col("n_bytes") >= LENGTH)
-    out = rows.drop("strings").join(keys, "text_key").join(left, "text_key", "left")
-    return out.select(
-        "doc_id",
-        "n_bytes",
-        F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("removed", F.lit(0))).cast("long").alias("n_removed"),
-        F.when(whole, 1).otherwise(F.coalesce("spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(whole, F.lit(hashlib.sha256().hexdigest())).otherwise(F.coalesce("left_sha", "sha")).alias("kept_sha256"),
-    )
 
-
-_ROW = "doc_id long, text_key long, n_bytes long, sha string, strings array<struct<anchor: long, start: int, count: int, again: boolean>>"
+_ROW = "doc_id long, text_key long, n_bytes long, strings array<struct<anchor: long, start: int, count: int, again: boolean>>"
+_LEFT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, size: long>>"
 
 
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -133,8 +127,8 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [pa.array(anchor, pa.int64()), pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(again.astype(bool))]
         items = pa.StructArray.from_arrays(columns, ["anchor", "start", "count", "again"])
         lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(keys) + 1)), pa.int32()), items)
-        columns = [batch.column(c) for c in ("doc_id", "text_key", "n_bytes", "sha")]
-        yield pa.record_batch([*columns, lists], ["doc_id", "text_key", "n_bytes", "sha", "strings"])
+        sizes = pc.binary_length(batch.column("text")).cast(pa.int64())
+        yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), sizes, lists], ["doc_id", "text_key", "n_bytes", "strings"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,19 +244,20 @@ def merge(shards: list[Shard]) -> np.ndarray:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for key, text, repeats in zip(*(batch.column(c) for c in ("text_key", "text", "repeats")), strict=True):
-            data = np.frombuffer(text.as_py(), np.uint8)
-            items = repeats.values
+    for batch in small_batches(batches):
+        texts, repeats = batch.column("text"), batch.column("repeats")
+        kept, removed = texts.to_pylist(), [[] for _ in range(batch.num_rows)]
+        for row in np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False)).tolist():
+            data = np.frombuffer(kept[row], np.uint8)
+            items = repeats[row].values
             change = np.zeros(len(data) + 1, np.int64)
             start, count = (items.field(c).to_numpy() for c in ("start", "count"))
             np.add.at(change, start, 1)
             np.add.at(change, start + count + LENGTH - 1, -1)
             covered = np.cumsum(change)[:-1] > 0
-            spans = int((np.diff(covered.astype(np.int8), prepend=0) == 1).sum())
-            out.append((key.as_py(), int(covered.sum()), spans, hashlib.sha256(data[~covered].tobytes()).hexdigest()))
-        names = ["text_key", "removed", "spans", "left_sha"]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
-        columns = zip(*out, strict=True) if out else [[]] * 4
-        yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
+            bounds = np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+            kept[row] = data[~covered].tobytes()
+            removed[row] = [{"start": a, "size": b - a} for a, b in bounds.tolist()]
+        spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int64())])))
+        sizes = pc.binary_length(texts).cast(pa.int64())
+        yield pa.record_batch([batch.column("doc_id"), sizes, pa.array(kept, pa.binary()), spans], ["doc_id", "n_bytes", "kept", "removed"])
