@@ -71,6 +71,15 @@ CASES = [
     (jobs.top_regions_by_week, sql.TOP_REGIONS_BY_WEEK),
     (jobs.datasource_gaps, sql.DATASOURCE_GAPS),
     (jobs.weekly_avg_region_revisions, sql.WEEKLY_AVG_REGION_REVISIONS),
+    (jobs.repeated_uploads, sql.REPEATED_UPLOADS),
+    (jobs.landing_to_weekly_reports, sql.LANDING_TO_WEEKLY_REPORTS),
+    (jobs.refresh_weekly_reports, sql.REFRESH_WEEKLY_REPORTS),
+    (jobs.undo_file_load, sql.UNDO_FILE_LOAD),
+    (jobs.reprocess_quarantine, sql.REPROCESS_QUARANTINE),
+    (jobs.replay_weekly_requests, sql.REPLAY_WEEKLY_REQUESTS),
+    (jobs.similar_trip_groups, sql.SIMILAR_TRIP_GROUPS),
+    (jobs.pickup_zones, sql.PICKUP_ZONES),
+    (jobs.repair_swapped_coordinates, sql.REPAIR_SWAPPED_COORDINATES),
 ]
 
 

@@ -42,8 +42,19 @@ def session_zone_is_fixed() -> bool:
     return zone in _FIXED_ZONES or bool(_OFFSET.match(zone))
 
 
+def _digits(fmt: str) -> str:
+    """The regular expression of texts with as many digits as a numeric pattern asks for:
+    one letter stands for one or two digits, more letters for as many digits."""
+    parts = re.findall(r"[A-Za-z]+|[^A-Za-z]+", fmt)
+    shape = [re.escape(p) if not p.isalpha() else r"[0-9]{1,2}" if len(p) == 1 else f"[0-9]{{{len(p)}}}" for p in parts]
+    return f"^{''.join(shape)}$"
+
+
 def _parse_one(stripped: Column, fmt: str, fixed_zone: bool) -> Column:
     pattern = F.lit(fmt)
+    if fmt not in DEFAULT_TIME_FORMATS and re.fullmatch(r"[dMyHms/:. -]+", fmt):
+        # Spark takes any number of digits for a single letter and a signed longer year.
+        stripped = F.when(stripped.rlike(_digits(fmt)), stripped)
     if fixed_zone:
         return F.try_to_timestamp(stripped, pattern).cast("timestamp_ntz")
     return F.when(F.try_to_timestamp(stripped, pattern).isNotNull(), F.to_timestamp_ntz(stripped, pattern))

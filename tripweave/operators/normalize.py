@@ -147,6 +147,12 @@ def with_reason(df: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS, na
     return parse_fields(df, formats).select(*df.columns, _reason().alias(name))
 
 
+def reread_lines(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """The lines with ``reason`` as for ``with_reason`` and ``trip``, a struct of the stored columns."""
+    trip = F.struct(*_stored("null")).alias("trip")
+    return parse_fields(lines, formats).select(*lines.columns, _reason().alias("reason"), trip)
+
+
 def with_parsed_time(df: DataFrame, formats: Sequence[str] = DEFAULT_TIME_FORMATS) -> DataFrame:
     """The input columns plus ``trip_time`` (parsed datetime) and ``malformed``."""
     return parse_fields(df, formats).select(

@@ -20,6 +20,8 @@ Adaptive execution picks the join from measured sizes and splits hot cells.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,14 +80,15 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def request_filters(requests: DataFrame) -> DataFrame:
+def request_filters(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Requests with their kind and normalized filter (box as low/high bounds),
-    computed in one projection."""
+    computed in one projection; ``keep`` passes further columns through."""
     kind, _ = _kind()
-    classified = requests.select("request_id", "region", "lat1", "long1", "lat2", "long2", kind.alias("kind"))
+    classified = requests.select("request_id", *keep, "region", "lat1", "long1", "lat2", "long2", kind.alias("kind"))
     has_box = F.col("kind").isin("box", "region_box")
     normalized = classified.select(
         "request_id",
+        *keep,
         "kind",
         F.col("kind").isin(*VALID_KINDS).alias("valid"),
         F.col("kind").alias("f_kind"),
@@ -128,7 +131,7 @@ def _box_cells(box_filters: DataFrame) -> DataFrame:
     )
 
 
-def _trip_cells(trips: DataFrame, levels: list[int]) -> DataFrame:
+def _trip_cells(trips: DataFrame, levels: list[int], keep: Sequence[str] = ()) -> DataFrame:
     """Trips with all four coordinates, keyed by their origin cell at each level."""
     sizes = cell_sizes()
     keyed = F.explode(
@@ -152,6 +155,7 @@ def _trip_cells(trips: DataFrame, levels: list[int]) -> DataFrame:
     return (
         trips.where(complete)
         .select(
+            *keep,
             "region",
             "origin_lat",
             "origin_long",
@@ -165,17 +169,17 @@ def _trip_cells(trips: DataFrame, levels: list[int]) -> DataFrame:
     )
 
 
-def filter_daily_counts(trips: DataFrame, filters: DataFrame) -> DataFrame:
+def filter_daily_counts(trips: DataFrame, filters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per distinct valid filter and day: matched rows and rows with a time.
 
-    Columns: fkey, date, rows, trips. The null date carries the matched trips
-    without a time (trips = 0 there).
+    Columns: fkey, the columns of the trips named in ``by``, date, rows, trips. The null
+    date carries the matched trips without a time (trips = 0 there).
     """
     day = trip_date(F.col("datetime")).alias("date")
-    keys = ["fkey"]
+    keys = ["fkey", *by]
 
     region_filters = filters.where(F.col("f_kind") == "region")
-    per_region_day = trips.groupBy("region", day).agg(
+    per_region_day = trips.groupBy("region", *by, day).agg(
         F.count(F.lit(1)).alias("rows"), F.count("datetime").alias("trips")
     )
     # Both sides are aggregates (regions x days, distinct requested regions);
@@ -190,7 +194,7 @@ def filter_daily_counts(trips: DataFrame, filters: DataFrame) -> DataFrame:
     levels = sorted(r["level"] for r in cells.select("level").distinct().collect())
     if not levels:
         return by_region
-    candidates = _trip_cells(trips, levels).join(cells, ["level", "ci", "cj"])
+    candidates = _trip_cells(trips, levels, by).join(cells, ["level", "ci", "cj"])
     inside = (
         F.col("origin_lat").between(F.col("lat_lo"), F.col("lat_hi"))
         & F.col("destination_lat").between(F.col("lat_lo"), F.col("lat_hi"))

@@ -60,6 +60,26 @@ def weekly_from_daily(
     return weekly.select(*keys, week.alias("start_of_week"), "average_trips")
 
 
+def region_days(trips: DataFrame) -> DataFrame:
+    """Trips per non-null region and day: region, date, rows. Unlike averages, these
+    counts of several tables or loads can be added up. Trips without a time have a null date."""
+    day = trip_date(F.col("datetime")).alias("date")
+    return trips.where(F.col("region").isNotNull()).groupBy("region", day).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def weekly_from_region_days(counts: DataFrame, *also: str) -> DataFrame:
+    """The weekly report from added-up counts of region and day.
+
+    ``also`` names further count columns to total for each week.
+    """
+    daily = counts.groupBy("region", "date").agg(*[F.sum(c).alias(c) for c in ("rows", *also)])
+    trips = F.when(F.col("date").isNull(), 0).otherwise(F.col("rows"))
+    weekly = daily.groupBy("region", week_start_sunday(F.col("date")).alias("week")).agg(
+        F.round(F.avg(trips), 2).alias("average_trips"), *[F.sum(c).cast("bigint").alias(c) for c in also]
+    )
+    return weekly.select("region", date_label(F.col("week")).alias("start_of_week"), "average_trips", *also)
+
+
 def weekly_average(
     trips: DataFrame,
     region: str | None = None,

@@ -69,7 +69,7 @@ _IN_BOX = (
 _IN_REGION = f"region = '{REGION}'"
 
 
-def _week(d: str) -> str:
+def week_sql(d: str) -> str:
     return f"({d} - CAST(dayofweek({d}) AS INTEGER))"
 
 
@@ -77,7 +77,7 @@ def _weekly(where: str, keys: str = "", order: bool = True) -> str:
     k = f"{keys}, " if keys else ""
     return f"""WITH sel AS (SELECT * FROM trips WHERE {where}),
 daily AS (SELECT {k}CAST(datetime AS DATE) AS d, count(datetime) AS n FROM sel GROUP BY ALL),
-weekly AS (SELECT {k}{_week('d')} AS w, round(avg(n), 2) AS a FROM daily GROUP BY ALL)
+weekly AS (SELECT {k}{week_sql('d')} AS w, round(avg(n), 2) AS a FROM daily GROUP BY ALL)
 SELECT {k}strftime(w, '%Y/%m/%d') AS start_of_week, a AS average_trips FROM weekly
 {'ORDER BY w DESC NULLS LAST' if order else ''}"""
 
@@ -102,7 +102,7 @@ PARSE_TRIP_DATETIME = f"""SELECT text, {_time('text')} AS parsed, {_time_status(
 FROM (SELECT DISTINCT datetime AS text FROM raw_trips WHERE datetime IS NOT NULL)"""
 
 TRIP_CALENDAR_FIELDS = f"""SELECT datetime, d AS trip_date, CAST(dayofweek(d) AS INTEGER) AS day_of_week,
-    {_week('d')} AS week_start, strftime(d, '%Y/%m/%d') AS date_label, strftime({_week('d')}, '%Y/%m/%d') AS week_label
+    {week_sql('d')} AS week_start, strftime(d, '%Y/%m/%d') AS date_label, strftime({week_sql('d')}, '%Y/%m/%d') AS week_label
 FROM (SELECT DISTINCT datetime, CAST(datetime AS DATE) AS d FROM trips WHERE datetime IS NOT NULL)"""
 
 FILTER_REGION = f"SELECT * FROM trips WHERE {_IN_REGION}"
@@ -110,14 +110,14 @@ FILTER_DATASOURCE = f"SELECT * FROM trips WHERE datasource = '{DATASOURCE}'"
 FILTER_BBOX = f"SELECT * FROM trips WHERE {_IN_BOX}"
 FILTER_REGION_BBOX = f"SELECT * FROM trips WHERE {_IN_REGION} AND {_IN_BOX}"
 
-DAILY_TRIP_COUNTS = f"""SELECT d AS date, {_week('d')} AS start_of_week, count(*) AS trips
+DAILY_TRIP_COUNTS = f"""SELECT d AS date, {week_sql('d')} AS start_of_week, count(*) AS trips
 FROM (SELECT CAST(datetime AS DATE) AS d FROM trips WHERE datetime IS NOT NULL) GROUP BY d"""
 
 DAILY_TRIP_COUNTS_BY_REGION = """SELECT region, CAST(datetime AS DATE) AS date, count(*) AS trips
 FROM trips WHERE datetime IS NOT NULL GROUP BY ALL"""
 
 REGION_ACTIVITY_SUMMARY = f"""SELECT region, count(*) AS trips, count(DISTINCT CAST(datetime AS DATE)) AS active_days,
-    count(DISTINCT {_week('CAST(datetime AS DATE)')}) AS active_weeks, min(datetime) AS first_trip,
+    count(DISTINCT {week_sql('CAST(datetime AS DATE)')}) AS active_weeks, min(datetime) AS first_trip,
     max(datetime) AS last_trip, count(DISTINCT datasource) AS sources
 FROM trips GROUP BY region"""
 
@@ -258,7 +258,7 @@ WHERE q.kind IN ('region', 'box', 'region_box')"""
 
 _REQUEST_WEEKLY = f"""WITH m AS ({_REQUEST_MATCHES}),
 daily AS (SELECT request_id, CAST(datetime AS DATE) AS d, count(datetime) AS n FROM m GROUP BY ALL),
-weekly AS (SELECT request_id, {_week('d')} AS w, round(avg(n), 2) AS a FROM daily GROUP BY ALL)
+weekly AS (SELECT request_id, {week_sql('d')} AS w, round(avg(n), 2) AS a FROM daily GROUP BY ALL)
 SELECT request_id, strftime(w, '%Y/%m/%d') AS start_of_week, a AS average_trips FROM weekly"""
 
 WEEKLY_REPORT_REQUESTS = _REQUEST_WEEKLY
@@ -288,18 +288,18 @@ _CANONICAL = "lower(regexp_replace(nfc_normalize(region), '^\\s+|\\s+$', '', 'g'
 
 WEEKLY_AVG_CANONICAL_REGION = f"""WITH sel AS (SELECT {_CANONICAL} AS canonical_region, datetime FROM trips WHERE region IS NOT NULL),
 daily AS (SELECT canonical_region, CAST(datetime AS DATE) AS d, count(datetime) AS n FROM sel GROUP BY ALL),
-weekly AS (SELECT canonical_region, {_week('d')} AS w, round(avg(n), 2) AS a FROM daily GROUP BY ALL)
+weekly AS (SELECT canonical_region, {week_sql('d')} AS w, round(avg(n), 2) AS a FROM daily GROUP BY ALL)
 SELECT canonical_region, strftime(w, '%Y/%m/%d') AS start_of_week, a AS average_trips FROM weekly"""
 
 DATASOURCE_WEEKLY_SHARE = f"""WITH w AS (
-    SELECT region, {_week('CAST(datetime AS DATE)')} AS wk, datasource, count(*) AS trips
+    SELECT region, {week_sql('CAST(datetime AS DATE)')} AS wk, datasource, count(*) AS trips
     FROM trips WHERE region IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL)
 SELECT region, strftime(wk, '%Y/%m/%d') AS start_of_week, datasource, trips,
     trips / sum(trips) OVER (PARTITION BY region, wk) AS share
 FROM w"""
 
 TOP_REGIONS_BY_WEEK = f"""WITH w AS (
-    SELECT {_week('CAST(datetime AS DATE)')} AS wk, region, count(*) AS trips
+    SELECT {week_sql('CAST(datetime AS DATE)')} AS wk, region, count(*) AS trips
     FROM trips WHERE datetime IS NOT NULL GROUP BY ALL),
 r AS (SELECT wk, region, trips,
     CAST(row_number() OVER (PARTITION BY wk ORDER BY trips DESC, region ASC NULLS LAST) AS INTEGER) AS rank FROM w)
@@ -318,11 +318,108 @@ r AS (SELECT CAST({_time('datetime')} AS DATE) AS d, a.as_of
       FROM raw_trips t JOIN arr a ON t.file_name = a.file_name
       WHERE t.region = '{REGION}' AND ({_time('datetime')}) IS NOT NULL),
 per_day AS (SELECT d, as_of, count(*) AS n FROM r GROUP BY ALL),
-added AS (SELECT {_week('d')} AS wk, as_of, sum(n) AS trips_added FROM per_day GROUP BY ALL),
+added AS (SELECT {week_sql('d')} AS wk, as_of, sum(n) AS trips_added FROM per_day GROUP BY ALL),
 first_seen AS (SELECT d, min(as_of) AS as_of FROM per_day GROUP BY d),
-activated AS (SELECT {_week('d')} AS wk, as_of, count(*) AS days_added FROM first_seen GROUP BY ALL),
+activated AS (SELECT {week_sql('d')} AS wk, as_of, count(*) AS days_added FROM first_seen GROUP BY ALL),
 ev AS (SELECT a.wk, a.as_of, a.trips_added, COALESCE(v.days_added, 0) AS days_added
        FROM added a LEFT JOIN activated v ON a.wk = v.wk AND a.as_of = v.as_of)
 SELECT strftime(wk, '%Y/%m/%d') AS start_of_week, as_of,
     round(sum(trips_added) OVER w / sum(days_added) OVER w, 2) AS average_trips
 FROM ev WINDOW w AS (PARTITION BY wk ORDER BY as_of ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+_ARRIVALS = "SELECT file_name, min(event_time) AS arrival, arg_min(target, (event_time, event_id)) AS target FROM landing_files GROUP BY 1"
+
+REPEATED_UPLOADS = f"""WITH lines AS (SELECT DISTINCT file_name, line_no, coalesce(region, '') AS r, coalesce(origin_coord, '') AS o,
+    coalesce(destination_coord, '') AS d, coalesce(datetime, '') AS t, coalesce(datasource, '') AS s FROM raw_trips),
+files AS (SELECT file_name, count(DISTINCT line_no) AS lines, list((line_no, r, o, d, t, s) ORDER BY (line_no, r, o, d, t, s)) AS content
+    FROM lines GROUP BY 1)
+SELECT file_name, first_value(file_name) OVER (PARTITION BY content ORDER BY arrival NULLS LAST, file_name) AS original, lines
+FROM files LEFT JOIN ({_ARRIVALS}) USING (file_name)"""
+
+
+def weekly_of(trips: str) -> str:
+    """The weekly report of every region over a query that gives region and datetime."""
+    return f"""SELECT region, strftime({week_sql('d')}, '%Y/%m/%d') AS start_of_week, round(avg(n), 2) AS average_trips
+FROM (SELECT region, CAST(datetime AS DATE) AS d, count(datetime) AS n FROM ({trips}) WHERE region IS NOT NULL GROUP BY ALL) GROUP BY ALL"""
+
+
+LANDING_TO_WEEKLY_REPORTS = weekly_of(f"""SELECT NULLIF(region, '') AS region, {_time('datetime')} AS datetime FROM (
+    SELECT DISTINCT ON (file_name, line_no) * FROM raw_trips
+    WHERE file_name IN (SELECT original FROM ({REPEATED_UPLOADS}))) WHERE ({malformed_reason_sql()}) IS NULL""")
+
+ANNOUNCED = f"SELECT NULLIF(region, '') AS region, {_time('datetime')} AS datetime, arrival, target FROM raw_trips JOIN ({_ARRIVALS}) USING (file_name)"
+_SINCE = "TIMESTAMPTZ '2023-02-01 00:00:00+00'"
+
+REFRESH_WEEKLY_REPORTS = f"""WITH old AS ({weekly_of(f'SELECT * FROM ({ANNOUNCED}) WHERE arrival < {_SINCE}')}),
+new AS ({weekly_of(ANNOUNCED)}),
+touched AS (SELECT region, strftime({week_sql('CAST(datetime AS DATE)')}, '%Y/%m/%d') AS start_of_week, count(*) AS new_trips
+    FROM ({ANNOUNCED}) WHERE arrival >= {_SINCE} AND region IS NOT NULL GROUP BY ALL)
+SELECT t.region, t.start_of_week, new_trips, old.average_trips AS old_average, new.average_trips AS new_average
+FROM touched t JOIN new ON t.region = new.region AND t.start_of_week IS NOT DISTINCT FROM new.start_of_week
+LEFT JOIN old ON t.region = old.region AND t.start_of_week IS NOT DISTINCT FROM old.start_of_week"""
+
+UNDO_FILE_LOAD = f"""SELECT {NORMALIZED_SELECT} FROM raw_trips WHERE file_name <> (
+    SELECT file_name FROM (SELECT DISTINCT file_name FROM raw_trips) LEFT JOIN ({_ARRIVALS}) USING (file_name)
+    ORDER BY arrival DESC NULLS LAST, file_name LIMIT 1)"""
+
+_T = "trim(datetime)"
+_FURTHER_TIME = f"""coalesce({_time('datetime')},
+    CASE WHEN regexp_matches({_T}, '^[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}}$')
+        THEN try_strptime(regexp_replace({_T}, '-([0-9]+) ', '-20\\1 '), '%d-%m-%Y %H:%M') END,
+    CASE WHEN regexp_matches({_T}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}$')
+        THEN try_strptime({_T}, '%d/%m/%Y %H:%M') END)"""
+
+REPROCESS_QUARANTINE = f"""SELECT file_name, line_no, left_over IS NULL AS recovered, trip_time, left_over AS reason FROM (
+    SELECT *, NULLIF(concat_ws(',', CASE WHEN {_point_status('origin_coord')} = 'malformed' THEN 'origin_coord' END,
+        CASE WHEN {_point_status('destination_coord')} = 'malformed' THEN 'destination_coord' END,
+        CASE WHEN NOT {_blank('datetime')} AND trip_time IS NULL THEN 'datetime' END), '') AS left_over
+    FROM (SELECT *, {_FURTHER_TIME} AS trip_time FROM ({RAW_TRIP_QUARANTINE})))"""
+
+_HELD_MATCHES = (
+    _REQUEST_MATCHES.replace("JOIN trips t ON", f"JOIN (SELECT {NORMALIZED_SELECT}, arrival, target FROM raw_trips JOIN ({_ARRIVALS}) USING (file_name)) t ON")
+    + " AND t.arrival <= q.requested_at AND (t.target = 'lite') = (q.backend IS NULL OR q.backend = 'lite')"
+)
+REPLAY_WEEKLY_REQUESTS = _REQUEST_WEEKLY.replace(_REQUEST_MATCHES, _HELD_MATCHES)
+
+
+def _on_earth(end: str) -> str:
+    return f"({end}_lat BETWEEN -90 AND 90 AND {end}_long BETWEEN -180 AND 180)"
+
+
+SIMILAR_TRIP_GROUPS = f"""SELECT CAST(floor(origin_lat * 10) AS BIGINT) AS origin_lat_cell, CAST(floor(origin_long * 10) AS BIGINT) AS origin_long_cell,
+    CAST(floor(destination_lat * 10) AS BIGINT) AS destination_lat_cell, CAST(floor(destination_long * 10) AS BIGINT) AS destination_long_cell,
+    CAST(hour(datetime) AS INTEGER) AS hour, count(*) AS trips, count(DISTINCT CAST(datetime AS DATE)) AS days
+FROM trips WHERE datetime IS NOT NULL AND {_on_earth('origin')} AND {_on_earth('destination')} GROUP BY ALL"""
+
+PICKUP_ZONES = f"""WITH RECURSIVE cells AS (SELECT CAST(floor(origin_lat * 20) AS BIGINT) AS i, CAST(floor(origin_long * 20) AS BIGINT) AS j, count(*) AS n
+    FROM trips WHERE {_on_earth('origin')} GROUP BY ALL),
+dense AS (SELECT * FROM cells WHERE n * 10000 >= (SELECT sum(n) FROM cells)),
+reach AS (SELECT i, j, i AS a, j AS b FROM dense
+    UNION SELECT d.i, d.j, r.a, r.b FROM reach r JOIN dense d ON abs(d.i - r.i) + abs(d.j - r.j) = 1),
+zones AS (SELECT i, j, min((a, b)) AS first FROM reach GROUP BY i, j)
+SELECT first[1] AS lat_cell, first[2] AS long_cell, count(*) AS cells, CAST(sum(n) AS BIGINT) AS trips,
+    min(i) / 20 AS min_lat, (max(i) + 1) / 20 AS max_lat, min(j) / 20 AS min_long, (max(j) + 1) / 20 AS max_long
+FROM zones JOIN dense USING (i, j) GROUP BY first"""
+
+
+def _swapped(end: str) -> str:
+    lat, long = f"{end}_lat", f"{end}_long"
+    return (
+        f"coalesce(NOT isnan({lat}) AND NOT isnan({long}) AND (abs({lat} - c.lat) > 1 OR abs({long} - c.long) > 1)"
+        f" AND abs({long} - c.lat) <= 1 AND abs({lat} - c.long) <= 1, false)"
+    )
+
+
+def _middle(axis: str) -> str:
+    """The smaller middle value of an axis over all trip ends of each region."""
+    return f"""SELECT region, v AS {axis} FROM (SELECT region, v, row_number() OVER (PARTITION BY region ORDER BY v) AS k,
+        count(*) OVER (PARTITION BY region) AS n FROM (SELECT region, unnest([origin_{axis}, destination_{axis}]) AS v FROM trips)
+        WHERE region IS NOT NULL AND v IS NOT NULL AND NOT isnan(v)) WHERE k = (n + 1) // 2"""
+
+
+REPAIR_SWAPPED_COORDINATES = f"""WITH c AS (SELECT * FROM ({_middle('lat')}) FULL JOIN ({_middle('long')}) USING (region)),
+judged AS (SELECT t.*, {_swapped('origin')} AS os, {_swapped('destination')} AS ds FROM trips t LEFT JOIN c ON t.region = c.region)
+SELECT region, CASE WHEN os THEN origin_long ELSE origin_lat END AS origin_lat, CASE WHEN os THEN origin_lat ELSE origin_long END AS origin_long,
+    CASE WHEN ds THEN destination_long ELSE destination_lat END AS destination_lat,
+    CASE WHEN ds THEN destination_lat ELSE destination_long END AS destination_long,
+    datetime, datasource, os AS origin_swapped, ds AS destination_swapped FROM judged"""

@@ -9,15 +9,28 @@ session's shared working folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.times import DEFAULT_TIME_FORMATS
-from tripweave.operators import approx, forecast, landing, normalize, quality, rankings, requests, weekly
+from tripweave.operators import (
+    approx,
+    forecast,
+    landing,
+    normalize,
+    places,
+    quality,
+    rankings,
+    replay,
+    requests,
+    uploads,
+    weekly,
+)
 from tripweave.operators.filters import BoundingBox, filter_bbox, filter_datasource, filter_region, filter_trips
-from tripweave.plans import ingest, reports
+from tripweave.plans import ingest, reports, upkeep
 from tripweave.schema import LANDED_SCHEMA, LANDING_EVENT_SCHEMA, WEEKLY_REQUEST_SCHEMA
 from tripweave.session import new_shared_dir
 from tripweave.sources import staging, tables
@@ -30,6 +43,7 @@ from tripweave.streaming import sources as stream_sources
 DEFAULT_REGION = "Velmora"
 DEFAULT_BOX = BoundingBox(47.45, 8.60, 47.30, 8.45)
 DEFAULT_DATASOURCE = "metro_hop"
+DEFAULT_SINCE = dt.datetime(2023, 2, 1, tzinfo=dt.timezone.utc)
 
 
 def _path(tables_dir: str, name: str) -> str:
@@ -508,3 +522,70 @@ def weekly_avg_region_revisions(spark: SparkSession, tables_dir: str, region: st
     return landing.weekly_avg_revisions(
         read_landing_events(spark, tables_dir), read_landed(spark, tables_dir), region
     )
+
+
+# --- stored trips and reports as files arrive -----------------------------------------------
+
+
+def repeated_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file with the first upload of its content."""
+    return uploads.original_uploads(read_landed(spark, tables_dir), read_landing_events(spark, tables_dir))
+
+
+def landing_to_weekly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything that landed, loaded into a new store; the weekly report published there."""
+    return upkeep.landing_to_weekly_reports(
+        spark, new_shared_dir(spark, "store"), read_landed(spark, tables_dir), read_landing_events(spark, tables_dir)
+    )
+
+
+def refresh_weekly_reports(spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """The region weeks that announced files arriving from ``since`` on change in a
+    stored report made from the files before."""
+    root = new_shared_dir(spark, "store")
+    arrivals = landing.first_notifications(read_landing_events(spark, tables_dir)).select("file_name", "arrival")
+    announced = read_landed(spark, tables_dir).join(arrivals, "file_name")
+    upkeep.refresh_weekly_reports(spark, root, announced.where(F.col("arrival") < F.lit(since)))
+    return upkeep.refresh_weekly_reports(spark, root, announced)
+
+
+def undo_file_load(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
+    """All landed files loaded, then one taken out again, by default the last to arrive."""
+    root = new_shared_dir(spark, "store")
+    landed = read_landed(spark, tables_dir)
+    file_name = file_name or uploads.last_file(landed, read_landing_events(spark, tables_dir))
+    upkeep.store_trips(spark, root, normalize.normalize_trips(landed))
+    return upkeep.undo_file_load(spark, root, landed, file_name)
+
+
+def reprocess_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines read again with further time formats."""
+    root = new_shared_dir(spark, "store")
+    upkeep.quarantine_lines(spark, root, normalize.quarantine_rows(read_landed(spark, tables_dir)))
+    return upkeep.reprocess_quarantine(spark, root)
+
+
+def replay_weekly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every valid request was answered from the files its store held by then."""
+    return replay.replay_weekly_requests(
+        read_requests(spark, tables_dir), read_landing_events(spark, tables_dir), read_landed(spark, tables_dir)
+    )
+
+
+# --- places ----------------------------------------------------------------------------------
+
+
+def similar_trip_groups(spark: SparkSession, tables_dir: str, per_degree: int = 10) -> DataFrame:
+    """Trips by origin cell, destination cell and hour of day."""
+    return places.similar_trip_groups(read_trips(spark, tables_dir), per_degree)
+
+
+def pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected areas where many trips start, each with its box."""
+    return places.pickup_zones(read_trips(spark, tables_dir))
+
+
+def repair_swapped_coordinates(spark: SparkSession, tables_dir: str, reach: float = 1.0) -> DataFrame:
+    """The trips with swapped ends put right, written as a new table."""
+    repaired = places.repair_swapped_ends(read_trips(spark, tables_dir), reach)
+    return tables.write_new_table(repaired, new_shared_dir(spark, "trips-repaired"))

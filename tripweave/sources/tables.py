@@ -24,8 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.schema import STORED_COLUMNS, STORED_SCHEMA
+from tripweave.session import new_shared_dir
 from tripweave.sources import fs
 
+# Side tables of at most so many rows are broadcast in joins.
+BROADCAST_ROWS = 200_000
+
 LOADED = "_LOADED"
 _LOAD = "load="
 
@@ -108,6 +112,12 @@ def write_new_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def side_table(df: DataFrame, name: str) -> DataFrame:
+    """A table to look values up in: written once, counted, and broadcast only if small."""
+    table = write_new_table(df, new_shared_dir(df.sparkSession, name))
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def read_trips_tables(spark: SparkSession, *paths: str) -> DataFrame:
     """Several stored trips tables read as one, for example the batch-loaded
     table and the folder a streaming ingest writes to (which must stay apart,
