@@ -89,8 +89,9 @@ def find_words(
     texts: pa.Array,
     separators: bytes = SPACES,
     prefix_lengths: tuple[int, ...] = (),
+    fold: bool = True,
 ) -> Words:
-    """Words of every text, with A-Z read as a-z."""
+    """Words of every text, with A-Z read as a-z unless ``fold`` is off."""
     data, bounds = text_buffer(texts)
     is_word = np.ones(256, bool)
     is_word[list(separators)] = False
@@ -107,7 +108,8 @@ def find_words(
     lengths = [None, *prefix_lengths]
     out = np.zeros((len(lengths), len(start)), np.uint64)
     codes = BYTE_CODES.copy()
-    codes[65:91] = BYTE_CODES[97:123]
+    if fold:
+        codes[65:91] = BYTE_CODES[97:123]
     at = 0
     while at < len(start):  # by slices, so that the powers needed stay few
         origin = start[at]
