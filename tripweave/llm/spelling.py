@@ -7,7 +7,8 @@ from the longer word). Joined with the reduced vocabulary this gives every pair
 that can be one edit apart, and some that are not; the words themselves decide.
 
 Neighbourhoods are numbers, not texts: the value of a changed word follows from that of
-the word in one step, so words of any length are cheap.
+the word in one step, so words of any length are cheap. The values of the unreduced words
+rule out most false pairs before any word is fetched.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ SYMBOLS = 8
 LEAST_LETTERS, LEAST_COUNT = 5, 3
 # A form has at least so many times the occurrences of the word it corrects.
 MORE_FREQUENT = 2
+BITMAP = 1 << 26
 _LETTERS_AT_ONCE = 1 << 16
+# Places of changes that have none of their own: equal reduced words, and deletions.
+_ANYWHERE, _DELETED = -1, -2
 
 
 def letter_runs(docs: DataFrame) -> DataFrame:
@@ -69,11 +73,12 @@ def group_spellings(words: DataFrame, least_letters: int = LEAST_LETTERS, least_
 def _near_words(vocabulary: DataFrame) -> DataFrame:
     """Both orders of every pair of words one edit apart: word, other, other_n."""
     reduced = vocabulary.select("id", "word")
-    changed = reduced.mapInArrow(_neighbourhoods, "id long, size int, code long")
-    plain = reduced.mapInArrow(_reduced_words, "other long, other_size int, code long")
+    plain = written(reduced.mapInArrow(_reduced_words, "other long, other_full long, other_size int, code long"), "reduced")
+    changed = reduced.mapInArrow(_neighbourhoods(_filled(plain)), "id long, full long, size int, place int, code long")
     # Words of equal length meet from both sides; one of the two is enough.
     once = (F.col("size") > F.col("other_size")) | (F.col("id") < F.col("other"))
-    pairs = changed.join(plain, "code").where(once).select("id", "other")
+    pairs = changed.join(plain, "code").where(once).select("id", "other", "full", "other_full", "size", "place")
+    pairs = pairs.mapInArrow(_one_edit_apart, "id long, other long")
     a, b = (vocabulary.select(F.col("id").alias(i), F.col("word").alias(w), F.col("n").alias(n)) for i, w, n in (("id", "word", "n"), ("other", "word_b", "n_b")))
     near = pairs.join(a, "id").join(b, "other").where(F.levenshtein("word", "word_b", 1) == 1)
     both = F.array(
@@ -83,6 +88,16 @@ def _near_words(vocabulary: DataFrame) -> DataFrame:
     return near.select(F.inline(both))
 
 
+def _filled(plain: DataFrame) -> np.ndarray:
+    """A bitmap of the reduced vocabulary, of a fixed size: what it lacks need not be joined."""
+    bucket = F.col("code").bitwiseAND(BITMAP - 1)
+    bits = plain.groupBy(F.shiftright(bucket, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(code & 63 AS int))")).alias("bits"))
+    rows = bits.toArrow()  # BITMAP / 64 rows at most
+    out = np.zeros(BITMAP // 64, np.uint64)
+    out[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
 def _roots(forms: DataFrame) -> DataFrame:
     """The last word reached from each one; every round doubles the steps taken."""
     while True:
@@ -105,8 +120,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids and sizes of a few words at a time, and the symbols of all their letters."""
-    symbols = _symbols()
+    """Ids and sizes of a few words at a time, and all their letters."""
     for batch in batches:
         words, ids = batch.column("word").to_pylist(), batch.column("id").to_numpy()
         sizes = np.array([len(w) for w in words], np.int64)
@@ -114,41 +128,86 @@ def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(words)]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b > a:
-                codes = np.frombuffer("".join(words[a:b]).encode("latin-1"), np.uint8)
-                yield ids[a:b], sizes[a:b], symbols[codes]
+                yield ids[a:b], sizes[a:b], np.frombuffer("".join(words[a:b]).encode("latin-1"), np.uint8)
 
 
-def _reduced_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, sizes, symbols in _letters(batches):
-        start = np.cumsum(sizes) - sizes
-        place = np.arange(len(symbols)) - np.repeat(start, sizes)
-        value = np.add.reduceat(symbols * _powers(BASE, int(sizes.max()))[place], start)
-        yield _rows(ids, sizes, sizes, value, ["other", "other_size", "code"])
+def _code(value: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What a reduced word is joined by: its value, told apart by its length."""
+    return mix(value ^ mix(lengths.astype(np.uint64)))
 
 
-def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The value of each reduced word, of its deletions and of its replacements."""
-    for ids, sizes, symbols in _letters(batches):
+def _rows(names: list[str], ids: np.ndarray, full: np.ndarray, sizes: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
+    columns = [ids, full.view(np.int64), sizes.astype(np.int32), *others]
+    columns[-1] = columns[-1].view(np.int64)
+    return pa.record_batch([pa.array(c) for c in columns], names)
+
+
+def _reduced_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    symbols = _symbols()
+    for ids, sizes, letters in _letters(batches):
         start = np.cumsum(sizes) - sizes
-        owner = np.repeat(np.arange(len(ids)), sizes)
-        power = _powers(BASE, int(sizes.max()))[np.arange(len(symbols)) - start[owner]]
-        terms = symbols * power
-        upto = np.cumsum(terms)
-        before = upto - terms - (upto - terms)[start][owner]
-        value = np.add.reduceat(terms, start)
-        after = value[owner] - before - terms
-        yield _rows(ids, sizes, sizes, value, ["id", "size", "code"])
-        # Taking any one of several equal symbols in a row gives the same word.
-        new = np.append(True, symbols[1:] != symbols[:-1])
-        new[start] = True
-        of = owner[new]
-        yield _rows(ids[of], sizes[of], sizes[of] - 1, (before + after * np.uint64(INVERSE))[new], ["id", "size", "code"])
-        for shift in range(1, SYMBOLS):
-            other = (symbols - np.uint64(1) + np.uint64(shift)) % np.uint64(SYMBOLS) + np.uint64(1)
-            yield _rows(ids[owner], sizes[owner], sizes[owner], value[owner] - terms + other * power, ["id", "size", "code"])
-
-
-def _rows(ids: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, value: np.ndarray, names: list[str]) -> pa.RecordBatch:
-    """``value`` is told apart by the length of the reduced word it stands for."""
-    code = mix(value ^ mix(lengths.astype(np.uint64)))
-    return pa.record_batch([pa.array(ids), pa.array(sizes.astype(np.int32)), pa.array(code.view(np.int64))], names)
+        power = _powers(BASE, int(sizes.max()))[np.arange(len(letters)) - np.repeat(start, sizes)]
+        full, value = (np.add.reduceat(codes * power, start) for codes in (letters.astype(np.uint64), symbols[letters]))
+        yield _rows(["other", "other_full", "other_size", "code"], ids, full, sizes, _code(value, sizes))
+
+
+def _neighbourhoods(filled: np.ndarray):
+    """The value of each reduced word, of its deletions and of its replacements, if the vocabulary may have it."""
+
+    def known(ids, full, sizes, places, code) -> pa.RecordBatch:
+        bit = code & np.uint64(BITMAP - 1)
+        hit = np.flatnonzero(filled[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
+        columns = (ids[hit], full[hit], sizes[hit], places[hit].astype(np.int32), code[hit])
+        return _rows(["id", "full", "size", "place", "code"], *columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _symbols()
+        for ids, sizes, letters in _letters(batches):
+            start = np.cumsum(sizes) - sizes
+            owner = np.repeat(np.arange(len(ids)), sizes)
+            place = np.arange(len(letters)) - start[owner]
+            power = _powers(BASE, int(sizes.max()))[place]
+            symbols = table[letters]
+            full, full_without = _deletions(letters.astype(np.uint64) * power, start, owner)
+            value, without = _deletions(symbols * power, start, owner)
+            yield known(ids, full, sizes, np.full(len(ids), _ANYWHERE), _code(value, sizes))
+            # Taking any one of several equal letters in a row gives the same word.
+            new = np.append(True, letters[1:] != letters[:-1])
+            new[start] = True
+            of = owner[new]
+            yield known(ids[of], full_without[new], sizes[of], np.full(len(of), _DELETED), _code(without[new], sizes[of] - 1))
+            for shift in range(1, SYMBOLS):
+                other = (symbols - np.uint64(1) + np.uint64(shift)) % np.uint64(SYMBOLS) + np.uint64(1)
+                changed = value[owner] + (other - symbols) * power
+                yield known(ids[owner], full[owner], sizes[owner], place, _code(changed, sizes[owner]))
+
+    return run
+
+
+def _deletions(terms: np.ndarray, start: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each word, and what it is without each of its letters."""
+    value, upto = np.add.reduceat(terms, start), np.cumsum(terms)
+    before = upto - terms - (upto - terms)[start][owner]
+    return value, before + (value[owner] - before - terms) * np.uint64(INVERSE)
+
+
+def _one_edit_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose full values differ by one letter at the place that was changed."""
+    for batch in batches:
+        full, other, size, place = (batch.column(c).to_numpy() for c in ("full", "other_full", "size", "place"))
+        apart = full.view(np.uint64) - other.view(np.uint64)
+        good = (place == _DELETED) & (apart == 0)
+        rows, at = np.flatnonzero((place != _DELETED) & (apart != 0)), 0
+        inverse = _powers(INVERSE, int(size.max(initial=0)) + 1)
+        fixed = rows[place[rows] >= 0]
+        good[fixed] = _is_letter(apart[fixed] * inverse[place[fixed]])
+        rows = rows[place[rows] == _ANYWHERE]
+        while len(rows):
+            good[rows] |= _is_letter(apart[rows] * inverse[at])
+            at += 1
+            rows = rows[~good[rows] & (size[rows] > at)]
+        yield pa.record_batch([batch.column(c) for c in ("id", "other")], ["id", "other"]).filter(pa.array(good))
+
+
+def _is_letter(difference: np.ndarray) -> np.ndarray:
+    return np.abs(difference.view(np.int64)) < 256
