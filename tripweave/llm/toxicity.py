@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tripweave.llm.tables import written
-from tripweave.llm.words import Words, find_words, small_batches
+from tripweave.llm.words import Words, find_words, small_batches, text_buffer
 
 # Most labelled documents, and most bytes of their texts, that training reads.
 TRAINING_DOCUMENTS = 6_000
@@ -121,6 +121,16 @@ class ToxicityModel:
 
 
 def train(texts: pa.Array, labels: np.ndarray, epochs: int | None = None, seed: int = 7) -> ToxicityModel:
+    """Fit the network to texts that fit in memory."""
+    parts = [_features(texts[k : k + 100]) for k in range(0, len(texts), 100)] or [_features(texts)]
+    buckets, language = (np.concatenate([p[k] for p in parts]) for k in (0, 2))
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
+    return train_on_buckets(buckets, first, language, labels, epochs, seed)
+
+
+def train_on_buckets(
+    buckets: np.ndarray, first: np.ndarray, language: np.ndarray, labels: np.ndarray, epochs: int | None = None, seed: int = 7
+) -> ToxicityModel:
     """Fit the network; every fifth text only sets the cuts by language."""
     epochs = epochs or int(np.clip(80_000 / max(len(labels), 1), 12, 40))
     rng = np.random.default_rng(seed)
@@ -132,9 +142,6 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int | None = None, seed:
         rng.normal(0, 0.1, len(WIDTHS) * FILTERS).astype(np.float32),
         -1.0,
     )
-    parts = [_features(texts[k : k + 100]) for k in range(0, len(texts), 100)] or [_features(texts)]
-    buckets, language = (np.concatenate([p[k] for p in parts]) for k in (0, 2))
-    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
     held = np.arange(len(labels)) % 5 == 4
     own = np.flatnonzero(~held)
     # Start from how much more often each bucket occurs in toxic texts, or rare languages are learned late.
@@ -146,7 +153,9 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int | None = None, seed:
         rng.shuffle(own)
         for at in range(0, len(own), 32):
             _step(model, squares, buckets, first, own[at : at + 32], labels, rate)
-    margin = model.pooled(buckets, first) @ model.output + model.offset
+    some = [slice(k, k + 100) for k in range(0, len(labels), 100)]
+    pooled = [model.pooled(buckets[first[k.start] : first[min(k.stop, len(labels))]], first[k.start : k.stop + 1] - first[k.start]) for k in some]
+    margin = np.concatenate([p @ model.output for p in pooled] or [np.zeros(0)]) + model.offset
     usual = _best_cut(margin[held], labels[held], 0.0)
     model.shifts[:] = usual
     for k in range(len(model.shifts)):
@@ -235,8 +244,8 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)).eqNullSafe(2)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on at most ``TRAINING_DOCUMENTS`` labelled documents, a third of them toxic if there are as many.
+def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``TRAINING_DOCUMENTS`` labelled documents, a third of them toxic if there are as many.
 
     A text that would take the sample over ``TRAINING_BYTES`` is left out, and the next
     ones are taken as far as they fit. Repeated rows count once.
@@ -259,8 +268,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             chosen.append(tuple(row))
             left -= size
     chosen = docs.sparkSession.createDataFrame(chosen, "place long, text_key long, toxic int")
-    rows = rows.join(chosen, key).orderBy(*key).select("text", "toxic").toArrow()
-    return train(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy().astype(np.int64))
+    return rows.join(chosen, key).orderBy(*key).select("text", "toxic")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on a bounded sample of the labelled documents.
+
+    Executors turn its texts into bucket numbers; only these come to the driver.
+    """
+    rows = training_sample(docs, labels).mapInArrow(_sample_features, "buckets binary, language int, toxic int").toArrow()
+    language, toxic = (rows.column(c).to_numpy().astype(np.int64) for c in ("language", "toxic"))
+    data, bounds = text_buffer(rows.column("buckets"))
+    del rows
+    per_word = 1 + len(PREFIXES)
+    return train_on_buckets(data.view(np.uint16).reshape(-1, per_word), bounds // (2 * per_word), language, toxic)
+
+
+def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        buckets, first, language = _features(batch.column("text"))
+        bounds = pa.py_buffer((first * 2 * buckets.shape[1]).astype(np.int32))
+        data = pa.py_buffer(buckets.astype(np.uint16).tobytes())
+        packed = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, bounds, data])
+        yield pa.record_batch([packed, pa.array(language.astype(np.int32)), batch.column("toxic")], ["buckets", "language", "toxic"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
