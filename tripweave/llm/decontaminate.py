@@ -1,11 +1,14 @@
 """Benchmark passages in documents, found by shared word n-grams and local alignment.
 
-All 3-word sequences of a benchmark item are its seeds, so a copy is found by any three
-words in a row that it kept, common ones included. A bitmap of fixed size lets the
-scan of the documents keep only texts that may hold a seed; a join on the seeds
-tells the items. Places with too few of the item's words for the least score are left
-out; the others are aligned with the item by the Smith-Waterman method over words, so
-copies with changed, missing or added words count as well.
+All 3-word sequences of a benchmark item are its seeds. How often each occurs in the
+documents tells the rare ones, the rarest of every few in a row. A document is aligned
+with an item if it has a rare seed of it, or two others near each other: common
+sequences alone join no document to an item, and an edited copy that lost its rare words
+is found by the others. Alignment is by the Smith-Waterman method over words, so copies
+with changed, missing or added words count as well.
+
+The documents are read twice: for the seeds in them, and again for the words of the few
+that are aligned. Bitmaps of fixed size let each scan pass over the rest.
 """
 
 from __future__ import annotations
@@ -14,13 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.llm.tables import packed, written
 from tripweave.llm.words import find_words, ngrams, small_batches
 
 SEED_WORDS = 3
+# A seed is rare if it is the rarest of some STRETCH seeds in a row. It is worth ENOUGH others.
+STRETCH, ENOUGH = 3, 2
 # Part of the best possible score that an alignment needs.
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -41,19 +46,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     items = written(items.mapInArrow(_item_words, "item_id long, item array<long>"), "items")
     seeds = written(items.mapInArrow(_seeds, "item_id long, seed long, place int, size int"), "seeds")
-    marks = np.zeros(BITMAP, bool)  # at most BITMAP numbers come to the driver
-    marks[[r[0] for r in seeds.select(F.col("seed").bitwiseAND(BITMAP - 1)).distinct().collect()]] = True
-    hits = texts.mapInArrow(_hits(np.packbits(marks)), "doc_id long, text_key long, words array<long>, seeds array<struct<seed: long, at: int>>")
-    hits = written(hits, "hits")
-    found = hits.select("doc_id", "text_key", F.inline("seeds")).join(seeds, "seed")
-    begin = F.col("at") - F.col("place")
-    places = found.withColumn("begin", begin).groupBy("doc_id", "text_key", "item_id", F.floor(begin / (2 * F.col("size"))).alias("part"))
-    places = places.agg(F.min("begin").alias("low"), F.max("begin").alias("high")).drop("part")
-    places = places.withColumnRenamed("doc_id", "_id").withColumnRenamed("text_key", "_key")
+    hits = texts.mapInArrow(_hits(_marks(seeds, F.col("seed"))), "doc_id long, text_key long, seeds array<struct<seed: long, at: int>>")
+    found = written(hits, "hits").select("doc_id", "text_key", F.inline("seeds"))
+    places = _places(found, _with_weights(seeds, found.groupBy("seed").agg(F.count("*").alias("n"))))
+    places = written(places.withColumnRenamed("doc_id", "_id").withColumnRenamed("text_key", "_key"), "places")
+    chosen = texts.mapInArrow(_words_of(_marks(places, F.col("_key"))), "doc_id long, text_key long, words array<long>")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     slack = F.lit(5) + F.floor(F.size("item") / 5)
     first = F.greatest(F.lit(0), F.col("low") - slack)
-    passages = hits.drop("seeds").join(places, same).join(items, "item_id").select(
+    passages = chosen.join(places, same).join(items, "item_id").select(
         "doc_id",
         "text_key",
         "item_id",
@@ -67,6 +68,37 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return scored.where(F.col("score") >= LEAST_SCORE).groupBy("doc_id", "text_key", "item_id").agg(F.max("score").alias("score"))
 
 
+def _marks(rows: DataFrame, value: Column) -> np.ndarray:
+    """A packed bitmap with the last bits of the given values; at most BITMAP numbers come to the driver."""
+    marks = np.zeros(BITMAP, bool)
+    marks[rows.select(value.bitwiseAND(BITMAP - 1).alias("at")).distinct().toArrow().column("at").to_numpy()] = True
+    return np.packbits(marks)
+
+
+def _with_weights(seeds: DataFrame, counts: DataFrame) -> DataFrame:
+    """The seeds with ``weight``: ENOUGH for the rarest of each STRETCH in a row, else 1."""
+    item = Window.partitionBy("item_id").orderBy("place")
+    seeds = seeds.join(counts, "seed").withColumn("least", F.min("n").over(item.rowsBetween(0, STRETCH - 1)))
+    rare = F.max("least").over(item.rowsBetween(1 - STRETCH, 0)) == F.col("n")
+    weight = F.when(rare | (F.col("size") < SEED_WORDS + ENOUGH - 1), ENOUGH).otherwise(1)
+    return seeds.select("item_id", "seed", "place", "size", weight.alias("weight"))
+
+
+def _places(found: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Where documents have seeds of an item whose weights reach ENOUGH.
+
+    Places are grouped in stretches of twice the item's size, and again in stretches
+    that begin halfway, so that the seeds of one copy are together in some group.
+    """
+    begin = F.col("at") - F.col("place")
+    shifted = F.explode(F.array(F.lit(0), F.col("size"))).alias("shift")
+    places = found.join(seeds, "seed").withColumn("begin", begin).select("*", shifted)
+    part = F.floor((F.col("begin") + F.col("shift")) / (2 * F.col("size"))).alias("part")
+    places = places.groupBy("doc_id", "text_key", "item_id", F.col("shift") > 0, part)
+    places = places.agg(F.min("begin").alias("low"), F.max("begin").alias("high"), F.sum("weight").alias("weight"))
+    return places.where(F.col("weight") >= ENOUGH).select("doc_id", "text_key", "item_id", "low", "high").distinct()
+
+
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     found = find_passages(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
@@ -106,7 +138,7 @@ def _grams(words: np.ndarray) -> np.ndarray:
 
 
 def _hits(packed: np.ndarray):
-    """Texts that may hold seeds: their words and the places of those seeds."""
+    """Texts that may hold seeds, and the places of those seeds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.unpackbits(packed).astype(bool)
@@ -120,15 +152,27 @@ def _hits(packed: np.ndarray):
             inside = at + SEED_WORDS <= words.first[text + 1]
             at, text = at[inside], text[inside]
             rows = np.unique(text)
-            lists = [pa.array(words.hashes[words.first[r] : words.first[r + 1]].view(np.int64)) for r in rows]
-            flat = pa.concat_arrays(lists) if lists else pa.array([], pa.int64())
-            own = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, lists)]), pa.int32()), flat)
             items = pa.StructArray.from_arrays(
                 [pa.array(grams[at].view(np.int64)), pa.array(at - words.first[text], pa.int32())], ["seed", "at"]
             )
             seeds = pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(text, rows), len(text)), pa.int32()), items)
             part = batch.take(pa.array(rows))
-            yield pa.record_batch([part.column("doc_id"), part.column("text_key"), own, seeds], ["doc_id", "text_key", "words", "seeds"])
+            yield pa.record_batch([part.column("doc_id"), part.column("text_key"), seeds], ["doc_id", "text_key", "seeds"])
+
+    return run
+
+
+def _words_of(packed: np.ndarray):
+    """The words of the texts whose keys are marked."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.unpackbits(packed).astype(bool)
+        for batch in batches:
+            marked = marks[batch.column("text_key").to_numpy() & (BITMAP - 1)]
+            for part in small_batches([batch.filter(pa.array(marked))]):
+                words = find_words(part.column("text"), NOT_WORDS)
+                lists = pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pa.array(words.hashes.view(np.int64)))
+                yield pa.record_batch([part.column("doc_id"), part.column("text_key"), lists], ["doc_id", "text_key", "words"])
 
     return run
 
