@@ -32,8 +32,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 1) ->
     keyed = packed(rows, _key=F.xxhash64(F.lit(seed), *rows.columns)).withColumn("_part", F.pmod("_key", F.lit(parts)))
     sizes = dict(keyed.groupBy("_part").count().collect())
     deal = rows.sparkSession.createDataFrame(communication_matrix(sizes, shards, seed), "_from long, _cuts array<long>")
-    place = F.row_number().over(Window.partitionBy("_part").orderBy(F.xxhash64("_key", F.lit("deal")), "_key")) - 1
-    dealt = keyed.withColumn("_place", place).join(deal, F.col("_part") == F.col("_from"))
+    # Equal rows have equal keys. Their numbers tell them apart before the part is permuted.
+    part = Window.partitionBy("_part")
+    numbered = keyed.withColumn("_number", F.row_number().over(part.orderBy("_key")))
+    place = F.row_number().over(part.orderBy(F.xxhash64("_key", "_number", F.lit("deal")), "_number")) - 1
+    dealt = numbered.withColumn("_place", place).join(deal, F.col("_part") == F.col("_from"))
     dealt = dealt.withColumn("shard", F.size(F.filter("_cuts", lambda cut: cut <= F.col("_place")))).select("row", "_key", "shard", "_part", "_place")
     # The second permutation: the shard in order of a new hash, cut into ranges that are numbered apart.
     dealt = dealt.withColumn("_order", F.xxhash64("_key", "_place", F.lit("slot")))
