@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tripweave.llm import decontaminate, importance, mixing, queries, repeated_text, secrets, sharding, signature_tree, toxicity, url_filter, words
 from tripweave.llm.pivot_index import similar_vectors
@@ -157,6 +158,15 @@ def test_shards_hold_every_row_once(spark, docs):
     assert sharding.shuffle_into_shards(empty(spark)).count() == 0
 
 
+def test_copies_of_a_row_are_spread_like_other_rows(spark):
+    """Of rows present twice about one pair in eight shares a shard, and as many stand side by side in none."""
+    rows = spark.range(4_000).unionByName(spark.range(4_000))
+    shards = sharding.shuffle_into_shards(rows).groupBy("id").agg(F.count_distinct("shard").alias("n")).where("n = 1").count()
+    assert abs(shards - 500) < 100
+    slots = collections.Counter(r["slot"] // 250 for r in sharding.shuffle_into_shards(rows).where("id < 400").collect())
+    assert len(slots) == 4 and max(slots.values()) < 270
+
+
 def test_shard_digests_describe_the_shuffled_documents(spark, docs, texts, workdir, monkeypatch):
     docs.write.parquet(f"{workdir}/documents.parquet")
     shuffled = []
@@ -190,6 +200,26 @@ def test_benchmark_copies_without_their_rare_words_are_found(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 1)] and 0.6 < found[0]["score"] < 0.8
 
 
+def test_edited_copies_are_found_as_by_aligning_all_pairs(spark):
+    rng = random.Random(11)
+    usual, unusual = [f"w{k}" for k in range(40)], [f"x{k}" for k in range(3_000)]
+    make = lambda n: [rng.choice(usual if rng.random() < 0.7 else unusual) for _ in range(n)]
+    items = [make(rng.randrange(12, 40)) for _ in range(40)]
+    texts = []
+    for k in range(400):
+        copy = [w for w in items[k % 40] for w in ([w] if rng.random() > 0.04 * (k % 9) else rng.choice([[], make(1), [w, *make(1)]]))]
+        texts.append(make(rng.randrange(60)) + (copy if k % 2 else []) + make(rng.randrange(60)))
+    hashed = lambda rows: decontaminate._padded(pa.array([[hash(w) for w in r] for r in rows], pa.list_(pa.int64())), 0)
+    want = set()
+    for i, item in enumerate(items):
+        scores = decontaminate.local_alignment(hashed([item] * len(texts)), hashed([t or ["-"] for t in texts]))
+        want |= {(int(d), i) for d in np.flatnonzero(scores >= decontaminate.LEAST_SCORE)}
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_passages(docs, bench).collect()}
+    assert len(want) > 150 and got <= want and len(got) >= 0.95 * len(want)
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 16))
@@ -234,8 +264,12 @@ def test_training_leaves_out_only_texts_that_do_not_fit(spark, monkeypatch):
     labels = spark.createDataFrame([(k, k % 2) for k in range(60)], "doc_id long, toxic int")
     usable = {r["doc_id"] for r in labels.where(~toxicity.held_out(labels["doc_id"])).collect()}
     monkeypatch.setattr(toxicity, "TRAINING_BYTES", 1_500)
-    monkeypatch.setattr(toxicity, "train", lambda texts, labels: dict(zip(texts.to_pylist(), labels.tolist(), strict=True)))
-    assert toxicity.fit_toxicity(docs, labels) == {t: k % 2 for k, t in rows if k in usable and k % 3}
+    sample = toxicity.training_sample(docs, labels)
+    assert dict(map(tuple, sample.collect())) == {t: k % 2 for k, t in rows if k in usable and k % 3}
+    table = sample.toArrow()
+    here = toxicity.train(table.column("text").combine_chunks(), table.column("toxic").to_numpy())
+    some = pa.array([t for _, t in rows])
+    assert (toxicity.fit_toxicity(docs, labels).scores(some) == here.scores(some)).all()
 
 
 def test_urls_follow_the_longest_rule_then_the_list(spark):
@@ -284,3 +318,11 @@ def test_every_place_of_a_value_is_judged(spark):
     judged = {r["place"]: (r["times"], r["secret"]) for r in secrets.find_secrets(docs.where("doc_id = 0"), model).collect()}
     assert judged[texts[0].index(key(900)) + 1] == (2, False)
     assert judged[texts[0].index(f'{key(900)}"') + 1] == (2, True)
+
+
+def test_a_text_with_very_many_candidates(spark):
+    """The time must not grow with the square of a text. All values are made up: hashes of small numbers."""
+    values = [hashlib.md5(str(k % 60_000).encode()).hexdigest() for k in range(100_000)]
+    docs = spark.createDataFrame([(1, " ".join(values))], "doc_id long, text string")
+    found = secrets.find_candidates(docs).select(F.sum("times"), F.max("place"), F.count("*"), F.max(F.length("before")), F.max(F.length("after"))).first()
+    assert tuple(found) == (2 * 80_000 + 20_000, 33 * 99_999 + 1, 100_000, 60, 60)

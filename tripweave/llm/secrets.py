@@ -8,13 +8,14 @@ words around it. Everything runs as DataFrame operations and Spark's own forest.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.llm.tables import written
@@ -45,20 +46,29 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     the value. Null and empty texts have none.
     """
     values, gaps = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.split("text", CANDIDATE, -1)
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), values.alias("values"), gaps.alias("gaps")).where(F.size("values") > 0)
-    steps = F.transform("values", lambda v, k: F.length(v) + F.length(F.get("gaps", k)))
-    ends = F.aggregate(steps, F.array(F.lit(0)), lambda done, step: F.concat(done, F.array(F.element_at(done, -1) + step)))
-    # The text again, as gap, value, gap, ...: nine of these are longer than AROUND.
-    parts = F.flatten(F.transform("gaps", lambda gap, k: F.array(gap, F.coalesce(F.get("values", k), F.lit("")))))
-    found = found.select("*", ends.alias("ends"), parts.alias("parts")).select("*", F.posexplode("values").alias("at", "value"))
-    gap = 2 * F.col("at") + 1
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), values.alias("values"), gaps.alias("gaps"), F.monotonically_increasing_id().alias("row"))
+
+    def near(places: list[tuple[str, Column]], cut: Callable[[Column, Column], Column]) -> Column:
+        """The pieces of the text at the given places, each cut to what can be near."""
+        pieces = [cut(F.coalesce(F.get(name, k), F.lit("")), F.lit(AROUND)) for name, k in places]
+        return cut(F.concat(*pieces), F.lit(AROUND))
+
+    def candidate(value: Column, k: Column) -> Column:
+        """A value with what four values before and after it, all longer than a quarter of AROUND, enclose."""
+        before = [piece for i in (4, 3, 2, 1) for piece in (("values", k - i), ("gaps", k - i + 1))]
+        after = [piece for i in (1, 2, 3, 4) for piece in (("gaps", k + i), ("values", k + i))]
+        step = F.length(F.get("gaps", k)) + F.length(value)
+        return F.struct(k.alias("k"), value.alias("value"), step.alias("step"), near(before, F.right).alias("before"), near(after, F.left).alias("after"))
+
+    found = found.where(F.size("values") > 0).select("doc_id", "row", F.inline(F.transform("values", candidate)))
+    upto = F.sum("step").over(Window.partitionBy("row").orderBy("k"))
     return found.select(
         "doc_id",
         "value",
-        F.size(F.filter("values", lambda v: v == F.col("value"))).alias("times"),
-        (F.get("ends", F.col("at")) + F.length(F.get("gaps", F.col("at"))) + 1).alias("place"),
-        F.right(F.array_join(F.slice("parts", F.greatest(F.lit(1), gap - 8), F.least(F.lit(9), gap)), ""), F.lit(AROUND)).alias("before"),
-        F.left(F.array_join(F.slice("parts", gap + 2, F.lit(9)), ""), F.lit(AROUND)).alias("after"),
+        F.count("*").over(Window.partitionBy("row", "value")).cast("int").alias("times"),
+        (upto - F.length("value") + 1).alias("place"),
+        "before",
+        "after",
     )
 
 
