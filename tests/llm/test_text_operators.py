@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tripweave.llm import decontaminate, importance, mixing, queries, repeated_text, secrets, sharding, signature_tree, toxicity, url_filter, words
@@ -286,12 +287,14 @@ def test_urls_follow_the_longest_rule_then_the_list(spark):
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([*enumerate(want), *enumerate(want)], "page_id int, url string")
+    pages = pages.withColumns({"best": F.lit("x"), "hits": F.lit(1)})
     got = url_filter.judge_urls(pages, listed, rules).collect()
     assert len(got) == 2 * len(want) and {r["page_id"]: tuple(r)[1:] for r in got} == dict(enumerate(want.values()))
 
 
 def test_secrets_are_told_from_words_and_numbers(spark):
     """All values are made up: hashes of small numbers, or words."""
+    spark.range(1).observe(Observation("rows"), F.count("*").alias("n")).collect()  # leaves a session that cannot be sent
     def row(k):
         key = hashlib.sha1(str(k).encode()).hexdigest()
         value, text = (key, f'then token = "{key}" came') if k % 2 else ("thelongwordlongword" + "abcdef"[k % 6], "then thelongwordlongword" + "abcdef"[k % 6] + " came")

@@ -116,7 +116,8 @@ def fit_secret_model(findings: DataFrame, seed: int = 1) -> SecretModel:
     together = VectorAssembler(inputCols=[*inputs, "near_words"], outputCol="features")
     forest = RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed, featureSubsetStrategy="sqrt")
     ready = together.transform(words.transform(table))
-    return SecretModel(PipelineModel([words, together, forest.fit(ready)]), dictionary)
+    # The copy lacks the training summary, which holds the session and so cannot always be sent to executors.
+    return SecretModel(PipelineModel([words, together, forest.fit(ready).copy()]), dictionary)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:

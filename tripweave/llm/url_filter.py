@@ -64,7 +64,7 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, rules: DataFrame) -> DataFr
     hits = possible_hits(lookups, entries).join(entries, "key")
     order = F.struct(F.length("rule").alias("length"), "rule", "verdict")
     judged = hits.groupBy("url").agg(F.max(order).alias("best"), F.count("*").alias("hits"))
-    return pages.join(judged, "url", "left").select(
+    return pages.select("page_id", "url").join(judged, "url", "left").select(
         "page_id",
         url_host(F.col("url")).alias("host"),
         url_path(F.col("url")).alias("path"),
