@@ -80,6 +80,10 @@ CASES = [
     (jobs.similar_trip_groups, sql.SIMILAR_TRIP_GROUPS),
     (jobs.pickup_zones, sql.PICKUP_ZONES),
     (jobs.repair_swapped_coordinates, sql.REPAIR_SWAPPED_COORDINATES),
+    (jobs.clean_trips_table, sql.CLEAN_TRIPS_TABLE),
+    (jobs.publish_anonymous_trips, sql.PUBLISH_ANONYMOUS_TRIPS),
+    (jobs.unusual_feed_days, sql.UNUSUAL_FEED_DAYS),
+    (jobs.month_first_report_errors, sql.MONTH_FIRST_REPORT_ERRORS),
 ]
 
 

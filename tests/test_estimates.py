@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
@@ -86,3 +87,15 @@ def test_forecast_weeks_follow_the_last_week_of_all_regions(spark):
     last = trips.agg(F.date_format(F.max(F.date_trunc("day", "datetime")), "yyyy/MM/dd")).first()[0]
     got = forecast.weekly_trip_forecast(trips, horizon=2).groupBy("region").agg(F.min("start_of_week").alias("w")).collect()
     assert len({r["w"] for r in got}) == 1 and got[0]["w"] > last
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_forecast_is_about_as_good_as_repeating_the_last_week(spark, scale):
+    trips = jobs.read_trips(spark, tables_dir(scale))
+    rows = forecast.weekly_forecast_accuracy(trips).collect()
+    tested = sorted({r["start_of_week"] for r in rows})
+    weekly = jobs.weekly_avg_all_regions(spark, tables_dir(scale)).where(F.col("start_of_week") < tested[0])
+    last = {r["region"]: r["last"] for r in weekly.groupBy("region").agg(F.max_by("average_trips", "start_of_week").alias("last")).collect()}
+    assert len(tested) == 4 and all(r["forecast"] >= 0 for r in rows)
+    assert sum(abs(r["forecast"] - r["actual"]) for r in rows) <= 1.25 * sum(abs(last[r["region"]] - r["actual"]) for r in rows)
+    assert forecast.weekly_forecast_accuracy(trips.limit(0)).count() == 0

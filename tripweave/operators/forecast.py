@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripweave.functions.calendar import trip_date, week_start_sunday
 from tripweave.operators.weekly import daily_counts, weekly_from_daily
 
 
@@ -42,3 +43,19 @@ def weekly_trip_forecast(trips: DataFrame, horizon: int = 4) -> DataFrame:
         F.round(F.greatest(line, F.lit(0.0)), 2).alias("forecast_trips"),
         F.col("fitted_weeks").cast("int").alias("fitted_weeks"),
     )
+
+
+def weekly_forecast_accuracy(trips: DataFrame, weeks: int = 4) -> DataFrame:
+    """What the forecast would have said for the last ``weeks`` weeks, made from the trips
+    before them alone, beside what came: region, start_of_week, forecast, actual."""
+    sunday = week_start_sunday(trip_date(F.col("datetime")))
+    latest = trips.select(F.max(sunday)).first()[0]
+    tested = F.date_sub(F.lit(latest).cast("date"), 7 * (weeks - 1))
+    before = trips.where(sunday < tested)
+    known = before.select(F.max(sunday)).first()[0]
+    ahead = weekly_trip_forecast(before, (latest - known).days // 7 if known else weeks)
+    daily = daily_counts(trips.where(F.col("region").isNotNull() & (sunday >= tested)), ["region"], keep_null_day=False)
+    actual = weekly_from_daily(daily, ["region"])
+    return actual.join(ahead, ["region", "start_of_week"]).select(
+        "region", "start_of_week", F.col("forecast_trips").alias("forecast"), F.col("average_trips").alias("actual")
+    )

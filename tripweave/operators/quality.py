@@ -154,3 +154,27 @@ def datasource_gaps(trips: DataFrame, min_days: int = 1) -> DataFrame:
         F.date_sub(F.col("next_day"), 1).alias("gap_end"),
         gap.cast("int").alias("gap_days"),
     )
+
+
+def unusual_feed_days(trips: DataFrame, weeks: int = 5) -> DataFrame:
+    """Days on which a data source delivered far fewer or more trips than on the same
+    weekday of the weeks before: datasource, date, trips, usual.
+
+    ``usual`` is the median of these weeks, and a day is unusual when it is off by more
+    than three times the square root of ``usual`` + 1. Days without trips count as 0. A
+    source is judged from ``weeks`` weeks after its first trip to the last day of any
+    source. Windows run over one row for each source and day.
+    """
+    from pyspark.sql import Window
+
+    dated = trips.where(F.col("datasource").isNotNull() & F.col("datetime").isNotNull())
+    counts = dated.groupBy("datasource", trip_date(F.col("datetime")).alias("date")).agg(F.count(F.lit(1)).alias("trips"))
+    spans = counts.groupBy("datasource").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    last = F.max("last").over(Window.partitionBy())
+    calendar = spans.withColumn("last", last).select("datasource", "first", F.explode(F.sequence("first", "last")).alias("date"))
+    days = calendar.join(counts, ["datasource", "date"], "left").withColumn("trips", F.coalesce("trips", F.lit(0)))
+    source = Window.partitionBy("datasource").orderBy("date")
+    before = F.sort_array(F.array(*[F.lag("trips", 7 * k).over(source) for k in range(1, weeks + 1)]))
+    judged = days.withColumn("usual", F.get(before, F.lit(weeks // 2))).where(F.date_diff("date", "first") >= 7 * weeks)
+    off = F.col("trips") - F.col("usual")
+    return judged.where(off * off > 9 * (F.col("usual") + 1)).select("datasource", "date", "trips", "usual")

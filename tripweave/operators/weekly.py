@@ -189,3 +189,25 @@ def top_regions_by_week(trips: DataFrame, k: int = 3) -> DataFrame:
     order = Window.partitionBy("week").orderBy(F.col("trips").desc(), F.col("region").asc_nulls_last())
     ranked = per_week.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(date_label(F.col("week")).alias("start_of_week"), "rank", "region", "trips")
+
+
+def month_first_errors(landed: DataFrame) -> DataFrame:
+    """The weekly report of every region with day-first times read as month first, beside
+    the right one: region, start_of_week, old_average, right_average.
+
+    Only valid day-first times whose day could be a month change. An average is null
+    where its report has no such row.
+    """
+    from tripweave.functions.times import parse_trip_time
+    from tripweave.operators.normalize import normalize_trips
+
+    trips = normalize_trips(landed.withColumn("written", F.col("datetime")), keep=["written"])
+    misread = F.coalesce(parse_trip_time(F.col("written"), ["MM-dd-yy HH:mm"]), F.col("datetime"))
+    old = trips.withColumn("datetime", F.when(F.col("datetime").isNotNull(), misread))
+    reports = [
+        weekly_from_region_days(region_days(t)).select(F.struct("region", "start_of_week").alias("key"), F.col("average_trips").alias(name))
+        for t, name in ((old, "old_average"), (trips, "right_average"))
+    ]
+    both = reports[0].unionByName(reports[1], allowMissingColumns=True).groupBy("key")
+    both = both.agg(F.max("old_average").alias("old_average"), F.max("right_average").alias("right_average"))
+    return both.select("key.region", "key.start_of_week", "old_average", "right_average")

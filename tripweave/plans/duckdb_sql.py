@@ -423,3 +423,49 @@ SELECT region, CASE WHEN os THEN origin_long ELSE origin_lat END AS origin_lat,
     CASE WHEN ds THEN destination_long ELSE destination_lat END AS destination_lat,
     CASE WHEN ds THEN destination_lat ELSE destination_long END AS destination_long,
     datetime, datasource, os AS origin_swapped, ds AS destination_swapped FROM judged"""
+
+_MONTH_FIRST = f"""CASE WHEN regexp_matches(trim(datetime), '^(0[1-9]|1[0-2])-[0-9]{{2}}-[0-9]{{2}} ') THEN
+    make_timestamp(year({_time('datetime')}), day({_time('datetime')}), month({_time('datetime')}),
+        hour({_time('datetime')}), minute({_time('datetime')}), 0.0) ELSE {_time('datetime')} END"""
+MONTH_FIRST_REPORT_ERRORS = f"""SELECT coalesce(o.region, r.region) AS region, coalesce(o.start_of_week, r.start_of_week) AS start_of_week,
+    o.average_trips AS old_average, r.average_trips AS right_average
+FROM ({weekly_of(f"SELECT NULLIF(region, '') AS region, {_MONTH_FIRST} AS datetime FROM raw_trips")}) o
+FULL JOIN ({weekly_of(f"SELECT NULLIF(region, '') AS region, {_time('datetime')} AS datetime FROM raw_trips")}) r
+ON o.region = r.region AND coalesce(o.start_of_week, '') = coalesce(r.start_of_week, '')"""
+
+UNUSUAL_FEED_DAYS = """WITH n AS (SELECT datasource, CAST(datetime AS DATE) AS date, count(*) AS trips FROM trips
+    WHERE datasource IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL),
+days AS (SELECT datasource, unnest(generate_series(min(date) + 35, (SELECT max(date) FROM n), INTERVAL 1 DAY))::DATE AS date FROM n GROUP BY 1),
+usual AS (SELECT d.datasource, d.date, CAST(median(coalesce(n.trips, 0)) AS BIGINT) AS usual
+    FROM days d CROSS JOIN generate_series(7, 35, 7) w(back)
+    LEFT JOIN n ON n.datasource = d.datasource AND n.date = d.date - CAST(back AS INTEGER) GROUP BY ALL)
+SELECT u.datasource, u.date, coalesce(n.trips, 0) AS trips, usual FROM usual u LEFT JOIN n ON n.datasource = u.datasource AND n.date = u.date
+WHERE (coalesce(n.trips, 0) - usual) ** 2 > 9 * (usual + 1)"""
+
+
+def _cells(per_degree: int) -> str:
+    sides = [f"{end}_{axis}" for end in ("origin", "destination") for axis in ("lat", "long")]
+    return ", ".join(f"CAST(floor({side} * {per_degree}) AS BIGINT) AS {side}_cell" for side in sides)
+
+
+_FOUR = "origin_lat_cell, origin_long_cell, destination_lat_cell, destination_long_cell"
+PUBLISH_ANONYMOUS_TRIPS = f"""WITH one AS (SELECT *, count(*) OVER (PARTITION BY {_FOUR}, hour) AS n FROM (
+    SELECT *, {_cells(10)}, CAST(hour(datetime) AS INTEGER) AS hour FROM (SELECT DISTINCT * FROM trips)
+    WHERE datetime IS NOT NULL AND {_on_earth('origin')} AND {_on_earth('destination')})),
+two AS (SELECT * EXCLUDE n, count(*) OVER (PARTITION BY {_FOUR}) AS n FROM one WHERE n < 10),
+three AS (SELECT {_cells(1)} FROM two WHERE n < 10)
+SELECT DISTINCT 1 AS level, {_FOUR}, hour, n AS trips FROM one WHERE n >= 10
+UNION ALL SELECT DISTINCT 2, {_FOUR}, NULL, n FROM two WHERE n >= 10
+UNION ALL SELECT 3, {_FOUR}, NULL, count(*) FROM three GROUP BY ALL HAVING count(*) >= 10"""
+
+_SPELLED = f"""SELECT t.* REPLACE (s.usual AS region) FROM trips t LEFT JOIN (
+    SELECT region AS written, first_value(region) OVER (PARTITION BY {_CANONICAL} ORDER BY count(*) DESC, region) AS usual
+    FROM trips WHERE region IS NOT NULL GROUP BY region) s ON t.region = s.written"""
+_REPAIRED = REPAIR_SWAPPED_COORDINATES.replace("FROM trips", "FROM spelled")
+CLEAN_TRIPS_TABLE = f"""WITH spelled AS ({_SPELLED}),
+repaired AS (SELECT * EXCLUDE (origin_swapped, destination_swapped) FROM ({_REPAIRED})),
+placed AS (SELECT *, CASE WHEN {_on_earth('origin')} THEN floor(origin_lat * 20) END AS i, CASE WHEN {_on_earth('origin')} THEN floor(origin_long * 20) END AS j FROM repaired),
+usual AS (SELECT DISTINCT ON (i, j) i, j, region AS usual FROM (SELECT i, j, region, count(*) AS n FROM placed WHERE region IS NOT NULL AND i IS NOT NULL GROUP BY ALL)
+    ORDER BY i, j, n DESC, region)
+SELECT DISTINCT coalesce(region, usual) AS region, origin_lat, origin_long, destination_lat, destination_long, datetime, datasource
+FROM placed LEFT JOIN usual ON placed.i = usual.i AND placed.j = usual.j"""

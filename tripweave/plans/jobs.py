@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.times import DEFAULT_TIME_FORMATS
 from tripweave.operators import (
     approx,
+    cleaning,
     forecast,
     landing,
     normalize,
@@ -589,3 +590,32 @@ def repair_swapped_coordinates(spark: SparkSession, tables_dir: str, reach: floa
     """The trips with swapped ends put right, written as a new table."""
     repaired = places.repair_swapped_ends(read_trips(spark, tables_dir), reach)
     return tables.write_new_table(repaired, new_shared_dir(spark, "trips-repaired"))
+
+
+def clean_trips_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A clean copy of the trips, written as a new table."""
+    return tables.write_new_table(cleaning.clean_trips(read_trips(spark, tables_dir)), new_shared_dir(spark, "trips-clean"))
+
+
+def publish_anonymous_trips(spark: SparkSession, tables_dir: str, fewest: int = 10) -> DataFrame:
+    """Coarse groups of trips for publication, written as a new table."""
+    groups = cleaning.anonymous_trips(read_trips(spark, tables_dir), fewest)
+    return tables.write_new_table(groups, new_shared_dir(spark, "trips-anonymous"))
+
+
+# --- checks of feeds and reports ----------------------------------------------------------------
+
+
+def unusual_feed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a data source delivered far fewer or more trips than usual."""
+    return quality.unusual_feed_days(read_trips(spark, tables_dir))
+
+
+def month_first_report_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly reports with times read as month first, beside the right ones."""
+    return weekly.month_first_errors(read_landed(spark, tables_dir))
+
+
+def weekly_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast of the past four weeks beside what came."""
+    return forecast.weekly_forecast_accuracy(read_trips(spark, tables_dir))
