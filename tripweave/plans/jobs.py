@@ -227,8 +227,8 @@ def materialize_weekly_reports(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def weekly_trip_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next weeks' average trips per active day for each region, from its trend."""
-    return forecast.weekly_trip_forecast(read_trips(spark, tables_dir))
+    """Next weeks' average trips per active day for each region, from its last weeks."""
+    return forecast.weekly_trip_forecast(read_trips(spark, tables_dir), level_weeks=forecast.LEVEL_WEEKS)
 
 
 # --- rankings and activity ----------------------------------------------------
