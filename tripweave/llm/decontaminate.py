@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.llm.tables import packed, written
-from tripweave.llm.words import find_words, ngrams, small_batches
+from tripweave.llm.words import find_words, small_batches
 
 SEED_WORDS = 3
 # A seed is rare if it is the rarest of some STRETCH seeds in a row. It is worth ENOUGH others.
