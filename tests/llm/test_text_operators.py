@@ -71,40 +71,48 @@ def test_word_longer_than_a_slice_and_small_batches():
 
 def similar_groups(texts):
     sets = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := word_list(t)) else set() for t in texts]
-    group = list(range(len(texts)))
+    group, links = list(range(len(texts))), [0] * len(texts)
     for a in range(len(sets)):
         for b in range(a):
             common = len(sets[a] & sets[b])
             if common and 100 * common >= 80 * len(sets[a] | sets[b]):
+                links[a], links[b] = links[a] + 1, links[b] + 1
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    return [(k, len(s), g) for k, (s, g) in enumerate(zip(sets, group, strict=True))]
+    return [(k, len(s), g, n) for k, (s, g, n) in enumerate(zip(sets, group, links, strict=True))]
 
 
-def test_similar_documents_equal_all_pairs(spark, docs, texts):
+@pytest.mark.parametrize("block", [signature_tree.CLUSTER_BLOCK, 3])
+def test_similar_documents_equal_all_pairs(spark, docs, texts, block, monkeypatch):
+    monkeypatch.setattr(signature_tree, "CLUSTER_BLOCK", block)
     want = similar_groups(texts)
     got = signature_tree.similarity_groups(docs).collect()
     assert sorted(map(tuple, got)) == want
     kept = signature_tree.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(k for k, n, g in want if g == k or not n)
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(k for k, n, g, _ in want if g == k or not n)
     assert signature_tree.similarity_groups(empty(spark)).count() == 0
 
 
-def test_tree_join_connects_what_all_pairs_connect():
+@pytest.mark.parametrize("left", [None, 0, 1, 90, 184])
+@pytest.mark.parametrize("edits", [0.001, 0.02, 0.08])
+def test_tree_join_finds_every_link(left, edits):
     rng = np.random.default_rng(5)
-    base = rng.integers(0, 1 << 60, 60).astype(np.uint64)
-    sets = [np.unique(np.where(rng.random(60) < 0.08, rng.integers(0, 1 << 60, 60).astype(np.uint64), base)) for _ in range(40)]
-    sets += [np.unique(rng.integers(0, 1 << 60, n).astype(np.uint64)) for n in (1, 5, 60, 300)]
-
-    def groups(links):
-        of = list(range(len(sets)))
-        for a, b in links:
-            of = [of[b] if g == of[a] else g for g in of]
-        return collections.Counter(frozenset(k for k, g in enumerate(of) if g == x) for x in of)
-
-    linked = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * (n := len(np.intersect1d(sets[a], sets[b]))) >= 80 * (len(sets[a]) + len(sets[b]) - n)]
-    assert groups(signature_tree.tree_join(sets)) == groups(linked)
+    base = rng.integers(0, 9_000, 60)
+    sets = [np.unique(np.where(rng.random(60) < edits, rng.integers(0, 9_000, 60), base)) for _ in range(180)]
+    sets += [np.unique(rng.integers(0, 9_000, n)) for n in (1, 5, 60, 300)]
+    sets = [sets[k] for k in rng.permutation(len(sets))]
+    copies = rng.integers(1, 4, len(sets))
+    links, group = [0] * len(sets), list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(np.intersect1d(sets[a], sets[b]))
+            if (left is None or b < left <= a) and 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+                links[a], links[b] = links[a] + copies[b], links[b] + copies[a]
+                group = [group[b] if g == group[a] else g for g in group]
+    got, reached = signature_tree.tree_join(sets, copies, left)
+    assert got.tolist() == links
+    assert len(set(zip(group, reached.tolist(), strict=True))) == len(set(group)) == len(set(reached.tolist()))
 
 
 def test_repeated_strings_equal_a_count_of_all_strings(spark, docs, texts, workdir):

@@ -8,12 +8,13 @@ is at least 80 %. The join is exact (up to 64-bit hashes) and has three steps:
    documents that share such a shingle are put in one cluster. Common shingles come
    last in that order, so a widespread passage does not join unrelated documents,
    and pairs whose token bitmaps rule a link out are left out.
-2. Each cluster gets a signature tree: leaves are documents, every node holds the
-   OR of the token bitmaps below it and the range of set sizes. Pairs of nodes are
-   visited from the root down; a pair is left when the largest overlap that its
-   bitmaps and sizes allow is too small, or when all below it are already
-   connected. What remains is compared exactly.
-3. The links found give the groups.
+2. Each cluster gets a signature tree: every node holds the OR of the token bitmaps
+   below it, the range of set sizes and the shingles that all below it have. Pairs of
+   nodes are visited from the root down. A pair is left when the largest overlap that
+   its bitmaps and sizes allow is too small, and linked as a whole when the shingles
+   common to all are enough. What remains is compared exactly at the leaves.
+3. Every link is counted for both of its documents, and the links give the groups. A
+   task returns one row for each of its texts, however many links it finds.
 
 Equal texts are compared once. A cluster of more than ``CLUSTER_BLOCK`` texts is cut
 into blocks, and every pair of blocks is a task of its own.
@@ -22,6 +23,7 @@ into blocks, and every pair of blocks is a task of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,18 +41,20 @@ PERCENT = 80
 # shingles: they decide how much is compared, never what is found.
 MARKS = 1 << 24
 COMMON_SHINGLES = 1 << 20
-CLUSTER_BLOCK = 10_000
+CLUSTER_BLOCK = 4_000
 TASK_TEXTS = 250
-FANOUT = 8
+# Documents in a leaf of a tree, and nodes below another.
+LEAF = 16
+FANOUT = 4
 # Texts with a common shingle are looked at pair by pair up to this number, else as one group.
 PAIRED = 16
 
 
 def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
     ``component_id`` is the smallest id that can be reached over links, its own
-    included. Null, empty and blank texts have no shingles and link with nothing;
+    included; ``n_links`` counts the other documents linked directly. Null, empty and blank texts have no shingles and link with nothing;
     a text of fewer than five words is one shingle. Repeated rows are separate
     documents. Other columns of the input are not read.
     """
@@ -59,6 +63,7 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
     )
 
 
@@ -84,7 +89,7 @@ def _text_key(text_col: str):
 
 
 def _classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """Shingle counts of all rows, and the component of every distinct text."""
+    """Shingle counts of all rows, and the component and links of every distinct text."""
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), _text_key(text_col).alias("text_key"), F.col(text_col).alias("text")
     )
@@ -94,12 +99,14 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Da
     )
     shared = sets.select("text_key", F.explode("prefix").alias("shingle")).repartition("shingle").sortWithinPartitions("shingle")
     clusters = connected_components(_possible(shared.mapInArrow(_sharing, "a long, b long, sure boolean"), sets))
-    first = sets.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("lowest"))
-    links = _links(texts, written(clusters.join(first, clusters["node"] == first["text_key"]), "clusters"))
+    first = sets.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("copies"))
+    links = written(_links(texts, written(clusters.join(first, clusters["node"] == first["text_key"]), "clusters")), "links")
     linked = connected_components(links).select(F.col("node").alias("text_key"), F.col("component").alias("root"))
-    lowest = first.join(linked, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
+    others = links.groupBy(F.col("a").alias("text_key")).agg(F.sum("links").alias("others"))
+    lowest = first.join(linked, "text_key", "left").join(others, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
     groups = lowest.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    return sets.drop("prefix", "bits"), lowest.join(groups, "root").select("text_key", "root", "component_id")
+    n_links = F.coalesce("others", F.lit(0)) + F.col("copies") - 1
+    return sets.drop("prefix", "bits"), lowest.join(groups, "root").select("text_key", "root", "component_id", n_links.alias("n_links"))
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -252,7 +259,10 @@ def _folded(bits: int, width: int) -> int:
 
 
 def _links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Enough of the links within each cluster to connect all that are linked."""
+    """For each text of a cluster, ``a``: its ``links`` to others, and ``b``, a text connected with it.
+
+    A text of a cluster in several blocks comes once for each pair of blocks.
+    """
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / CLUSTER_BLOCK).cast("int").alias("blocks"))
     blocks = clusters.drop("text_key").join(sizes, "component")
     blocks = blocks.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
@@ -260,134 +270,164 @@ def _links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     first = (F.col("text_key") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("lowest"))
     members = possible_hits(texts.withColumn("key", F.col("text_key")), blocks.select(F.col("node").alias("key")))
     members = members.drop("key").join(blocks, first).dropDuplicates(["node", "lowest"])
-    paired = members.select(
-        "text_key", "text", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    ).select(
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "text_key",
         "text",
+        "copies",
         F.concat_ws(" ", "component", F.least("block", "other"), F.greatest("block", "other")).alias("cluster"),
+        F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
     )
     grouped = paired.withColumn("task", F.pmod(F.hash("cluster"), F.lit(tasks))).groupBy("task")
-    return grouped.applyInArrow(_join_clusters, "a long, b long")
+    return grouped.applyInArrow(_join_clusters, "a long, b long, links long")
 
 
 def _join_clusters(table: pa.Table) -> pa.Table:
     shingles, owner = _shingles(table.column("text"))
     bounds = np.searchsorted(owner, np.arange(table.num_rows + 1))
+    numbers = np.unique(shingles, return_inverse=True)[1]
+    keys, copies, side = (table.column(c).to_numpy() for c in ("text_key", "copies", "side"))
     clusters: dict[str, list[int]] = {}
     for row, cluster in enumerate(table.column("cluster").to_pylist()):
         clusters.setdefault(cluster, []).append(row)
-    found: list[tuple[int, int]] = []
+    links, group = np.zeros(len(keys), np.int64), np.arange(len(keys))
     for rows in clusters.values():
-        found += ((rows[a], rows[b]) for a, b in tree_join([shingles[bounds[r] : bounds[r + 1]] for r in rows]))
-    keys = table.column("text_key").to_numpy()
-    pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pa.table({"a": keys[pairs[:, 0]], "b": keys[pairs[:, 1]]})
+        rows = np.array(sorted(rows, key=lambda r: side[r]))
+        left = None if side[rows[0]] == 0 else int((side[rows] < 0).sum())  # two blocks, or one with itself
+        links[rows], reached = tree_join([numbers[bounds[r] : bounds[r + 1]] for r in rows], copies[rows], left)
+        group[rows] = rows[reached]
+    return pa.table({"a": keys, "b": keys[group], "links": links})
 
 
+@dataclass
 class _Node:
-    """A part of the documents: OR of their bitmaps, range of their sizes."""
-
-    __slots__ = ("below", "bits", "docs", "largest", "slack", "smallest", "whole")
-
-    def __init__(self, docs: list[int], below: list[_Node], bits: int, smallest: int, largest: int, slack: int):
-        self.docs, self.below, self.bits = docs, below, bits
-        self.smallest, self.largest, self.slack = smallest, largest, slack
-        self.whole = len(docs) == 1  # all its documents are known to be connected
-
-
-def _tree(sets: list[np.ndarray]) -> _Node:
-    """Leaves in order of size and lowest shingle, which puts copies side by side."""
-    width = 1 << int(4 * max(map(len, sets))).bit_length()
-    leaves = []
-    for doc in sorted(range(len(sets)), key=lambda d: (len(sets[d]), int(sets[d][0]))):
-        marks = np.zeros(width, np.uint8)
-        marks[(sets[doc] & np.uint64(width - 1)).astype(np.int64)] = 1
-        bits = int.from_bytes(np.packbits(marks, bitorder="little").tobytes(), "little")
-        size = len(sets[doc])
-        leaves.append(_Node([doc], [], bits, size, size, size - bits.bit_count()))
-    level = leaves
-    while len(level) > 1:
-        parts = [level[k : k + FANOUT] for k in range(0, len(level), FANOUT)]
-        level = []
-        for part in parts:
-            bits = 0
-            for node in part:
-                bits |= node.bits
-            docs = [d for node in part for d in node.docs]
-            level.append(
-                _Node(docs, part, bits, part[0].smallest, part[-1].largest, max(node.slack for node in part))
-            )
-    return level[0]
-
-
-def tree_join(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links among sets of shingles that connect whatever all links would connect.
-
-    ``sets`` holds ascending arrays of distinct values, none empty.
+    """The documents from ``low`` to ``high``, in the order of the tree."""
+
+    low: int
+    high: int
+    below: list[_Node]
+    bits: int  # OR of their bitmaps
+    slack: int  # most shingles of one document that share a bit with another of it
+    smallest: int
+    largest: int
+    core: np.ndarray  # shingles that all of them have
+
+    def may_link(self, other: _Node) -> bool:
+        """Whether sizes and bitmaps allow a link between documents of the two nodes."""
+        if self.largest * 100 < PERCENT * other.smallest or other.largest * 100 < PERCENT * self.smallest:
+            return False
+        overlap = min((self.bits & other.bits).bit_count() + min(self.slack, other.slack), self.largest, other.largest)
+        return overlap * (100 + PERCENT) >= PERCENT * (self.smallest + other.smallest)
+
+    def all_link(self, other: _Node) -> bool:
+        """Whether what all documents have in common links every pair."""
+        needed = PERCENT * (self.largest + other.largest)
+        common = min(len(self.core), len(other.core))
+        if self is not other and common * (100 + PERCENT) >= needed:
+            common = len(np.intersect1d(self.core, other.core, assume_unique=True))
+        return common * (100 + PERCENT) >= needed
+
+
+class _Sets:
+    """Sets of shingle numbers, one after another in one array, with their links so far."""
+
+    def __init__(self, sets: list[np.ndarray], copies: np.ndarray):
+        self.items, self.copies = np.concatenate(sets), copies
+        self.size = np.array([len(s) for s in sets])
+        self.bounds = np.concatenate([[0], np.cumsum(self.size)])
+        self.width = 1 << int(4 * self.size.mean()).bit_length()
+        self.marks = np.zeros(int(self.items.max()) + 1, bool)
+        self.links = np.zeros(len(sets), np.int64)
+        self.group = np.arange(len(sets))
+
+    def tree(self, low: int, high: int) -> _Node:
+        level = [self._leaf(k, min(k + LEAF, high)) for k in range(low, high, LEAF)]
+        while len(level) > 1:
+            level = [self._above(level[k : k + FANOUT]) for k in range(0, len(level), FANOUT)]
+        return level[0]
+
+    def _leaf(self, low: int, high: int) -> _Node:
+        items, size = self.items[self.bounds[low] : self.bounds[high]], self.size[low:high]
+        used = np.zeros((high - low, self.width), bool)
+        used[np.repeat(np.arange(high - low), size), items & (self.width - 1)] = True
+        values, counts = np.unique(items, return_counts=True)
+        bits = int.from_bytes(np.packbits(used.any(0)).tobytes(), "big")
+        slack = int((size - used.sum(1)).max())
+        return _Node(low, high, [], bits, slack, int(size.min()), int(size.max()), values[counts == high - low])
+
+    def _above(self, below: list[_Node]) -> _Node:
+        bits, core = 0, below[0].core
+        for node in below:
+            bits |= node.bits
+            core = core if node is below[0] else np.intersect1d(core, node.core, assume_unique=True)
+        slack, smallest, largest = max(n.slack for n in below), min(n.smallest for n in below), max(n.largest for n in below)
+        return _Node(below[0].low, below[-1].high, below, bits, slack, smallest, largest, core)
+
+    def link(self, one: int, others: np.ndarray | slice) -> None:
+        self.links[one] += self.copies[others].sum()
+        self.links[others] += self.copies[one]
+        self._connect(one, others)
+
+    def link_all(self, a: _Node, b: _Node) -> None:
+        left, right = slice(a.low, a.high), slice(b.low, b.high)
+        self.links[left] += self.copies[right].sum()
+        if a is b:
+            self.links[left] -= self.copies[left]
+        else:
+            self.links[right] += self.copies[left].sum()
+            self._connect(a.low, right)
+        self._connect(b.low, left)
+
+    def _connect(self, one: int, others: np.ndarray | slice) -> None:
+        groups = self.group[others]
+        if (groups != self.group[one]).any():
+            groups = np.append(groups, self.group[one])
+            self.group[np.isin(self.group, groups)] = groups.min()
+
+    def compare(self, a: _Node, b: _Node) -> None:
+        """Link the documents of two leaves by their exact similarity."""
+        for one in range(a.low, a.high):
+            low = one + 1 if a is b else b.low
+            if low == b.high:
+                break
+            own = self.items[self.bounds[one] : self.bounds[one + 1]]
+            self.marks[own] = True
+            found = self.marks[self.items[self.bounds[low] : self.bounds[b.high]]]
+            common = np.add.reduceat(found, self.bounds[low : b.high] - self.bounds[low], dtype=np.int64)
+            self.marks[own] = False
+            linked = 100 * common >= PERCENT * (self.size[one] + self.size[low : b.high] - common)
+            if linked.any():
+                self.link(one, low + np.flatnonzero(linked))
+
+
+def tree_join(sets: list[np.ndarray], copies: np.ndarray, left: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, the number of others it links with, and a set that stands for its group.
+
+    ``sets`` holds ascending arrays of distinct numbers, none empty; set k counts as
+    ``copies[k]`` others. With ``left``, only the first so many sets are compared with
+    the rest, else all with each other.
     """
-    if len(sets) < 2:
-        return []
-    parent = list(range(len(sets)))
-    links: list[tuple[int, int]] = []
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    def link(a: int, b: int) -> None:
-        links.append((a, b))
-        parent[root(a)] = root(b)
-
-    if len(sets) > FANOUT:  # the most typical document first: most copies link with it
-        values, index, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        size = np.bincount(owner)
-        centre = int(np.argmax(np.bincount(owner, counts[index]) / size))
-        marks = np.zeros(len(values), bool)
-        marks[index[owner == centre]] = True
-        common = np.bincount(owner, marks[index]).astype(np.int64)
-        for other in np.flatnonzero(100 * common >= PERCENT * (size + size[centre] - common)):
-            if other != centre:
-                link(centre, int(other))
-
-    def connected(node: _Node) -> bool:
-        if not node.whole:
-            first = root(node.docs[0])
-            node.whole = all(root(d) == first for d in node.docs)
-        return node.whole
-
-    items: dict[int, frozenset] = {}
-
-    def members(doc: int) -> frozenset:
-        if doc not in items:
-            items[doc] = frozenset(sets[doc].tolist())
-        return items[doc]
-
-    top = _tree(sets)
-    waiting = [(top, top)]
+    if len(sets) < 2 or left in (0, len(sets)):
+        return np.zeros(len(sets), np.int64), np.arange(len(sets))
+    # In order of size and lowest shingle, which puts copies side by side.
+    side = np.arange(len(sets)) >= (left or 0)
+    order = np.lexsort(([s[0] for s in sets], [len(s) for s in sets], side))
+    found = _Sets([sets[k] for k in order], copies[order])
+    top = found.tree(left or 0, len(sets))
+    waiting = [(found.tree(0, left) if left else top, top)]
     while waiting:
         a, b = waiting.pop()
-        if connected(a) and connected(b) and root(a.docs[0]) == root(b.docs[0]):
+        if a is not b and not a.may_link(b):
             continue
-        if a is not b:
-            if a.largest * 100 < PERCENT * b.smallest or b.largest * 100 < PERCENT * a.smallest:
-                continue
-            # Common shingles set common bits; more than one on a bit count as slack.
-            overlap = min((a.bits & b.bits).bit_count() + min(a.slack, b.slack), a.largest, b.largest)
-            if overlap * (100 + PERCENT) < PERCENT * (a.smallest + b.smallest):
-                continue
-        if not a.below and not b.below:
-            x, y = a.docs[0], b.docs[0]
-            common = len(members(x) & members(y))
-            if 100 * common >= PERCENT * (a.largest + b.largest - common):
-                link(x, y)
+        if a.all_link(b):
+            found.link_all(a, b)
+        elif not a.below and not b.below:
+            found.compare(a, b)
         elif a is b:
             waiting += [(x, y) for k, x in enumerate(a.below) for y in a.below[k:]]
-        elif not b.below or (a.below and len(a.docs) >= len(b.docs)):
+        elif not b.below or (a.below and a.high - a.low >= b.high - b.low):
             waiting += [(x, b) for x in a.below]
         else:
             waiting += [(a, x) for x in b.below]
-    return links
+    links, group = np.empty_like(found.links), np.empty_like(found.group)
+    links[order], group[order] = found.links, order[found.group]
+    return links, group
