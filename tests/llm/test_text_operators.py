@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tripweave.llm import decontaminate, importance, mixing, queries, repeated_text, secrets, sharding, signature_tree, toxicity, url_filter, words
+from tripweave.llm import decontaminate, importance, mixing, pivot_index, queries, repeated_text, secrets, sharding, signature_tree, toxicity, url_filter, words
+from tripweave.llm.components import merged_groups
 from tripweave.llm.pivot_index import similar_vectors
 
 SCHEMA = "doc_id long, text string, source string, _id string"
@@ -229,7 +230,20 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(spark):
     assert len(want) > 150 and got <= want and len(got) >= 0.95 * len(want)
 
 
-def test_vectors_equal_brute_force(spark):
+def test_merged_groups_are_the_connected_ones():
+    rng = np.random.default_rng(8)
+    for n in (0, 30, 60, 200):
+        pairs, want = rng.integers(0, 100, (n, 2)), list(range(100))
+        for a, b in pairs:
+            low, high = sorted((want[a], want[b]))
+            want = [low if g == high else g for g in want]
+        half = merged_groups(np.arange(100), *pairs[: n // 2].T)
+        assert merged_groups(half, *pairs[n // 2 :].T).tolist() == want
+
+
+@pytest.mark.parametrize("block", [pivot_index.LIST_BLOCK, 20])
+def test_vectors_equal_brute_force(spark, block, monkeypatch):
+    monkeypatch.setattr(pivot_index, "LIST_BLOCK", block)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 16))
     rows = [(k, (centres[k % 12] + rng.normal(size=16) * 0.08).tolist()) for k in range(200)] + [(k, rng.normal(size=16).tolist()) for k in range(200, 260)]

@@ -1,7 +1,8 @@
-"""Connected components of a graph given as an edge table."""
+"""Connected components of a graph given as an edge table, or as arrays within a task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _mark(stars: DataFrame) -> tuple:
     """Count and checksum, equal for equal edge sets."""
     return tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def merged_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The groups of items after linking each ``a`` with its ``b``.
+
+    ``group`` has the smallest member of each item's group.
+    """
+    group = group.copy()
+    while (apart := group[a] != group[b]).any():
+        a, b = a[apart], b[apart]
+        low, high = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])
+        np.minimum.at(group, high, low)
+        while (group != group[group]).any():
+            group = group[group]
+    return group

@@ -2,14 +2,15 @@
 
 Reference points (pivots) are taken from a bounded sample of the vectors. Every
 vector is described by its nearest pivots in order of distance, and filed in the
-inverted lists of the ``HEAD`` nearest ones. Vectors of a list that share at least
-``SHARED`` of their ``NEAREST`` pivots are candidates; their cosine is then computed
-in double precision, so no pair below the threshold is ever returned. Every vector
-is indexed; close pairs are missed only when their nearest pivots differ, which
-``tests/llm`` measures against brute force.
+inverted lists of the ``HEAD`` nearest ones. Within a list the shared pivots of all
+vectors are counted. Those that share at least ``SHARED`` of their ``NEAREST`` pivots are
+candidates, and only their cosines are computed, in double precision, so no pair below
+the threshold ever links. Every vector is indexed; close pairs are missed only when
+their nearest pivots differ, which ``tests/llm`` measures against brute force.
 
 A list of the index of more than ``LIST_BLOCK`` vectors is cut into blocks, and each
-pair of blocks is compared in a task of its own. Equal vectors are compared once.
+pair of blocks is compared in a task of its own. It returns one row for each vector with
+links, not the pairs. Equal vectors are compared once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.llm.components import connected_components
+from tripweave.llm.components import connected_components, merged_groups
 from tripweave.llm.tables import written
 
 LEAST_COSINE = 0.9
@@ -29,8 +30,9 @@ LEAST_COSINE = 0.9
 FEWEST_PIVOTS, MOST_PIVOTS = 32, 2_048
 NEAREST = 12
 HEAD = 8
-SHARED = 2
+SHARED = 4
 LIST_BLOCK = 2_000
+AT_ONCE = 1 << 15  # candidates verified at once
 
 
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -53,8 +55,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     )
     distinct = written(distinct, "vectors")
     links = written(_links(distinct), "links")
-    both = links.union(links.select("b", "a", "b_copies", "a_copies"))
-    linked = both.groupBy(F.col("a").alias("key")).agg(F.sum("b_copies").alias("others"))
+    linked = links.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("others"))
     roots = connected_components(links.select("a", "b")).withColumnRenamed("node", "key")
     keys = distinct.drop("vector").join(linked, "key", "left").join(roots, "key", "left")
     keys = keys.withColumn("component", F.coalesce("component", "key"))
@@ -79,7 +80,10 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 
 
 def _links(distinct: DataFrame) -> DataFrame:
-    """``a``, ``b``, ``a_copies``, ``b_copies`` of each pair of different vectors that link."""
+    """For vectors with links, ``a``: their number, ``links``, and ``b``, a vector connected with it.
+
+    A vector comes once for each part of the index in which links of it were found.
+    """
     count = max(2, min(MOST_PIVOTS, max(FEWEST_PIVOTS, distinct.count() // 50)))
     sample = distinct.orderBy(F.xxhash64("key", F.lit("pivot")), "key").limit(count).select("vector").collect()
     pivots: dict[int, list] = {}
@@ -110,13 +114,13 @@ def _links(distinct: DataFrame) -> DataFrame:
     filed = filed.withColumn("block", F.pmod(F.hash("key"), F.col("blocks")))
     paired = filed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     groups = paired.groupBy("list", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return groups.applyInArrow(_compare, "a long, b long, a_copies long, b_copies long")
+    return groups.applyInArrow(_compare, "a long, b long, links long")
 
 
 def _compare(key: tuple, table: pa.Table) -> pa.Table:
     """Links between two blocks of a list (or within one).
 
-    A pair that shares several lists is returned by the first of them only.
+    A pair that shares several lists counts in the first of them only.
     """
     here, low, high = (k.as_py() for k in key)
     table = table.combine_chunks()
@@ -125,20 +129,27 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     units = _unit(table.column("vector").chunk(0))
     near = np.array(table.column("near").to_pylist())
     lists = np.array(table.column("lists").to_pylist())
+    pivots, number = np.unique(near, return_inverse=True)
+    filed = np.zeros((len(keys), len(pivots)), np.float32)
+    filed[np.arange(len(keys))[:, None], number.reshape(near.shape)] = 1
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    found = []
+    links, group = np.zeros(len(keys), np.int64), np.arange(len(keys))
     for at in range(0, len(left), 256):
         rows = left[at : at + 256]
-        a, b = np.nonzero(units[rows] @ units[right].T >= LEAST_COSINE - 1e-9)
-        a, b = rows[a], right[b]
-        once = keys[a] < keys[b] if low == high else np.ones(len(a), bool)
-        a, b = a[once], b[once]
-        shared = (near[a][:, :, None] == near[b][:, None, :]).sum((1, 2))
-        a, b = (x[shared >= min(SHARED, near.shape[1])] for x in (a, b))
-        same = lists[a][:, :, None] == lists[b][:, None, :]
-        first = np.where(same.any(2), lists[a], np.iinfo(np.int64).max).min(1) == here
-        a, b = a[first], b[first]
-        exact = np.einsum("ij,ij->i", units[a], units[b]) >= LEAST_COSINE
-        found.append(np.column_stack([keys[a], keys[b], copies[a], copies[b]])[exact])
-    out = np.concatenate(found) if found else np.zeros((0, 4), np.int64)
-    return pa.table(dict(zip(("a", "b", "a_copies", "b_copies"), out.T, strict=True)))
+        some, others = np.nonzero(filed[rows] @ filed[right].T >= min(SHARED, near.shape[1]))
+        some, others = rows[some], right[others]
+        if low == high:
+            once = some < others
+            some, others = some[once], others[once]
+        for k in range(0, len(some), AT_ONCE):
+            a, b = some[k : k + AT_ONCE], others[k : k + AT_ONCE]
+            linked = np.einsum("ij,ij->i", units[a], units[b]) >= LEAST_COSINE
+            a, b = a[linked], b[linked]
+            same = lists[a][:, :, None] == lists[b][:, None, :]
+            first = np.where(same.any(2), lists[a], np.iinfo(np.int64).max).min(1) == here
+            a, b = a[first], b[first]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            group = merged_groups(group, a, b)
+    found = links > 0
+    return pa.table({"a": keys[found], "b": keys[group[found]], "links": links[found]})
