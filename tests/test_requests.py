@@ -1,8 +1,12 @@
+import collections
 import datetime as dt
 import json
+import unicodedata
+
+import pytest
 
 from tests.conftest import make_trips, tables_dir
-from tripweave.operators import requests
+from tripweave.operators import requests, suggestions
 from tripweave.operators.filters import BoundingBox, filter_bbox
 from tripweave.operators.weekly import weekly_average
 from tripweave.plans import jobs
@@ -107,3 +111,44 @@ def test_corner_far_out_of_range_answers_like_the_single_report(spark):
     got = {r["request_id"]: r["matched"] for r in requests.request_trip_matches(req, trips).collect()}
     whole = [BoundingBox(-1e13, -1e13, 1e13, 1e13), BoundingBox(0.0, 0.0, 1e13, 500.0)]
     assert got == {k + 1: filter_bbox(trips, box).count() for k, box in enumerate(whole)}
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def _suggested(asked, known):
+    form = lambda t: unicodedata.normalize("NFC", t).strip().lower()
+    out = set()
+    for text, n in asked.items():
+        if text not in known:
+            distance, _, region = min((_edits(form(text), form(r)), -trips, r) for r, trips in known.items())
+            out.add((text, n, distance, region if 3 * distance <= len(form(text)) else None))
+    return out
+
+
+@pytest.mark.parametrize("block", [suggestions.BLOCK, 2])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_suggested_regions_equal_all_comparisons(spark, scale, block, monkeypatch):
+    monkeypatch.setattr(suggestions, "BLOCK", block)
+    counts = [
+        collections.Counter(r["region"] for r in spark.read.parquet(f"{tables_dir(scale)}/{t}.parquet").select("region").collect() if r["region"] is not None)
+        for t in ("weekly_requests", "trips")
+    ]
+    got = [tuple(r) for r in jobs.suggest_requested_regions(spark, tables_dir(scale)).collect()]
+    assert len(got) == len(set(got)) > 0 and set(got) == _suggested(*counts)
+
+
+def test_suggested_regions_of_made_up_texts(spark):
+    asked = ["Zürich", "Zu\u0308rich ", "zurich", "Bsael", "Xy", "", None, "Bern", "zurich"]
+    trips = make_trips(spark, [(r, None, None, None, None, None, None) for r in ["Zürich", "Basel", "basel", "basel", "Bern", None]])
+    req = _requests(spark, [("lite", r, None, None, None, None) for r in asked])
+    got = {r["requested"]: tuple(r)[1:] for r in suggestions.suggest_requested_regions(req, trips).collect()}
+    assert got == {"Zu\u0308rich ": (1, 0, "Zürich"), "zurich": (2, 1, "Zürich"), "Bsael": (1, 2, None), "Xy": (1, 4, None), "": (1, 4, None)}
+    none = suggestions.suggest_requested_regions(req, trips.limit(0)).collect()
+    assert len(none) == 7 and all(r["distance"] is None and r["suggestion"] is None for r in none)

@@ -27,6 +27,7 @@ from tripweave.operators import (
     rankings,
     replay,
     requests,
+    suggestions,
     uploads,
     weekly,
 )
@@ -418,6 +419,11 @@ def weekly_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     return requests.classify_requests(read_requests(spark, tables_dir))
 
 
+def suggest_requested_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region probably meant by each requested text that matches no trip."""
+    return suggestions.suggest_requested_regions(read_requests(spark, tables_dir), read_trips(spark, tables_dir))
+
+
 def weekly_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly rows for every valid request, in one batch."""
     return requests.weekly_report_requests(read_requests(spark, tables_dir), read_trips(spark, tables_dir))
