@@ -282,9 +282,10 @@ def _links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def _join_clusters(table: pa.Table) -> pa.Table:
-    shingles, owner = _shingles(table.column("text"))
-    bounds = np.searchsorted(owner, np.arange(table.num_rows + 1))
-    numbers = np.unique(shingles, return_inverse=True)[1]
+    sets: list[np.ndarray] = []
+    for batch in small_batches(table.select(["text"]).to_batches()):
+        shingles, owner = _shingles(batch.column("text"))
+        sets += np.split(shingles, np.searchsorted(owner, np.arange(1, batch.num_rows)))
     keys, copies, side = (table.column(c).to_numpy() for c in ("text_key", "copies", "side"))
     clusters: dict[str, list[int]] = {}
     for row, cluster in enumerate(table.column("cluster").to_pylist()):
@@ -293,7 +294,7 @@ def _join_clusters(table: pa.Table) -> pa.Table:
     for rows in clusters.values():
         rows = np.array(sorted(rows, key=lambda r: side[r]))
         left = None if side[rows[0]] == 0 else int((side[rows] < 0).sum())  # two blocks, or one with itself
-        links[rows], reached = tree_join([numbers[bounds[r] : bounds[r + 1]] for r in rows], copies[rows], left)
+        links[rows], reached = tree_join([sets[r] for r in rows], copies[rows], left)
         group[rows] = rows[reached]
     return pa.table({"a": keys, "b": keys[group], "links": links})
 
@@ -328,10 +329,10 @@ class _Node:
 
 
 class _Sets:
-    """Sets of shingle numbers, one after another in one array, with their links so far."""
+    """Sets of shingles, numbered and one after another in one array, with their links so far."""
 
     def __init__(self, sets: list[np.ndarray], copies: np.ndarray):
-        self.items, self.copies = np.concatenate(sets), copies
+        self.items, self.copies = np.unique(np.concatenate(sets), return_inverse=True)[1], copies
         self.size = np.array([len(s) for s in sets])
         self.bounds = np.concatenate([[0], np.cumsum(self.size)])
         self.width = 1 << int(4 * self.size.mean()).bit_length()
@@ -402,7 +403,7 @@ class _Sets:
 def tree_join(sets: list[np.ndarray], copies: np.ndarray, left: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """For each set, the number of others it links with, and a set that stands for its group.
 
-    ``sets`` holds ascending arrays of distinct numbers, none empty; set k counts as
+    ``sets`` holds ascending arrays of distinct values, none empty; set k counts as
     ``copies[k]`` others. With ``left``, only the first so many sets are compared with
     the rest, else all with each other.
     """
