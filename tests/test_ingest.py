@@ -78,8 +78,10 @@ def test_route_landing_files_once_per_file(spark, workdir):
     rows = report.collect()
     lite = sum(r["rows_loaded"] for r in rows if r["target"] == "lite")
     other = sum(r["rows_loaded"] for r in rows if r["target"] != "lite")
-    assert tables.read_trips_table(spark, f"{workdir}/trips").count() == lite
-    assert wh.read(spark).count() == other
+    local, remote = tables.read_trips_table(spark, f"{workdir}/trips"), wh.read(spark)
+    assert (local.count(), remote.count()) == (lite, other)
+    announced = jobs.read_landed(spark, folder).join(jobs.read_landing_events(spark, folder), "file_name", "left_semi")
+    assert as_set(local.unionByName(remote)) == as_set(normalize_trips(announced))
     assert len({r["file_name"] for r in rows}) == len(rows)
 
 

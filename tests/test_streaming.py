@@ -69,8 +69,8 @@ def test_landing_report_and_quarantine_streams(spark, workdir):
     bad = streams.read_quarantine(spark, f"{workdir}/bad")
     assert as_set(bad) == as_set(normalize.quarantine_rows(landed))
     good = tables.read_trips_table(spark, f"{workdir}/good")
-    flagged = normalize.with_reason(landed).where("reason IS NOT NULL").count()
-    assert good.count() + flagged == landed.count()
+    right = normalize.with_reason(landed).where("reason IS NULL")
+    assert as_set(good) == as_set(normalize.normalize_trips(right))
 
 
 def test_landing_ingest_loads_each_file_once(spark, workdir):

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripweave.functions.calendar import week_start_sunday
 from tripweave.functions.times import DEFAULT_TIME_FORMATS
 from tripweave.operators.landing import file_region_counts
-from tripweave.operators.normalize import normalize_trips, with_reason
+from tripweave.operators.normalize import normalize_trips, reread_lines
 from tripweave.operators.weekly import weekly_from_daily
 from tripweave.schema import STORED_COLUMNS
 from tripweave.sources.tables import read_trips_table
@@ -158,15 +158,15 @@ def quarantine_stream(
     trips_root, quarantine_root = trips_dir.rstrip("/"), quarantine_dir.rstrip("/")
 
     def split(batch: DataFrame, epoch_id: int) -> None:
-        flagged = with_reason(batch, formats).persist(StorageLevel.MEMORY_AND_DISK)
+        # Each row is parsed once; a part lost with its executor is parsed again from the batch.
+        lines = reread_lines(batch, formats).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            good = normalize_trips(flagged.where(F.col("reason").isNull()), formats)
+            good = lines.where(F.col("reason").isNull()).select("trip.*")
             good.write.mode("overwrite").parquet(f"{trips_root}/epoch={epoch_id}")
-            flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-                f"{quarantine_root}/epoch={epoch_id}"
-            )
+            bad = lines.where(F.col("reason").isNotNull()).drop("trip")
+            bad.write.mode("overwrite").parquet(f"{quarantine_root}/epoch={epoch_id}")
         finally:
-            flagged.unpersist()
+            lines.unpersist()
 
     writer = landed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(split)
     return _finish(_trigger(writer, trigger).start(), trigger)
