@@ -3,6 +3,7 @@ include null, empty, repeated and very short texts."""
 
 import collections
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -95,6 +96,37 @@ def test_similar_documents_equal_all_pairs(spark, docs, texts, block, monkeypatc
     assert signature_tree.similarity_groups(empty(spark)).count() == 0
 
 
+def test_texts_made_of_widespread_lines_stay_apart(spark, monkeypatch):
+    """Texts that share lines with many others (all made up) are not compared unless they may link."""
+    lines = [" ".join(f"w{line}x{k}" for k in range(60)) for line in range(12)]
+    texts = ["\n".join(three) for three in itertools.combinations(lines, 3)]
+    texts += [f"{t} end" for t in texts[:20]]
+    compared, links = [], signature_tree._links
+    monkeypatch.setattr(signature_tree, "_links", lambda t, clusters: compared.append(clusters.count()) or links(t, clusters))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(map(tuple, signature_tree.similarity_groups(docs).collect())) == similar_groups(texts)
+    assert compared == [40]
+
+
+def test_possible_links_connect_all_that_bitmaps_allow():
+    rng = np.random.default_rng(3)
+    base = [rng.integers(0, 1 << 40, n).astype(np.uint64) for n in (3, 7, 9, 60, 70, 200, 250)]
+    sets = [np.unique(np.where(rng.random(len(b)) < edits, rng.integers(0, 1 << 40, len(b)).astype(np.uint64), b)) for b in base for edits in (0, 0.02, 0.05, 0.3, 0.9)]
+    sets.sort(key=len)
+    size, bits = [len(s) for s in sets], [signature_tree._bitmap(s) for s in sets]
+    want = [
+        (a, b)
+        for b in range(len(sets))
+        for a in range(b)
+        if size[a] * 100 >= 80 * size[b] and signature_tree.most_common(size[a], bits[a], size[b], bits[b]) * 180 >= 80 * (size[a] + size[b])
+    ]
+    got = signature_tree.possible_links(np.array(size), bits)
+    alone = np.arange(len(sets))
+    assert set(zip(*got.tolist(), strict=True)) <= set(want)
+    groups = [merged_groups(alone, *np.array(pairs)).tolist() for pairs in (got, list(zip(*want, strict=True)))]
+    assert groups[0] == groups[1] and 1 < len(set(groups[0])) < len(sets)
+
+
 @pytest.mark.parametrize("left", [None, 0, 1, 90, 184])
 @pytest.mark.parametrize("edits", [0.001, 0.02, 0.08])
 def test_tree_join_finds_every_link(left, edits):
