@@ -2,65 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.functions.calendar import date_label, week_start_sunday
+from tripweave.functions.calendar import trip_date, week_start_sunday
 from tripweave.operators.landing import first_notifications
 from tripweave.operators.normalize import normalize_trips
-from tripweave.operators.requests import FILTER_COLUMNS, filter_daily_counts, request_filters
+from tripweave.operators.ranges import daily_counts_in_ranges
+from tripweave.operators.requests import BOX_COLUMNS, dated_rows, filter_ranges, request_filters
+from tripweave.operators.weekly import weekly_from_daily
 from tripweave.session import new_shared_dir
 from tripweave.sources.tables import write_new_table
 
-# Stands for the week of trips without a time, so that weeks can be compared as numbers.
-NO_WEEK = -(10**6)
-
 
 def replay_weekly_requests(requests: DataFrame, events: DataFrame, landed: DataFrame) -> DataFrame:
     """The weekly rows each valid request was answered with: request_id, start_of_week, average_trips.
 
-    A store holds the trips of a file from its first notification on. Trips are counted
-    once for each distinct filter, store, day and arrival. An average is the week's trips
-    over its active days, and both only grow as files arrive: an arrival adds its trips,
-    and the first one for a day adds the day. Requests are put among the arrivals and
-    read the running totals. These run over the days before the request first and then
-    within its day, so that even a filter most requests share is split by day.
+    A store holds the trips of a file from its first notification on. The store and the
+    latest arrival that a request could see are bounds like those of its box, so the
+    trips it read are counted directly.
     """
-    files = first_notifications(events).select("file_name", (F.col("target") == "lite").alias("local"), "arrival")
+    spark = requests.sparkSession
+    arrival = F.unix_micros("arrival").alias("arrival")
+    files = first_notifications(events).select("file_name", (F.col("target") == "lite").cast("int").alias("local"), arrival)
     trips = normalize_trips(landed, keep=["file_name"]).join(files, "file_name")
-    local = F.coalesce(F.col("backend") == "lite", F.lit(True)).alias("local")
-    asked = request_filters(requests, keep=["requested_at", "backend"]).where("valid")
-    filters = asked.select("fkey", *FILTER_COLUMNS).distinct()
-
-    keys = ["fkey", "local", "week"]
-    week = F.coalesce(F.unix_date(week_start_sunday(F.col("date"))), F.lit(NO_WEEK)).alias("week")
-    counts = filter_daily_counts(trips, filters, by=["local", "arrival"]).select("fkey", "local", week, "date", "arrival", "rows")
-    counts = write_new_table(counts, new_shared_dir(requests.sparkSession, "arrived"))
-    first = counts.groupBy(*keys, "date").agg(F.min("arrival").alias("at"))
-    added = counts.select(*keys, F.col("arrival").alias("at"), "rows", F.lit(0).alias("days")).unionByName(
-        first.select(*keys, "at", F.lit(0).alias("rows"), F.lit(1).alias("days"))
-    )
-    added = added.groupBy(*keys, "at").agg(F.sum("rows").alias("rows"), F.sum("days").alias("days"))
+    trips = trips.select(trip_date(F.col("datetime")).alias("date"), "region", *BOX_COLUMNS, "local", "arrival")
+    trips = write_new_table(trips, new_shared_dir(spark, "arrived"))
 
-    readers = asked.select("request_id", "fkey", local, F.col("requested_at").alias("at")).join(
-        added.select(*keys).distinct(), ["fkey", "local"]
-    )
-    nothing = {"rows": F.lit(0).cast("long"), "days": F.lit(0).cast("long")}
-    line = readers.withColumns(nothing).unionByName(added.withColumn("request_id", F.lit(None).cast("long")))
-    line = line.withColumn("day", F.floor(F.unix_seconds("at") / 86400))
-    per_day = line.groupBy(*keys, "day").agg(F.sum("rows").alias("rows"), F.sum("days").alias("days"))
-    earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select(
-        *keys, "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("rows", "days")]
-    )
-    # Up to and including arrivals at the very time of the request.
-    so_far = Window.partitionBy(*keys, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    read = line.withColumns({c: F.sum(c).over(so_far) for c in ("rows", "days")}).where("request_id is not null")
-    read = read.join(per_day, [*keys, "day"])
-    total, days = F.col("rows") + F.col("rows_before"), F.col("days") + F.col("days_before")
-    dated = F.col("week") != NO_WEEK
-    return read.where(total > 0).select(
+    local = F.coalesce(F.col("backend") == "lite", F.lit(True)).cast("int")
+    asked = request_filters(requests, keep=["requested_at", "backend"]).where("valid").select(
+        F.monotonically_increasing_id().alias("id"),
         "request_id",
-        F.when(dated, date_label(F.date_from_unix_date("week"))).alias("start_of_week"),
-        F.when(dated, F.round(total / days, 2)).otherwise(0.0).alias("average_trips"),
+        *filter_ranges(),
+        local.alias("local_lo"),
+        local.alias("local_hi"),
+        F.lit(None).cast("long").alias("arrival_lo"),
+        F.unix_micros("requested_at").alias("arrival_hi"),
     )
+    asked = write_new_table(asked, new_shared_dir(spark, "asked"))
+    daily = daily_counts_in_ranges(trips, asked, [*BOX_COLUMNS, "local", "arrival"])
+    week = week_start_sunday(F.col("date")).alias("start_of_week")
+    weekly = weekly_from_daily(daily.select("id", week, dated_rows().alias("trips")), ["id"])
+    return asked.join(weekly, "id").select("request_id", "start_of_week", "average_trips")

@@ -7,15 +7,9 @@ per *distinct filter*:
 
 * region-only filters join the (region, day) aggregate of the trips, which is
   tiny compared with the trips;
-* box filters (with or without a region) run a grid-bucketed range join. Each
-  box is covered by at most ``MAX_CELLS_PER_BOX`` cells of the finest grid
-  level that allows it; each trip is keyed by the cell of its origin at every
-  level in use. An equi-join on (level, cell) yields candidate pairs, and the
-  exact predicate (both ends inside, edges included, region if given) keeps the
-  matches. No cross join is formed: a trip only meets boxes whose cells contain
-  its origin.
-
-Adaptive execution picks the join from measured sizes and splits hot cells.
+* box filters (with or without a region) are counted day by day against the
+  positions of the trips in each coordinate, so the pairs of a request and a trip
+  it selects are never rows (see ``operators.ranges``).
 """
 
 from __future__ import annotations
@@ -26,27 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.calendar import trip_date, week_start_sunday
+from tripweave.operators.ranges import daily_counts_in_ranges
 from tripweave.operators.weekly import weekly_from_daily, weekly_json
+from tripweave.session import new_shared_dir
+from tripweave.sources.tables import write_new_table
 
 VALID_KINDS = ("region", "box", "region_box")
 FILTER_COLUMNS = ("f_kind", "f_region", "lat_lo", "lat_hi", "long_lo", "long_hi")
-
-# Grid levels: cell edge in degrees, each level 8 times coarser than the last.
-GRID_BASE_DEGREES = 0.05
-GRID_FACTOR = 8
-GRID_LEVELS = 5
-MAX_CELLS_PER_BOX = 64
-# Cells cover these degrees; what lies outside belongs to the cells at the edge. Only the
-# choice of cells is bounded: matches are tested on the original values.
-CELL_RANGE = 360.0
-
-
-def cell_sizes() -> list[float]:
-    return [GRID_BASE_DEGREES * GRID_FACTOR**level for level in range(GRID_LEVELS)]
-
-
-def _bounded(value: str) -> Column:
-    return F.greatest(F.lit(-CELL_RANGE), F.least(F.lit(CELL_RANGE), F.col(value)))
+# Coordinates that a box bounds, and the start of the names of its bounds.
+BOX_COLUMNS = {"origin_lat": "lat", "origin_long": "long", "destination_lat": "lat", "destination_long": "long"}
 
 
 def _kind() -> tuple[Column, Column]:
@@ -104,110 +86,38 @@ def request_filters(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return normalized.withColumn("fkey", F.to_json(F.struct(*FILTER_COLUMNS)))
 
 
-def _box_cells(box_filters: DataFrame) -> DataFrame:
-    """Covering grid cells of each distinct box at its chosen level."""
-    sizes = cell_sizes()
-    size_of = F.element_at(F.array(*[F.lit(s) for s in sizes]), F.col("level") + 1)
+def filter_ranges() -> list[Column]:
+    """A filter as the region and the bounds of each coordinate that it asks for."""
+    bounds = [F.col(f"{axis}_{end}").alias(f"{c}_{end}") for c, axis in BOX_COLUMNS.items() for end in ("lo", "hi")]
+    return [F.col("f_region").alias("region"), *bounds]
 
-    def n_cells(s: float) -> Column:
-        rows = F.floor(_bounded("lat_hi") / s) - F.floor(_bounded("lat_lo") / s) + 1
-        cols = F.floor(_bounded("long_hi") / s) - F.floor(_bounded("long_lo") / s) + 1
-        return rows * cols
 
-    level = F.coalesce(
-        *[F.when(n_cells(s) <= MAX_CELLS_PER_BOX, F.lit(i)) for i, s in enumerate(sizes)],
-        F.lit(len(sizes) - 1),
-    )
-    with_level = box_filters.withColumn("level", level)
-    return (
-        with_level.withColumn(
-            "ci",
-            F.explode(F.sequence(F.floor(_bounded("lat_lo") / size_of), F.floor(_bounded("lat_hi") / size_of))),
-        )
-        .withColumn(
-            "cj",
-            F.explode(F.sequence(F.floor(_bounded("long_lo") / size_of), F.floor(_bounded("long_hi") / size_of))),
-        )
-    )
-
-
-def _trip_cells(trips: DataFrame, levels: list[int], keep: Sequence[str] = ()) -> DataFrame:
-    """Trips with all four coordinates, keyed by their origin cell at each level."""
-    sizes = cell_sizes()
-    keyed = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(level).alias("level"),
-                    F.floor(_bounded("origin_lat") / sizes[level]).alias("ci"),
-                    F.floor(_bounded("origin_long") / sizes[level]).alias("cj"),
-                )
-                for level in levels
-            ]
-        )
-    )
-    complete = (
-        F.col("origin_lat").isNotNull()
-        & F.col("origin_long").isNotNull()
-        & F.col("destination_lat").isNotNull()
-        & F.col("destination_long").isNotNull()
-    )
-    return (
-        trips.where(complete)
-        .select(
-            *keep,
-            "region",
-            "origin_lat",
-            "origin_long",
-            "destination_lat",
-            "destination_long",
-            "datetime",
-            keyed.alias("cell"),
-        )
-        .select("*", "cell.level", "cell.ci", "cell.cj")
-        .drop("cell")
-    )
-
-
-def filter_daily_counts(trips: DataFrame, filters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def filter_daily_counts(trips: DataFrame, filters: DataFrame) -> DataFrame:
     """Per distinct valid filter and day: matched rows and rows with a time.
 
-    Columns: fkey, the columns of the trips named in ``by``, date, rows, trips. The null
-    date carries the matched trips without a time (trips = 0 there).
+    Columns: fkey, date, rows, trips. The null date carries the matched trips without
+    a time (trips = 0 there).
     """
     day = trip_date(F.col("datetime")).alias("date")
-    keys = ["fkey", *by]
-
     region_filters = filters.where(F.col("f_kind") == "region")
-    per_region_day = trips.groupBy("region", *by, day).agg(
-        F.count(F.lit(1)).alias("rows"), F.count("datetime").alias("trips")
-    )
+    per_region_day = trips.groupBy("region", day).agg(F.count(F.lit(1)).alias("rows"))
     # Both sides are aggregates (regions x days, distinct requested regions);
     # adaptive execution picks the join strategy from their measured sizes.
     by_region = per_region_day.join(
         region_filters, per_region_day["region"] == region_filters["f_region"]
-    ).select(*keys, "date", "rows", "trips")
+    ).select("fkey", "date", "rows")
 
     box_filters = filters.where(F.col("f_kind").isin("box", "region_box"))
-    cells = _box_cells(box_filters)
-    # One small job over the requests: the trips are keyed only at the grid levels in use.
-    levels = sorted(r["level"] for r in cells.select("level").distinct().collect())
-    if not levels:
-        return by_region
-    candidates = _trip_cells(trips, levels, by).join(cells, ["level", "ci", "cj"])
-    inside = (
-        F.col("origin_lat").between(F.col("lat_lo"), F.col("lat_hi"))
-        & F.col("destination_lat").between(F.col("lat_lo"), F.col("lat_hi"))
-        & F.col("origin_long").between(F.col("long_lo"), F.col("long_hi"))
-        & F.col("destination_long").between(F.col("long_lo"), F.col("long_hi"))
-        & (F.col("f_region").isNull() | (F.col("region") == F.col("f_region")))
-    )
-    by_box = (
-        candidates.where(inside)
-        .groupBy(*keys, day)
-        .agg(F.count(F.lit(1)).alias("rows"), F.count("datetime").alias("trips"))
-    )
-    return by_region.unionByName(by_box)
+    boxes = box_filters.select(F.monotonically_increasing_id().alias("id"), "fkey", *filter_ranges())
+    boxes = write_new_table(boxes, new_shared_dir(trips.sparkSession, "boxes"))
+    counts = daily_counts_in_ranges(trips.select(day, "region", *BOX_COLUMNS), boxes, list(BOX_COLUMNS))
+    by_box = counts.join(boxes.select("id", "fkey"), "id").select("fkey", "date", "rows")
+    return by_region.unionByName(by_box).withColumn("trips", dated_rows())
+
+
+def dated_rows() -> Column:
+    """The rows of a day, none for the null date."""
+    return F.when(F.col("date").isNotNull(), F.col("rows")).otherwise(0)
 
 
 def _valid_filters(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
