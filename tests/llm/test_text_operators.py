@@ -106,6 +106,8 @@ def test_texts_made_of_widespread_lines_stay_apart(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted(map(tuple, signature_tree.similarity_groups(docs).collect())) == similar_groups(texts)
     assert compared == [40]
+    assert signature_tree.keep_one_of_each_group(docs).count() == 220
+    assert compared == [40, 40]
 
 
 def test_possible_links_connect_all_that_bitmaps_allow():
