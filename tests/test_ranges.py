@@ -1,6 +1,7 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 
 from tripweave.operators import ranges
@@ -32,3 +33,11 @@ def test_counts_equal_those_of_a_join(spark, block, monkeypatch):
     assert sorted(map(str, got.collect())) == sorted(str(r).replace("count(1)", "rows") for r in want.collect())
     assert ranges.daily_counts_in_ranges(rows.limit(0), asked, ["x", "y"]).count() == 0
     assert ranges.daily_counts_in_ranges(rows, asked.limit(0), ["x", "y"]).count() == 0
+
+
+def test_ranges_reach_only_the_parts_that_may_hold_their_rows(spark):
+    cuts = np.arange(1.0, 100.0)
+    asked = [(5.2, 6.1), (7.0, 7.0), (None, 3.5), (98.5, None), (None, None), (NAN, NAN), (-5.0, 0.0)]
+    asked = spark.createDataFrame(asked, "low double, high double").coalesce(1)
+    got = [tuple(r) for r in asked.select(*ranges._reach(cuts, "low", "high")).collect()]
+    assert got == [(5, 6), (6, 7), (0, 3), (98, 99), (0, 99), (99, 99), (0, 0)]

@@ -1,9 +1,9 @@
 """Counts per day of the rows that meet each of very many range conditions.
 
-Rows and ranges meet in tasks, by day. A task replaces the values of each column by
-their positions in sorted order, which fit 16 bits, and looks only at the rows within
-the narrowest bounds of a range. So no pair of a row and a range is ever made into a
-row of its own.
+Rows are dealt to tasks in order of the first column, and a range goes only to the tasks
+whose rows it may reach. There the rows that meet a range are the common bits of one
+bitmap for each column, which hold all days at once. So no pair of a row and a range is
+ever made into a row of its own.
 """
 
 from __future__ import annotations
@@ -13,40 +13,76 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a task on average, and of a table from which on days are split between tasks.
-TASK_ROWS = 150_000
-SPLIT_ROWS = 50_000_000
-# Rows looked at together: their positions must fit 16 bits.
+# Rows, days and ranges of a task on average, and most parts that the first column is cut into.
+TASK_ROWS = 240_000
+TASK_DAYS = 400
+TASK_RANGES = 100_000
+PARTS = 1_000
+# Rows looked at together, and how many of them in order get a bitmap of their own.
 BLOCK_ROWS = 60_000
+STEP = 128
+# Ranges looked at together.
+BATCH = 64
+NO_DAY = -(1 << 40)
+
+# Numbers, and which of them are null.
+Numbers = tuple[np.ndarray, np.ndarray]
 
 
 def daily_counts_in_ranges(rows: DataFrame, ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``id``, ``date`` and ``rows``: how many rows of each day meet each range, if any do.
 
     ``rows`` has ``date``, ``region`` and the numeric ``columns``; it is read twice.
-    ``ranges`` has a long ``id``, a ``region`` to equal, and for each column the bounds
+    ``ranges``, read twice, has a long ``id``, a ``region`` to equal, and for each column the bounds
     ``<column>_lo`` and ``<column>_hi``, which belong to the range. What is null does not
     restrict; a null value meets no bound.
     """
-    n = rows.count()
-    tasks = -(-n // TASK_ROWS) or 1
-    split = F.pmod(F.xxhash64(*columns), F.lit(-(-n // SPLIT_ROWS) or 1))
+    # One value in 16 is enough for the cuts: they only decide which task counts a row.
+    some = F.when(F.pmod(F.hash("date", *columns), F.lit(16)) == 0, F.col(columns[0]).cast("double"))
+    shares = F.array(*[F.lit(k / PARTS) for k in range(1, PARTS)])
+    n, n_days, cuts = rows.agg(F.count(F.lit(1)), F.approx_count_distinct("date"), F.percentile_approx(some, shares)).first()
+    parts = min(-(-n // TASK_ROWS) or 1, PARTS)
+    by_day = max(-(-n_days // TASK_DAYS), -(-n // (TASK_ROWS * PARTS)), 1)
+    parts = -(-parts // by_day)
+    cuts = np.sort(np.array([cuts[k * PARTS // parts - 1] for k in range(1, parts)] if cuts else [], float))
+    turns = -(-ranges.count() // TASK_RANGES) or 1
     numbers = [F.col(c).cast("double").alias(c) for c in columns]
-    dealt = rows.select(F.pmod(F.hash("date", split), F.lit(tasks)).alias("task"), "date", "region", *numbers)
     bounds = [F.col(f"{c}_{end}").cast("double").alias(f"{c}_{end}") for c in columns for end in ("lo", "hi")]
-    asked = ranges.select("id", "region", *bounds, F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
+    # What equals a cut, or is null, belongs to several parts and is spread over them.
+    first, last = _reach(cuts, columns[0], columns[0])
+    part = first + F.pmod(F.xxhash64("date", *columns), last - first + 1)
+    task = part * by_day + F.pmod(F.hash("date"), F.lit(by_day))
+    dealt = rows.select(task.alias("task"), "date", "region", *numbers)
+    dealt = dealt.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))) if turns > 1 else F.lit(0))
+    first, last = _reach(cuts, f"{columns[0]}_lo", f"{columns[0]}_hi")
+    tasks = F.sequence(first * by_day, last * by_day + by_day - 1)
+    asked = ranges.select("id", "region", *bounds, F.explode(tasks).alias("task"), F.pmod(F.hash("id"), F.lit(turns)).alias("turn"))
 
     def count(rows: pa.Table, asked: pa.Table) -> pa.Table:
         return _count(rows, asked, columns)
 
-    both = dealt.groupBy("task").cogroup(asked.groupBy("task"))
+    both = dealt.groupBy("task", "turn").cogroup(asked.groupBy("task", "turn"))
     found = both.applyInArrow(count, "id long, date date, rows long")
     return found.groupBy("id", "date").agg(F.sum("rows").alias("rows"))
 
 
+def _reach(cuts: np.ndarray, low: str, high: str) -> tuple[Column, Column]:
+    """The first and the last part that may hold values between the two bounds."""
+
+    def place(side: str):
+        def run(values: pa.Array) -> pa.Array:
+            number, null = _numbers(values)
+            return pa.array(np.searchsorted(cuts, number, side), pa.int64(), mask=null)
+
+        return F.arrow_udf(run, "long")
+
+    first, last = place("left")(F.col(low).cast("double")), place("right")(F.col(high).cast("double"))
+    return F.coalesce(first, F.lit(0)), F.coalesce(last, F.lit(len(cuts)))
+
+
 def _count(rows: pa.Table, asked: pa.Table, columns: Sequence[str]) -> pa.Table:
     regions = pc.unique(rows.column("region")).drop_null()
     region = pc.index_in(rows.column("region"), regions, skip_nulls=True).cast(pa.float64())
@@ -56,54 +92,80 @@ def _count(rows: pa.Table, asked: pa.Table, columns: Sequence[str]) -> pa.Table:
     bounds = [(wanted, wanted), *[(asked.column(f"{c}_lo"), asked.column(f"{c}_hi")) for c in columns]]
     values, bounds = [_numbers(v) for v in values], [(_numbers(low), _numbers(high)) for low, high in bounds]
 
-    ids, day = asked.column("id").to_numpy(), rows.column("date").cast(pa.int32()).cast(pa.int64()).fill_null(-(1 << 40)).to_numpy()
-    order = np.argsort(day, kind="stable")
-    found = []
-    for same in np.split(order, np.flatnonzero(np.diff(day[order])) + 1):
-        for at in range(0, len(same), BLOCK_ROWS):
-            part = same[at : at + BLOCK_ROWS]
-            counts = count_in_ranges([(v[part], null[part]) for v, null in values], bounds)
-            some = np.flatnonzero(counts)
-            found.append((ids[some], np.full(len(some), day[part[0]]), counts[some]))
-    id_, date, count = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 3
-    dates = pa.array(date, mask=date == -(1 << 40)).cast(pa.int32()).cast(pa.date32())
+    ids, day = asked.column("id").to_numpy(), rows.column("date").cast(pa.int32()).cast(pa.int64()).fill_null(NO_DAY).to_numpy()
+    days, day = np.unique(day, return_inverse=True)
+    counts = np.zeros((len(ids), len(days)), np.int32)
+    order = np.argsort(values[1][0], kind="stable")
+    for at in range(0, len(order), BLOCK_ROWS):
+        part = order[at : at + BLOCK_ROWS]
+        _add_counts(counts, [(v[part], null[part]) for v, null in values], bounds, day[part])
+    which, on = np.nonzero(counts)
+    id_, date, count = ids[which], days[on], counts[which, on]
+    dates = pa.array(date, mask=date == NO_DAY).cast(pa.int32()).cast(pa.date32())
     return pa.table({"id": pa.array(id_, pa.int64()), "date": dates, "rows": pa.array(count, pa.int64())})
 
 
-def _numbers(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    return pc.fill_null(column, 0.0).to_numpy(), pc.is_null(column).to_numpy()
+def _numbers(column: pa.Array | pa.ChunkedArray) -> Numbers:
+    null = pc.is_null(column)
+    column = pc.fill_null(column, 0.0)
+    if isinstance(column, pa.Array):
+        return column.to_numpy(zero_copy_only=False), null.to_numpy(zero_copy_only=False)
+    return column.to_numpy(), null.to_numpy()
 
 
-def count_in_ranges(
-    values: list[tuple[np.ndarray, np.ndarray]], bounds: list[tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]]
-) -> np.ndarray:
-    """For each range, the number of at most ``BLOCK_ROWS`` rows within its bounds in every column.
+def _add_counts(counts: np.ndarray, values: list[Numbers], bounds: list[tuple[Numbers, Numbers]], day: np.ndarray) -> None:
+    """Add to ``counts`` the rows of each day (column) that meet each range (row).
 
-    Values and bounds are numbers with a mask of those that are null. NaN is the largest number.
+    NaN is the largest number.
     """
-    n = len(values[0][0])
-    orders, low, width = [], [], []
+    n = len(day)
+    # Each day begins at a multiple of 64 places, so its rows are whole words of a bitmap.
+    days, rows = np.unique(day, return_counts=True)
+    words = -(-rows // 64)
+    starts = np.cumsum(words) - words
+    place = np.empty(n, np.int64)
+    place[np.argsort(day, kind="stable")] = np.arange(n) + np.repeat(64 * starts - (np.cumsum(rows) - rows), rows)
+
+    columns, some = [], np.ones(len(counts), bool)
     for (value, null), ((lo, no_lo), (hi, no_hi)) in zip(values, bounds, strict=True):
-        order = np.lexsort((value, ~null))  # nulls first
-        nulls = int(null.sum())
-        known = value[order[nulls:]]
+        known = np.flatnonzero(~null)
+        known = known[np.argsort(value[known])]
+        order, nulls = np.concatenate([np.flatnonzero(null), known]), n - len(known)
+        known = value[known]
         begin = np.where(no_lo, np.where(no_hi, 0, nulls), nulls + np.searchsorted(known, lo, "left"))
         end = np.where(no_hi, n, nulls + np.searchsorted(known, hi, "right"))
-        orders.append(order)
-        low.append(begin)
-        width.append(np.maximum(end - begin, 0))
-    position = np.empty((len(orders), n), np.uint16)
-    for row, order in zip(position, orders, strict=True):
-        row[order] = np.arange(n)
-    by_column = [np.ascontiguousarray(position[:, order]) for order in orders]
-
-    low, width = np.stack(low, 1), np.stack(width, 1)
-    narrowest = width.argmin(1)
-    counts = width.min(1)
-    from_, to = low.astype(np.uint16)[:, :, None], width.astype(np.uint16)[:, :, None]
-    for k in np.flatnonzero((counts > 0) & ((width < n).sum(1) > 1)):
-        column = narrowest[k]
-        begin = low[k, column]
-        near = by_column[column][:, begin : begin + counts[k]]
-        counts[k] = np.count_nonzero((near - from_[k] < to[k]).all(0))
-    return counts
+        some &= begin < end
+        columns.append((_Ordered(place[order], int(words.sum())), begin, end))
+    some = np.flatnonzero(some)
+    for at in range(0, len(some), BATCH):
+        batch = some[at : at + BATCH]
+        met = None
+        for ordered, begin, end in columns:
+            if met is None or (end[batch] - begin[batch] < n).any():
+                found = ordered.between(begin[batch], end[batch])
+                met = found if met is None else np.bitwise_and(met, found, out=met)
+        counts[np.ix_(batch, days)] += np.add.reduceat(np.bitwise_count(met), starts, axis=1, dtype=np.int32)
+
+
+class _Ordered:
+    """Bitmaps of the rows up to every ``STEP``-th one in the order of a column."""
+
+    def __init__(self, place: np.ndarray, words: int):
+        self.word, self.bit = place >> 6, np.uint64(1) << (place & 63).astype(np.uint64)
+        self.upto = np.zeros((-(-len(place) // STEP) + 1, words), np.uint64)
+        own = np.arange(len(place)) // STEP + 1
+        np.bitwise_or.at(self.upto.reshape(-1), own * words + self.word, self.bit)
+        np.bitwise_or.accumulate(self.upto, axis=0, out=self.upto)
+
+    def between(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """For each pair of positions, the bitmap of the rows from the first to before the second."""
+        first, last = begin // STEP, -(-end // STEP)
+        found = self.upto[last]
+        found ^= self.upto[first]
+        # Whole steps hold rows before the first position and after the last.
+        low = np.concatenate([first * STEP, end])
+        extra = np.concatenate([begin, np.minimum(last * STEP, len(self.word))]) - low
+        row = np.repeat(np.tile(np.arange(len(begin)), 2), extra)
+        order = np.arange(len(row)) + np.repeat(low - (np.cumsum(extra) - extra), extra)
+        np.bitwise_xor.at(found.reshape(-1), row * found.shape[1] + self.word[order], self.bit[order])
+        return found

@@ -7,9 +7,9 @@ per *distinct filter*:
 
 * region-only filters join the (region, day) aggregate of the trips, which is
   tiny compared with the trips;
-* box filters (with or without a region) are counted day by day against the
-  positions of the trips in each coordinate, so the pairs of a request and a trip
-  it selects are never rows (see ``operators.ranges``).
+* box filters (with or without a region) are counted against bitmaps of the trips
+  in the order of each coordinate, so the pairs of a request and a trip it selects
+  are never rows (see ``operators.ranges``).
 """
 
 from __future__ import annotations
