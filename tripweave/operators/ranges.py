@@ -8,7 +8,8 @@ ever made into a row of its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -55,11 +56,11 @@ def daily_counts_in_ranges(rows: DataFrame, ranges: DataFrame, columns: Sequence
     first, last = _reach(cuts, columns[0], columns[0])
     part = first + F.pmod(F.xxhash64("date", *columns), last - first + 1)
     task = part * by_day + F.pmod(F.hash("date"), F.lit(by_day))
-    dealt = rows.select(task.alias("task"), "date", "region", *numbers)
+    dealt = rows.withColumn("task", task).select("task", "date", "region", *numbers)
     dealt = dealt.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))) if turns > 1 else F.lit(0))
     first, last = _reach(cuts, f"{columns[0]}_lo", f"{columns[0]}_hi")
     tasks = F.sequence(first * by_day, last * by_day + by_day - 1)
-    asked = ranges.select("id", "region", *bounds, F.explode(tasks).alias("task"), F.pmod(F.hash("id"), F.lit(turns)).alias("turn"))
+    asked = ranges.withColumn("task", F.explode(tasks)).select("id", "region", *bounds, "task", F.pmod(F.hash("id"), F.lit(turns)).alias("turn"))
 
     def count(rows: pa.Table, asked: pa.Table) -> pa.Table:
         return _count(rows, asked, columns)
@@ -72,15 +73,16 @@ def daily_counts_in_ranges(rows: DataFrame, ranges: DataFrame, columns: Sequence
 def _reach(cuts: np.ndarray, low: str, high: str) -> tuple[Column, Column]:
     """The first and the last part that may hold values between the two bounds."""
 
-    def place(side: str):
-        def run(values: pa.Array) -> pa.Array:
-            number, null = _numbers(values)
-            return pa.array(np.searchsorted(cuts, number, side), pa.int64(), mask=null)
+    ordered = F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length() or 1))])
 
-        return F.arrow_udf(run, "long")
+    def place(name: str, before: Callable[[Column, Column], Column], default: int) -> Column:
+        """The number of cuts before a value, by binary search."""
+        value = F.col(name).cast("double")
+        found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(before(F.get(ordered, at + step - 1), value), at + step).otherwise(at))
+        return F.when(value.isNull(), default).otherwise(found)
 
-    first, last = place("left")(F.col(low).cast("double")), place("right")(F.col(high).cast("double"))
-    return F.coalesce(first, F.lit(0)), F.coalesce(last, F.lit(len(cuts)))
+    return place(low, operator.lt, 0), place(high, operator.le, len(cuts))
 
 
 def _count(rows: pa.Table, asked: pa.Table, columns: Sequence[str]) -> pa.Table:
