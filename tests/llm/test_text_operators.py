@@ -202,6 +202,14 @@ def test_shards_hold_every_row_once(spark, docs):
     assert sharding.shuffle_into_shards(empty(spark)).count() == 0
 
 
+def test_texts_without_copies_are_not_shuffled_to_drop_the_others(spark):
+    rows = [(k, " ".join(f"w{k}x{j}" for j in range(20))) for k in range(200)]
+    rows += [(7, rows[7][1]), (300, rows[8][1]), (301, " "), (302, None)]
+    kept = signature_tree.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    stay = [k for k in range(200) if k != 7]  # in the order of the input, then what was given twice
+    assert [row.doc_id for row in kept.collect()] == [*stay, 301, 302, 7]
+
+
 def test_copies_of_a_row_are_spread_like_other_rows(spark):
     """Of rows present twice about one pair in eight shares a shard, and as many stand side by side in none."""
     rows = spark.range(4_000).unionByName(spark.range(4_000))
