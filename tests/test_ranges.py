@@ -41,3 +41,26 @@ def test_ranges_reach_only_the_parts_that_may_hold_their_rows(spark):
     asked = spark.createDataFrame(asked, "low double, high double").coalesce(1)
     got = [tuple(r) for r in asked.select(*ranges._reach(cuts, "low", "high")).collect()]
     assert got == [(5, 6), (6, 7), (0, 3), (98, 99), (0, 99), (99, 99), (0, 0)]
+
+
+def test_parts_of_rows_are_found_without_a_loop_over_an_array(spark):
+    cuts = np.array([1.0, 2.0, 2.0, 3.5, 8.0, NAN])
+    rows = spark.createDataFrame([(v,) for v in (None, NAN, -1.0, 1.0, 2.0, 3.0, 8.0, 9.0)], "x double").coalesce(1)
+    got = ranges._placed(rows, cuts, "x").select("first", "last")
+    assert got.collect() == rows.select(*[c.alias(n) for c, n in zip(ranges._reach(cuts, "x", "x"), ("first", "last"), strict=True)]).collect()
+    assert "lambda" not in got._jdf.queryExecution().toString()
+
+
+def test_rows_and_ranges_meet_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "TASK_ROWS", 10)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    rows = spark.range(200).selectExpr("date'2023-01-01' AS date", "'A' AS region", "double(id) AS x")
+    asked = spark.range(20).selectExpr("id", "'A' AS region", "id * 10.0D AS x_lo", "id * 10.0D + 9 AS x_hi")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "16")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        got = ranges.daily_counts_in_ranges(rows, asked, ["x"]).select("id", "rows").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(map(tuple, got)) == [(k, 10) for k in range(20)]

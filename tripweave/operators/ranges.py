@@ -53,13 +53,14 @@ def daily_counts_in_ranges(rows: DataFrame, ranges: DataFrame, columns: Sequence
     numbers = [F.col(c).cast("double").alias(c) for c in columns]
     bounds = [F.col(f"{c}_{end}").cast("double").alias(f"{c}_{end}") for c in columns for end in ("lo", "hi")]
     # What equals a cut, or is null, belongs to several parts and is spread over them.
-    first, last = _reach(cuts, columns[0], columns[0])
+    first, last = F.col("first"), F.col("last")
     part = first + F.pmod(F.xxhash64("date", *columns), last - first + 1)
-    task = part * by_day + F.pmod(F.hash("date"), F.lit(by_day))
-    dealt = rows.withColumn("task", task).select("task", "date", "region", *numbers)
+    # An int, as for the ranges: equal numbers of another type are sent to other tasks.
+    task = (part * by_day + F.pmod(F.hash("date"), F.lit(by_day))).cast("int")
+    dealt = _placed(rows, cuts, columns[0]).withColumn("task", task).select("task", "date", "region", *numbers)
     dealt = dealt.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))) if turns > 1 else F.lit(0))
     first, last = _reach(cuts, f"{columns[0]}_lo", f"{columns[0]}_hi")
-    tasks = F.sequence(first * by_day, last * by_day + by_day - 1)
+    tasks = F.sequence(first * by_day, last * by_day + by_day - 1).cast("array<int>")
     asked = ranges.withColumn("task", F.explode(tasks)).select("id", "region", *bounds, "task", F.pmod(F.hash("id"), F.lit(turns)).alias("turn"))
 
     def count(rows: pa.Table, asked: pa.Table) -> pa.Table:
@@ -85,6 +86,23 @@ def _reach(cuts: np.ndarray, low: str, high: str) -> tuple[Column, Column]:
     return place(low, operator.lt, 0), place(high, operator.le, len(cuts))
 
 
+def _placed(rows: DataFrame, cuts: np.ndarray, name: str) -> DataFrame:
+    """The rows with ``first`` and ``last``, the parts that a value belongs to, as by ``_reach``.
+
+    Each step of the search is a column of its own: Spark compiles these, but not a loop
+    over an array, which takes longer for very many rows.
+    """
+    ordered = F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>")
+    value = F.col(name).cast("double")
+    for to, before, default in (("first", operator.lt, 0), ("last", operator.le, len(cuts))):
+        at, rows = F.col(to), rows.withColumn(to, F.lit(0))
+        for k in reversed(range(len(cuts).bit_length())):
+            step = F.when(before(F.get(ordered, at + ((1 << k) - 1)), value), at + (1 << k)).otherwise(at)
+            rows = rows.withColumn(to, step)
+        rows = rows.withColumn(to, F.when(value.isNull(), default).otherwise(at))
+    return rows
+
+
 def _count(rows: pa.Table, asked: pa.Table, columns: Sequence[str]) -> pa.Table:
     regions = pc.unique(rows.column("region")).drop_null()
     region = pc.index_in(rows.column("region"), regions, skip_nulls=True).cast(pa.float64())
