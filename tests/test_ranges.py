@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripweave.operators import ranges
 
@@ -31,6 +32,12 @@ def test_counts_equal_those_of_a_join(spark, block, monkeypatch):
     )
     got = ranges.daily_counts_in_ranges(rows, asked, ["x", "y"])
     assert sorted(map(str, got.collect())) == sorted(str(r).replace("count(1)", "rows") for r in want.collect())
+    weekly = """SELECT id, date_sub(date, dayofweek(date) - 1) AS start_of_week, count(*) AS rows, count(DISTINCT date) AS days
+        FROM range_rows r JOIN ranges_asked a ON (a.region IS NULL OR r.region = a.region)
+        AND (x_lo IS NULL OR x >= x_lo) AND (x_hi IS NULL OR x <= x_hi)
+        AND (y_lo IS NULL OR y >= y_lo) AND (y_hi IS NULL OR y <= y_hi) GROUP BY ALL"""
+    weeks = ranges.weekly_counts_in_ranges(rows, asked, ["x", "y"]).withColumn("days", F.when(F.col("start_of_week").isNull(), 0).otherwise(F.col("days")))
+    assert sorted(map(tuple, weeks.collect()), key=str) == sorted(map(tuple, spark.sql(weekly).collect()), key=str)
     assert ranges.daily_counts_in_ranges(rows.limit(0), asked, ["x", "y"]).count() == 0
     assert ranges.daily_counts_in_ranges(rows, asked.limit(0), ["x", "y"]).count() == 0
 
@@ -64,3 +71,10 @@ def test_rows_and_ranges_meet_in_many_tasks(spark, monkeypatch):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert sorted(map(tuple, got)) == [(k, 10) for k in range(20)]
+
+
+def test_tasks_bring_a_week_together_as_one_row(spark):
+    rows = spark.range(700).selectExpr("date_add(date'2023-01-01', int(id % 7)) AS date", "'A' AS region", "double(id) AS x")
+    asked = spark.range(20).selectExpr("id", "'A' AS region", "0D AS x_lo", "id * 7.0D + 6 AS x_hi")
+    found = ranges._found(rows, asked, ["x"], ranges._by_week, "id long, start_of_week date, rows long, days int")
+    assert sorted((r.id, r.rows, r.days) for r in found.collect()) == [(k, 7 * k + 7, 127) for k in range(20)]

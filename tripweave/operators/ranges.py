@@ -1,4 +1,4 @@
-"""Counts per day of the rows that meet each of very many range conditions.
+"""Counts per day or week of the rows that meet each of very many range conditions.
 
 Rows are dealt to tasks in order of the first column, and a range goes only to the tasks
 whose rows it may reach. There the rows that meet a range are the common bits of one
@@ -31,6 +31,8 @@ NO_DAY = -(1 << 40)
 
 # Numbers, and which of them are null.
 Numbers = tuple[np.ndarray, np.ndarray]
+# Makes a table of ids, days and the counts of each id (row) and day (column).
+Result = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 
 def daily_counts_in_ranges(rows: DataFrame, ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,6 +43,24 @@ def daily_counts_in_ranges(rows: DataFrame, ranges: DataFrame, columns: Sequence
     ``<column>_lo`` and ``<column>_hi``, which belong to the range. What is null does not
     restrict; a null value meets no bound.
     """
+    found = _found(rows, ranges, columns, _by_day, "id long, date date, rows long")
+    return found.groupBy("id", "date").agg(F.sum("rows").alias("rows"))
+
+
+def weekly_counts_in_ranges(rows: DataFrame, ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``id``, ``start_of_week``, ``rows`` and ``days``: how many rows of each Sunday-based week
+    meet each range, if any do, and on how many days. Rows without a date are one more week, null.
+
+    Arguments as for ``daily_counts_in_ranges``. A task returns a week as one row with a bit
+    for each day, so that far fewer rows are brought together.
+    """
+    found = _found(rows, ranges, columns, _by_week, "id long, start_of_week date, rows long, days int")
+    days = F.bit_count(F.bit_or("days")).alias("days")
+    return found.groupBy("id", "start_of_week").agg(F.sum("rows").alias("rows"), days)
+
+
+def _found(rows: DataFrame, ranges: DataFrame, columns: Sequence[str], result: Result, schema: str) -> DataFrame:
+    """What each task found, as ``result`` makes it from ids, days and their counts."""
     # One value in 16 is enough for the cuts: they only decide which task counts a row.
     some = F.when(F.pmod(F.hash("date", *columns), F.lit(16)) == 0, F.col(columns[0]).cast("double"))
     shares = F.array(*[F.lit(k / PARTS) for k in range(1, PARTS)])
@@ -64,11 +84,10 @@ def daily_counts_in_ranges(rows: DataFrame, ranges: DataFrame, columns: Sequence
     asked = ranges.withColumn("task", F.explode(tasks)).select("id", "region", *bounds, "task", F.pmod(F.hash("id"), F.lit(turns)).alias("turn"))
 
     def count(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        return _count(rows, asked, columns)
+        return result(*_count(rows, asked, columns))
 
     both = dealt.groupBy("task", "turn").cogroup(asked.groupBy("task", "turn"))
-    found = both.applyInArrow(count, "id long, date date, rows long")
-    return found.groupBy("id", "date").agg(F.sum("rows").alias("rows"))
+    return both.applyInArrow(count, schema)
 
 
 def _reach(cuts: np.ndarray, low: str, high: str) -> tuple[Column, Column]:
@@ -103,7 +122,8 @@ def _placed(rows: DataFrame, cuts: np.ndarray, name: str) -> DataFrame:
     return rows
 
 
-def _count(rows: pa.Table, asked: pa.Table, columns: Sequence[str]) -> pa.Table:
+def _count(rows: pa.Table, asked: pa.Table, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of the ranges, the days, and the rows of each day (column) that meet each range (row)."""
     regions = pc.unique(rows.column("region")).drop_null()
     region = pc.index_in(rows.column("region"), regions, skip_nulls=True).cast(pa.float64())
     wanted = pc.fill_null(pc.index_in(asked.column("region"), regions, skip_nulls=True), -1)
@@ -119,10 +139,30 @@ def _count(rows: pa.Table, asked: pa.Table, columns: Sequence[str]) -> pa.Table:
     for at in range(0, len(order), BLOCK_ROWS):
         part = order[at : at + BLOCK_ROWS]
         _add_counts(counts, [(v[part], null[part]) for v, null in values], bounds, day[part])
+    return ids, days, counts
+
+
+def _by_day(ids: np.ndarray, days: np.ndarray, counts: np.ndarray) -> pa.Table:
     which, on = np.nonzero(counts)
-    id_, date, count = ids[which], days[on], counts[which, on]
-    dates = pa.array(date, mask=date == NO_DAY).cast(pa.int32()).cast(pa.date32())
-    return pa.table({"id": pa.array(id_, pa.int64()), "date": dates, "rows": pa.array(count, pa.int64())})
+    return pa.table({"id": pa.array(ids[which], pa.int64()), "date": _dates(days[on]), "rows": pa.array(counts[which, on], pa.int64())})
+
+
+def _by_week(ids: np.ndarray, days: np.ndarray, counts: np.ndarray) -> pa.Table:
+    some = counts.any(axis=1)
+    ids, counts = ids[some], counts[some]
+    # Day 0 was a Thursday.
+    weekday = (days + 4) % 7
+    weeks, starts = np.unique(np.where(days == NO_DAY, NO_DAY, days - weekday), return_index=True)
+    marks = (counts > 0).view(np.uint8) << weekday.astype(np.uint8)
+    rows = np.add.reduceat(counts, starts, axis=1, dtype=np.int64)
+    marks = np.bitwise_or.reduceat(marks, starts, axis=1)
+    which, on = np.nonzero(rows)
+    found = {"id": pa.array(ids[which], pa.int64()), "start_of_week": _dates(weeks[on])}
+    return pa.table(found | {"rows": pa.array(rows[which, on]), "days": pa.array(marks[which, on], pa.int32())})
+
+
+def _dates(days: np.ndarray) -> pa.Array:
+    return pa.array(days, mask=days == NO_DAY).cast(pa.int32()).cast(pa.date32())
 
 
 def _numbers(column: pa.Array | pa.ChunkedArray) -> Numbers:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.functions.calendar import trip_date, week_start_sunday
+from tripweave.functions.calendar import date_label, trip_date
 from tripweave.operators.landing import first_notifications
 from tripweave.operators.normalize import normalize_trips
-from tripweave.operators.ranges import daily_counts_in_ranges
-from tripweave.operators.requests import BOX_COLUMNS, dated_rows, filter_ranges, request_filters
-from tripweave.operators.weekly import weekly_from_daily
+from tripweave.operators.ranges import weekly_counts_in_ranges
+from tripweave.operators.requests import BOX_COLUMNS, filter_ranges, request_filters
 from tripweave.session import new_shared_dir
 from tripweave.sources.tables import write_new_table
 
@@ -40,7 +39,9 @@ def replay_weekly_requests(requests: DataFrame, events: DataFrame, landed: DataF
         F.unix_micros("requested_at").alias("arrival_hi"),
     )
     asked = write_new_table(asked, new_shared_dir(spark, "asked"))
-    daily = daily_counts_in_ranges(trips, asked, [*BOX_COLUMNS, "local", "arrival"])
-    week = week_start_sunday(F.col("date")).alias("start_of_week")
-    weekly = weekly_from_daily(daily.select("id", week, dated_rows().alias("trips")), ["id"])
-    return asked.join(weekly, "id").select("request_id", "start_of_week", "average_trips")
+    weekly = weekly_counts_in_ranges(trips, asked, [*BOX_COLUMNS, "local", "arrival"])
+    # Trips without a time are no trips of a day.
+    average = F.when(F.col("start_of_week").isNull(), 0.0).otherwise(F.round(F.col("rows") / F.col("days"), 2))
+    return asked.select("id", "request_id").join(weekly, "id").select(
+        "request_id", date_label(F.col("start_of_week")).alias("start_of_week"), average.alias("average_trips")
+    )
