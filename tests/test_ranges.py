@@ -38,8 +38,9 @@ def test_counts_equal_those_of_a_join(spark, block, monkeypatch):
         AND (y_lo IS NULL OR y >= y_lo) AND (y_hi IS NULL OR y <= y_hi) GROUP BY ALL"""
     weeks = ranges.weekly_counts_in_ranges(rows, asked, ["x", "y"]).withColumn("days", F.when(F.col("start_of_week").isNull(), 0).otherwise(F.col("days")))
     assert sorted(map(tuple, weeks.collect()), key=str) == sorted(map(tuple, spark.sql(weekly).collect()), key=str)
-    assert ranges.daily_counts_in_ranges(rows.limit(0), asked, ["x", "y"]).count() == 0
-    assert ranges.daily_counts_in_ranges(rows, asked.limit(0), ["x", "y"]).count() == 0
+    for counts in (ranges.daily_counts_in_ranges, ranges.weekly_counts_in_ranges):
+        assert counts(rows.limit(0), asked, ["x", "y"]).count() == 0
+        assert counts(rows, asked.limit(0), ["x", "y"]).count() == 0
 
 
 def test_ranges_reach_only_the_parts_that_may_hold_their_rows(spark):
